@@ -74,15 +74,15 @@ def fasta_lines(genome: DataFrame, width: int = FASTA_WIDTH, tile: int = DEFAULT
         F.col("_base").cast("bigint").alias("line_idx"), "contig", F.concat(F.lit(">"), "contig").alias("line")
     )
     tiles = overlapping_tiles(genome, width, tile)
-    first = F.ceil(F.col("tile_start") / F.lit(width))
-    last = F.floor((F.col("tile_start") + F.length("seq") - 1) / F.lit(width))
-    body = tiles.select(
-        "contig", "tile_start", "ext", F.explode(F.sequence(first, last)).alias("k")
-    ).select(
+    body = tiles.withColumn("ext", F.col("ext").cast("binary")).select(
         "contig",
-        "k",
-        F.expr(f"substring(ext, cast(k * {width} - tile_start + 1 AS INT), {width})").alias("line"),
-    )
+        F.explode(
+            F.expr(
+                f"transform(sequence(cast(ceil(tile_start / {width}) AS BIGINT), cast(floor((tile_start + length(seq) - 1) / {width}) AS BIGINT)), "
+                f"k -> named_struct('k', k, 'line', cast(substring(ext, cast(k * {width} - tile_start + 1 AS INT), {width}) AS STRING)))"
+            )
+        ).alias("x"),
+    ).select("contig", F.col("x.k").alias("k"), F.col("x.line").alias("line"))
     body = body.join(offsets.select("contig", "_base"), "contig").select(
         (F.col("_base") + 1 + F.col("k")).cast("bigint").alias("line_idx"), "contig", "line"
     )
@@ -92,16 +92,13 @@ def fasta_lines(genome: DataFrame, width: int = FASTA_WIDTH, tile: int = DEFAULT
 def build_seed_index(genome: DataFrame, k: int = 20, tile: int = DEFAULT_TILE) -> DataFrame:
     """Every forward-strand ``k``-base window of only A, C, G, T with its genome-wide count."""
     tiles = overlapping_tiles(genome, k - 1, tile)
-    windows = tiles.select(
-        "contig",
-        "tile_start",
-        "ext",
-        F.explode(F.sequence(F.lit(0), F.length("seq") - 1)).alias("i"),
-    ).select(
-        "contig",
-        (F.col("tile_start") + F.col("i")).alias("pos"),
-        F.expr(f"substring(ext, cast(i + 1 AS INT), {k})").alias("kmer"),
-    ).filter(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    # Only the array of windows is exploded, never the tile text itself.
+    arr = F.expr(
+        f"transform(sequence(0, length(seq) - 1), i -> named_struct('pos', tile_start + i, 'kmer', cast(substring(ext, i + 1, {k}) AS STRING)))"
+    )
+    windows = tiles.withColumn("ext", F.col("ext").cast("binary")).select("contig", F.explode(arr).alias("x")).select(
+        "contig", F.col("x.pos").alias("pos"), F.col("x.kmer").alias("kmer")
+    ).filter((F.length("kmer") == k) & (F.translate("kmer", "ACGT", "") == ""))
     counts = windows.groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))
     return windows.join(counts, "kmer").select("kmer", "contig", "pos", "occurrences")
 

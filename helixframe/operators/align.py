@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import reverse_complement
 from helixframe.operators.joins import broadcast_if_small
+from helixframe.session import cut_lineage
 
 # Seed lengths the windows are indexed at; a piece of p bases uses the
 # largest of these that fits (patterns shorter than 18 bases are not seeded).
@@ -136,16 +137,18 @@ def align_ungapped(
     a stored :func:`target_windows` table to reuse across runs.
     """
     oriented = oriented_patterns(patterns, keys, seq_col)
-    seeds = pattern_seeds(oriented, keys, max_mismatches)
+    # The seeds feed the seed-length choice, the longest pattern and the join:
+    # materialise them once instead of re-deriving the patterns three times.
+    seeds = cut_lineage(pattern_seeds(oriented, keys, max_mismatches))
+    stats = seeds.agg(F.collect_set("k").alias("ks"), F.max("n").alias("longest")).first()
+    if not stats.ks:
+        return _empty_hits(patterns, keys)
     if windows is None:
-        ks = sorted({r.k for r in seeds.select("k").distinct().collect()})
-        if not ks:
-            return _empty_hits(patterns, keys)
-        windows = target_windows(targets, ks)
+        windows = target_windows(targets, sorted(stats.ks))
     cands = seeds.join(windows, ["k", "code"]).select(
         *keys, "strand", "pat", "n", "contig", (F.col("pos") - F.col("off")).alias("pos")
     ).filter(F.col("pos") >= 0).dropDuplicates([*keys, "strand", "contig", "pos"])
-    longest = patterns.agg(F.max(F.length(seq_col))).first()[0] or 1
+    longest = stats.longest or 1
     tiles = fine_tiles(targets, int(longest))
     tile_bytes = FINE_TILE + int(longest)
     tiles = broadcast_if_small(tiles, max(1, BROADCAST_BYTES // tile_bytes))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import flag_set
 from helixframe.operators.intervals import explode_bins, merge_overlapping
-from helixframe.operators.joins import broadcast_if_small
 from helixframe.operators.records import aligned_blocks, primary_aligned, report_junctions, tag_value
 
 log = logging.getLogger(__name__)
@@ -82,7 +81,6 @@ def _overlaps(blocks: DataFrame, gexons: DataFrame, bin_size: int) -> DataFrame:
         gexons.select("gene_id", "contig", F.col("start").alias("e_start"), F.col("end").alias("e_end")),
         "e_start", "e_end", bin_size,
     )
-    e = broadcast_if_small(e)
     joined = b.join(e, ["contig", "bin"])
     owner = F.floor(F.greatest(F.col("start"), F.col("e_start")) / F.lit(bin_size)).cast("bigint")
     return joined.filter(
@@ -116,8 +114,8 @@ def quantify_gene_fpkm(alignments: DataFrame, exons: DataFrame, bin_size: int =
     lengths = gex.groupBy("gene_id").agg(F.sum(F.col("end") - F.col("start")).alias("exonic_length"))
     # Every gene in every experiment: the gene list is bounded by the annotation
     # and the sample list by the experiments, so the grid is the output itself.
-    grid = lengths.crossJoin(broadcast_if_small(samples))
-    out = grid.join(frags, ["sample_id", "gene_id"], "left").join(broadcast_if_small(totals), "sample_id", "left")
+    grid = lengths.crossJoin(samples)
+    out = grid.join(frags, ["sample_id", "gene_id"], "left").join(totals, "sample_id", "left")
     frags_col = F.coalesce(F.col("frags"), F.lit(0.0))
     return out.select(
         "sample_id",
@@ -147,7 +145,7 @@ def annotation_junction_recall(alignments: DataFrame, exons: DataFrame, min_anch
     annotated = annotation_junctions(exons, warn=False).select("contig", "start_pos", "end_pos").distinct()
     n_annot = annotated.count()
     samples = alignments.select("sample_id").distinct()
-    hits = found.join(broadcast_if_small(annotated.withColumn("_a", F.lit(1))), ["contig", "start_pos", "end_pos"], "left")
+    hits = found.join(annotated.withColumn("_a", F.lit(1)), ["contig", "start_pos", "end_pos"], "left")
     per = hits.groupBy("sample_id").agg(F.count(F.lit(1)).alias("found"), F.count("_a").alias("hits"))
     out = samples.join(per, "sample_id", "left").select(
         "sample_id",

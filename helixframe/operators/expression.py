@@ -99,7 +99,7 @@ def owned_ranges(genes: DataFrame) -> DataFrame:
 def assign_loci_to_genes(loci: DataFrame, genes: DataFrame, bin_size: int = MATCH_BIN) -> DataFrame:
     """Give each locus the gene whose owned range holds its start; null when none."""
     ranges = explode_bins(owned_ranges(genes), "lo", "hi", bin_size)
-    ranges = broadcast_if_small(ranges.select(F.col("replicon").alias("contig"), "bin", "lo", "hi", "gene_idx"))
+    ranges = ranges.select(F.col("replicon").alias("contig"), "bin", "lo", "hi", "gene_idx")
     keyed = loci.withColumn("bin", F.floor(F.col("start_pos") / F.lit(bin_size)).cast("bigint"))
     cond = (
         (keyed["contig"] == ranges["contig"])

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from helixframe.operators.joins import broadcast_if_small
 
 SWEEP_BIN = 100_000
 
@@ -41,7 +40,7 @@ def binned_running_sum(
     totals = binned.groupBy(*group_cols, "_bin").agg(F.sum(value_col).alias("_tot"))
     before = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_bin", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    out = binned.join(broadcast_if_small(offsets), [*group_cols, "_bin"])
+    out = binned.join(offsets, [*group_cols, "_bin"])
     return out.withColumn(out_col, F.col("_off") + F.col("_in")).drop("_bin", "_in", "_off")
 
 

@@ -20,3 +20,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Tables derived inside a job (bin offsets, shard manifests, per-sample
+# totals) are not counted up front: counting would recompute their whole
+# upstream plan. Adaptive execution measures them when their shuffle stage
+# completes and broadcasts them only when they are actually small
+# (spark.sql.adaptive.autoBroadcastJoinThreshold).

@@ -128,7 +128,6 @@ def binned_sort_alignments(alignments: DataFrame, bin_size: int = DEFAULT_BIN_SI
         ranked.groupBy("_unmapped", "rname", "_bin_key")
         .agg(F.min("rank").alias("_start"), F.min("pos").alias("_first_pos"))
     )
-    shards = broadcast_if_small(shards)
     out = ranked.join(shards, ["_unmapped", "rname", "_bin_key"], "inner")
     shard = F.when(F.col("_unmapped") == 1, F.lit(UNMAPPED_SHARD)).otherwise(
         F.concat(F.col("rname"), F.lit("-"), F.col("_first_pos").cast("string"))

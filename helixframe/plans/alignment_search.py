@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import reads as reads_ops
 from helixframe.operators import search
+from helixframe.session import cut_lineage
 from helixframe.sources.fasta import read_fasta_genome
 from helixframe.sources.tables import load
 
 
 def kept_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept reads of preparation, materialised once since several searches reuse them."""
     r = load(spark, data_dir, "reads")
-    return reads_ops.kept_reads(r, reads_ops.prep_reads_filter(r))
+    return cut_lineage(reads_ops.kept_reads(r, reads_ops.prep_reads_filter(r)))
 
 
 def genome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_fasta_genome(load(spark, data_dir, "genome_fasta"))
+    """Genome tiles, materialised once: windows, fine tiles and lengths all read them."""
+    return cut_lineage(read_fasta_genome(load(spark, data_dir, "genome_fasta")))
 
 
 def align_reads_unspliced(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,14 +42,19 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and stage tables.
 
-    Jobs never pick a machine-local folder themselves: the setting must be
-    present in the session (tests set it with :func:`ensure_checkpoint_dir`).
+    On a cluster the setting must be present in the session. Only a local
+    session (``local[...]`` master, one machine) without the setting gets a
+    fresh temporary folder of its own.
     """
     value = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; configure a shared checkpoint folder for this session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; configure a shared checkpoint folder for this session"
+            )
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="helixframe-checkpoint-"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.operators.intervals import binned_running_sum, explode_bins
-from helixframe.operators.joins import broadcast_if_small
 
 DEFAULT_TILE = 100_000
 LINE_BIN = 100_000
@@ -44,7 +43,7 @@ def read_fasta_genome(genome_fasta: DataFrame, tile: int = DEFAULT_TILE) -> Data
         "line_no", F.upper(F.trim(F.col("line"))).alias("text")
     ).filter(F.length("text") > 0)
     lines = lines.withColumn("bin", F.floor(F.col("line_no") / F.lit(LINE_BIN)).cast("bigint"))
-    spans = broadcast_if_small(_header_spans(heads, genome_fasta))
+    spans = _header_spans(heads, genome_fasta)
     cond = (
         (lines["bin"] == spans["bin"]) & (spans["h_line"] < lines["line_no"]) & (lines["line_no"] < spans["h_next"])
     )
@@ -80,7 +79,7 @@ def read_fasta_genome(genome_fasta: DataFrame, tile: int = DEFAULT_TILE) -> Data
         .otherwise(F.col("contig_rank"))
         .alias("contig_rank"),
     )
-    return tiles.join(broadcast_if_small(info), "contig").select("contig", "contig_rank", "tile_start", "seq")
+    return tiles.join(info, "contig").select("contig", "contig_rank", "tile_start", "seq")
 
 
 def _header_spans(heads: DataFrame, genome_fasta: DataFrame) -> DataFrame:

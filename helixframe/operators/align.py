@@ -1,10 +1,13 @@
 """Ungapped alignment as a seed equi-join followed by verification.
 
 With at most ``e`` mismatches, one of ``e + 1`` disjoint pieces of a pattern
-matches exactly, so the first ``k`` bases of each piece (``k`` no longer than
-a piece) are seeds that find every placement. Seeds are encoded as integers
-(two bits per base, JVM-side ``conv``) and equi-joined with the target's
-windows of the same length. Each candidate placement is verified by counting
+matches exactly, so for patterns of 48 bases or more the first 16 bases of
+each of 3 pieces are seeds that find every placement. Shorter patterns use
+pairs of pieces: of ``e + 2`` pieces of ``P`` bases at least two are exact,
+so one of the piece pairs, read as a spaced seed of ``2P`` bases, matches.
+Every seed is a *family* ``(P, S)``: ``P`` bases, then ``P`` more bases
+``S`` further on (a contiguous 16-mer is ``(8, 8)``). Seeds are hashed
+and equi-joined with the target's windows of the same family. Each candidate placement is verified by counting
 mismatches against the target window read from a fine tile that overlaps the
 next tile by the longest pattern, so no window crosses a tile boundary.
 
@@ -22,24 +25,28 @@ from helixframe.functions.sequence import reverse_complement
 from helixframe.operators.joins import broadcast_if_small
 from helixframe.session import cut_lineage
 
-# Seed lengths the windows are indexed at; a piece of p bases uses the
-# largest of these that fits (patterns shorter than 18 bases are not seeded).
-SEED_LENGTHS = (6, 8, 10, 12, 16)
-FINE_TILE = 5000  # divides the 100,000-base genome tiles
+# Every seed family the searches use; a stored index holds all of them.
+ALL_FAMILIES = ((5, 5), (5, 10), (5, 15), (6, 6), (6, 12), (6, 18), (8, 8))
+SEED_BROADCAST_ROWS = 5_000_000
+
+# Pattern-length bands and their seed layout, for at most two mismatches:
+# 48+ bases: 3 pieces, each seeded by its first 16 bases (family (8, 8));
+# 24-47: 4 pieces of 6, seeded in pairs (families (6, 6), (6, 12), (6, 18));
+# 20-23: 4 pieces of 5, seeded in pairs (families (5, 5), (5, 10), (5, 15)).
+LONG_PATTERN = 48
+PAIR_PIECES = ((24, 6), (20, 5))
+MIN_PATTERN = 20
+FINE_TILE = 250  # divides the 100,000-base genome tiles
 BROADCAST_BYTES = 256 << 20
 
 
-def seed_length(piece: Column) -> Column:
-    """Largest indexed seed length not longer than ``piece``."""
-    out = F.lit(None).cast("int")
-    for k in SEED_LENGTHS:
-        out = F.when(piece >= k, F.lit(k)).otherwise(out)
-    return out
-
-
 def kmer_code(kmer: Column) -> Column:
-    """Two bits per base: A, C, G, T as 0-3, read as a base-4 number."""
-    return F.conv(F.translate(kmer, "ACGT", "0123"), 4, 10).cast("long")
+    """Join key of a seed text: its 64-bit hash.
+
+    A collision only adds a candidate, which verification then rejects, so
+    the search stays exact.
+    """
+    return F.xxhash64(kmer)
 
 
 def fine_tiles(targets: DataFrame, overlap: int, size: int = FINE_TILE) -> DataFrame:
@@ -72,24 +79,30 @@ def _with_next_prefix(targets: DataFrame, overlap: int) -> DataFrame:
     )
 
 
-def target_windows(targets: DataFrame, ks: list[int]) -> DataFrame:
-    """Every window of each length in ``ks`` made only of A, C, G, T: ``k, code, contig, pos``."""
-    kmax = max(ks)
-    ext = _with_next_prefix(targets, kmax - 1)
-    # Windows are built as an array inside the tile's row and only the array
-    # is exploded, so output rows never carry the tile text.
+def target_windows(targets: DataFrame, families: list[tuple[int, int]]) -> DataFrame:
+    """Every seed window of each family ``(P, S)`` made only of A, C, G, T.
+
+    Returns ``P, S, code, contig, pos``: the ``P`` bases at ``pos`` followed by
+    the ``P`` bases at ``pos + S``.
+    """
+    reach = max(p + q for p, q in families)
+    # Windows come from small chunks produced by an explode, so each window
+    # reads a short chunk, never the whole tile.
+    chunks = fine_tiles(targets, reach - 1)
     arr = F.expr(
-        "transform(sequence(0, length(seq) - 1), i -> named_struct('pos', tile_start + i, 'w', "
-        f"cast(substring(ext, i + 1, {kmax}) AS STRING)))"
+        f"transform(sequence(0, {FINE_TILE} - 1), i -> named_struct('pos', tile_start + i, 'w', "
+        f"cast(substring(ext, i + 1, {reach}) AS STRING)))"
     )
-    win = ext.withColumn("ext", F.col("ext").cast("binary")).select("contig", F.explode(arr).alias("x")).select(
+    fam = F.array(*[F.struct(F.lit(p).alias("P"), F.lit(q).alias("S")) for p, q in families])
+    win = chunks.select("contig", F.explode(arr).alias("x")).select(
         "contig", F.col("x.pos").alias("pos"), F.col("x.w").alias("_wk")
+    ).filter(F.length("_wk") > 0)
+    win = win.select("contig", "pos", F.explode(fam).alias("f"), "_wk").select(
+        "contig", "pos", F.col("f.P").alias("P"), F.col("f.S").alias("S"),
+        F.expr("concat(substring(_wk, 1, f.P), substring(_wk, f.S + 1, f.P))").alias("_w"),
     )
-    win = win.select("contig", "pos", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "_wk").select(
-        "contig", "pos", "k", F.expr("substring(_wk, 1, k)").alias("_w")
-    )
-    ok = (F.length("_w") == F.col("k")) & (F.translate("_w", "ACGT", "") == "")
-    return win.filter(ok).select("k", kmer_code(F.col("_w")).alias("code"), "contig", "pos")
+    ok = (F.length("_w") == 2 * F.col("P")) & (F.translate("_w", "ACGT", "") == "")
+    return win.filter(ok).select("P", "S", kmer_code(F.col("_w")).alias("code"), "contig", "pos")
 
 
 def oriented_patterns(patterns: DataFrame, keys: list[str], seq_col: str = "seq") -> DataFrame:
@@ -99,18 +112,30 @@ def oriented_patterns(patterns: DataFrame, keys: list[str], seq_col: str = "seq"
     return fwd.unionByName(rev).withColumn("n", F.length("pat"))
 
 
-def pattern_seeds(oriented: DataFrame, keys: list[str], max_mismatches: int) -> DataFrame:
-    """One seed per disjoint piece: ``k``, ``off`` (offset in the pattern) and ``code``."""
+def _seed_layouts(max_mismatches: int) -> Column:
+    """Per pattern, the array of seeds ``(off, P, S)`` for its length band."""
+    n = F.col("n")
     pieces = max_mismatches + 1
-    p = F.floor(F.col("n") / F.lit(pieces)).cast("int")
-    seeded = oriented.withColumn("k", seed_length(p)).filter(F.col("k").isNotNull())
-    seeds = seeded.select(
-        *keys, "strand", "pat", "n", "k", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("_j"), p.alias("_p")
-    ).select(
-        *keys, "strand", "pat", "n", "k", (F.col("_j") * F.col("_p")).alias("off"),
-    ).withColumn("_s", F.expr("substring(pat, cast(off + 1 AS INT), k)"))
-    return seeds.filter(F.translate("_s", "ACGT", "") == "").select(
-        *keys, "strand", "pat", "n", "k", "off", kmer_code(F.col("_s")).alias("code")
+    p = F.floor(n / F.lit(pieces)).cast("int")
+    long_seeds = F.array(*[F.struct((p * j).alias("off"), F.lit(8).alias("P"), F.lit(8).alias("S")) for j in range(pieces)])
+    layout = F.when(n >= LONG_PATTERN, long_seeds)
+    for min_len, piece in PAIR_PIECES:
+        k = max_mismatches + 2
+        pairs = [
+            F.struct(F.lit(i * piece).alias("off"), F.lit(piece).alias("P"), F.lit((j - i) * piece).alias("S"))
+            for i in range(k) for j in range(i + 1, k)
+        ]
+        layout = layout.when(n >= min_len, F.array(*pairs))
+    return layout
+
+
+def pattern_seeds(oriented: DataFrame, keys: list[str], max_mismatches: int) -> DataFrame:
+    """Seeds of every pattern: ``P, S, off`` (offset in the pattern) and ``code``."""
+    seeds = oriented.select(*keys, "strand", "pat", "n", F.explode(_seed_layouts(max_mismatches)).alias("l")).select(
+        *keys, "strand", "pat", "n", F.col("l.off").alias("off"), F.col("l.P").alias("P"), F.col("l.S").alias("S"),
+    ).withColumn("_s", F.expr("concat(substring(pat, off + 1, P), substring(pat, off + S + 1, P))"))
+    return seeds.filter((F.length("_s") == 2 * F.col("P")) & (F.translate("_s", "ACGT", "") == "")).select(
+        *keys, "strand", "pat", "n", "P", "S", "off", kmer_code(F.col("_s")).alias("code")
     )
 
 
@@ -140,12 +165,23 @@ def align_ungapped(
     # The seeds feed the seed-length choice, the longest pattern and the join:
     # materialise them once instead of re-deriving the patterns three times.
     seeds = cut_lineage(pattern_seeds(oriented, keys, max_mismatches))
-    stats = seeds.agg(F.collect_set("k").alias("ks"), F.max("n").alias("longest")).first()
-    if not stats.ks:
+    stats = seeds.agg(F.collect_set(F.struct("P", "S")).alias("fams"), F.max("n").alias("longest")).first()
+    if not stats.fams:
         return _empty_hits(patterns, keys)
+    fams = sorted((f.P, f.S) for f in stats.fams)
     if windows is None:
-        windows = target_windows(targets, sorted(stats.ks))
-    cands = seeds.join(windows, ["k", "code"]).select(
+        windows = target_windows(targets, fams)
+    else:
+        wanted = F.lit(False)
+        for p, q in fams:
+            wanted = wanted | ((F.col("P") == p) & (F.col("S") == q))
+        windows = windows.filter(wanted)
+    # Index rows whose key no seed has are dropped before the shuffle: the
+    # distinct seed keys are broadcast when their count is proven small.
+    keys_df = seeds.select("P", "S", "code").distinct()
+    if keys_df.limit(SEED_BROADCAST_ROWS + 1).count() <= SEED_BROADCAST_ROWS:
+        windows = windows.join(F.broadcast(keys_df), ["P", "S", "code"], "left_semi")
+    cands = seeds.join(windows, ["P", "S", "code"]).select(
         *keys, "strand", "pat", "n", "contig", (F.col("pos") - F.col("off")).alias("pos")
     ).filter(F.col("pos") >= 0).dropDuplicates([*keys, "strand", "contig", "pos"])
     longest = stats.longest or 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixframe.operators.align import FINE_TILE, fine_tiles
 from helixframe.sources.fasta import DEFAULT_TILE, contig_lengths, fasta_headers, overlapping_tiles
 
 VARIANT_KINDS = ("junction", "insertion", "deletion")
@@ -74,7 +75,10 @@ def fasta_lines(genome: DataFrame, width: int = FASTA_WIDTH, tile: int = DEFAULT
         F.col("_base").cast("bigint").alias("line_idx"), "contig", F.concat(F.lit(">"), "contig").alias("line")
     )
     tiles = overlapping_tiles(genome, width, tile)
-    body = tiles.withColumn("ext", F.col("ext").cast("binary")).select(
+    # The binary copy goes through an explode so it is computed once per tile,
+    # not once per line inside the line expression.
+    tiles = tiles.select("contig", "tile_start", "seq", F.explode(F.array(F.col("ext").cast("binary"))).alias("ext"))
+    body = tiles.select(
         "contig",
         F.explode(
             F.expr(
@@ -91,12 +95,14 @@ def fasta_lines(genome: DataFrame, width: int = FASTA_WIDTH, tile: int = DEFAULT
 
 def build_seed_index(genome: DataFrame, k: int = 20, tile: int = DEFAULT_TILE) -> DataFrame:
     """Every forward-strand ``k``-base window of only A, C, G, T with its genome-wide count."""
-    tiles = overlapping_tiles(genome, k - 1, tile)
-    # Only the array of windows is exploded, never the tile text itself.
+    # Windows are read from small chunks produced by an explode, never from
+    # the whole tile text inside a per-window expression.
+    chunks = fine_tiles(genome, k - 1)
     arr = F.expr(
-        f"transform(sequence(0, length(seq) - 1), i -> named_struct('pos', tile_start + i, 'kmer', cast(substring(ext, i + 1, {k}) AS STRING)))"
+        f"transform(sequence(0, {FINE_TILE} - 1), i -> named_struct('pos', tile_start + i, "
+        f"'kmer', cast(substring(ext, i + 1, {k}) AS STRING)))"
     )
-    windows = tiles.withColumn("ext", F.col("ext").cast("binary")).select("contig", F.explode(arr).alias("x")).select(
+    windows = chunks.select("contig", F.explode(arr).alias("x")).select(
         "contig", F.col("x.pos").alias("pos"), F.col("x.kmer").alias("kmer")
     ).filter((F.length("kmer") == k) & (F.translate("kmer", "ACGT", "") == ""))
     counts = windows.groupBy("kmer").agg(F.count(F.lit(1)).alias("occurrences"))

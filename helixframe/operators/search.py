@@ -12,10 +12,15 @@ READ_KEY = ["sample_id", "read_id", "mate"]
 MIN_ALIGN_LENGTH = 20
 
 
-def align_reads_unspliced(kept: DataFrame, genome: DataFrame, max_mismatches: int = 2) -> DataFrame:
-    """Every end-to-end placement of each kept read (20 bases or more) on either strand."""
+def align_reads_unspliced(
+    kept: DataFrame, genome: DataFrame, index: DataFrame | None = None, max_mismatches: int = 2
+) -> DataFrame:
+    """Every end-to-end placement of each kept read (20 bases or more) on either strand.
+
+    ``index`` is an optional stored seed index of the genome.
+    """
     reads = kept.filter(F.length("seq") >= MIN_ALIGN_LENGTH)
-    hits = align_ungapped(reads, READ_KEY, genome, max_mismatches)
+    hits = align_ungapped(reads, READ_KEY, genome, max_mismatches, windows=index)
     return hits.select(*READ_KEY, "contig", "strand", "pos", "mismatches", (F.col("mismatches") * -6).alias("score"))
 
 
@@ -52,11 +57,13 @@ def read_segments(reads: DataFrame, length: int = 25) -> DataFrame:
     )
 
 
-def align_segments(unmapped: DataFrame, genome: DataFrame, length: int = 25, max_mismatches: int = 2) -> DataFrame:
+def align_segments(
+    unmapped: DataFrame, genome: DataFrame, index: DataFrame | None = None, length: int = 25, max_mismatches: int = 2
+) -> DataFrame:
     """Every placement of each segment of unmapped reads, segments placed independently."""
     segs = read_segments(unmapped, length)
     keys = [*READ_KEY, "seg_idx"]
-    hits = align_ungapped(segs, keys, genome, max_mismatches)
+    hits = align_ungapped(segs, keys, genome, max_mismatches, windows=index)
     return hits.select(*keys, "contig", "strand", "pos", "mismatches")
 
 

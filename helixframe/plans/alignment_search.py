@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import reads as reads_ops
 from helixframe.operators import search
+from helixframe.operators.align import ALL_FAMILIES, target_windows
 from helixframe.session import cut_lineage
 from helixframe.sources.fasta import read_fasta_genome
-from helixframe.sources.tables import load
+from helixframe.sources.stages import stored_stage
+from helixframe.sources.tables import load, table_path
 
 
 def kept_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,19 +24,31 @@ def kept_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genome tiles, materialised once: windows, fine tiles and lengths all read them."""
-    return cut_lineage(read_fasta_genome(load(spark, data_dir, "genome_fasta")))
+    """Genome tiles, parsed once per genome file and stored for reuse."""
+    return stored_stage(
+        spark, "genome-tiles", [table_path(data_dir, "genome_fasta")], "tile=100000",
+        lambda: read_fasta_genome(load(spark, data_dir, "genome_fasta")),
+    )
+
+
+def seed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genome's seed windows of every family, built once and stored by family."""
+    return stored_stage(
+        spark, "seed-index", [table_path(data_dir, "genome_fasta")], f"families={ALL_FAMILIES}",
+        lambda: target_windows(genome(spark, data_dir), list(ALL_FAMILIES)),
+        partition_by=("P", "S"),
+    )
 
 
 def align_reads_unspliced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ungapped placement of each kept read within two mismatches."""
-    return search.align_reads_unspliced(kept_reads(spark, data_dir), genome(spark, data_dir))
+    return search.align_reads_unspliced(kept_reads(spark, data_dir), genome(spark, data_dir), seed_index(spark, data_dir))
 
 
 def unmapped_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept reads without an unspliced hit, for the segment and junction searches."""
     kept = kept_reads(spark, data_dir)
-    return search.unmapped_reads(kept, search.align_reads_unspliced(kept, genome(spark, data_dir)))
+    return search.unmapped_reads(kept, search.align_reads_unspliced(kept, genome(spark, data_dir), seed_index(spark, data_dir)))
 
 
 def prefilter_multihits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +64,10 @@ def best_hits_per_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements of the 25-base segments of unmapped reads."""
     g = genome(spark, data_dir)
+    index = seed_index(spark, data_dir)
     kept = kept_reads(spark, data_dir)
-    unmapped = search.unmapped_reads(kept, search.align_reads_unspliced(kept, g))
-    return search.align_segments(unmapped, g)
+    unmapped = search.unmapped_reads(kept, search.align_reads_unspliced(kept, g, index))
+    return search.align_segments(unmapped, g, index)
 
 
 def merge_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +75,5 @@ def merge_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load(spark, data_dir, "reads")
     prepared = reads_ops.prep_reads_filter(r)
     kept = reads_ops.kept_reads(r, prepared)
-    return search.merge_unmapped(search.unmapped_reads(kept, search.align_reads_unspliced(kept, genome(spark, data_dir))), prepared)
+    hits = search.align_reads_unspliced(kept, genome(spark, data_dir), seed_index(spark, data_dir))
+    return search.merge_unmapped(search.unmapped_reads(kept, hits), prepared)

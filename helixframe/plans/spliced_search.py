@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import annotation, genome as genome_ops, records, search, splice
-from helixframe.plans.alignment_search import genome, kept_reads
+from helixframe.plans.alignment_search import genome, kept_reads, seed_index
 from helixframe.sources.tables import load
 
 
@@ -30,7 +30,7 @@ def transcriptome_first_alignment(spark: SparkSession, data_dir: str) -> DataFra
     g = genome(spark, data_dir)
     kept = kept_reads(spark, data_dir)
     tx, _ = splice.build_transcriptome(_exons(spark, data_dir), g)
-    return splice.transcriptome_first(splice.align_to_transcriptome(kept, tx), search.align_reads_unspliced(kept, g), kept)
+    return splice.transcriptome_first(splice.align_to_transcriptome(kept, tx), search.align_reads_unspliced(kept, g, seed_index(spark, data_dir)), kept)
 
 
 def union_junction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,6 @@ def align_to_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of unmapped reads placed across candidate junctions."""
     g = genome(spark, data_dir)
     kept = kept_reads(spark, data_dir)
-    unmapped = search.unmapped_reads(kept, search.align_reads_unspliced(kept, g))
+    unmapped = search.unmapped_reads(kept, search.align_reads_unspliced(kept, g, seed_index(spark, data_dir)))
     library = splice.junction_flank_library(union_junction_candidates(spark, data_dir), g)
     return splice.align_to_junctions(search.read_segments(unmapped), library)

@@ -108,15 +108,16 @@ def bin_manifest(alignments: DataFrame, bin_size: int = DEFAULT_BIN_SIZE) -> Dat
     return mapped.unionByName(unmapped)
 
 
-def binned_sort_alignments(alignments: DataFrame, bin_size: int = DEFAULT_BIN_SIZE) -> DataFrame:
+def binned_sort_alignments(alignments: DataFrame, bin_size: int = DEFAULT_BIN_SIZE, keep=()) -> DataFrame:
     """Assign every record its shard and its 1-based order inside the shard.
 
     Records are ranked once over ``(shard section, rname, bin, pos)``; a
     shard's records are contiguous in that order, so subtracting the shard's
     starting offset (a prefix sum over the shard manifest, one row per shard)
-    gives ``order_in_shard`` without a per-shard window.
+    gives ``order_in_shard`` without a per-shard window. ``keep`` names extra
+    columns carried through (such as the SAM text for the shard writer).
     """
-    binned = _with_bin(alignments.select("rname", "pos", "qname", "flag"), bin_size)
+    binned = _with_bin(alignments.select("rname", "pos", "qname", "flag", *keep), bin_size)
     binned = binned.withColumn("_unmapped", (F.col("rname") == "*").cast("int")).withColumn(
         "_bin_key", F.coalesce(F.col("bin"), F.lit(-1).cast("bigint"))
     )
@@ -140,6 +141,7 @@ def binned_sort_alignments(alignments: DataFrame, bin_size: int = DEFAULT_BIN_SI
         (F.col("rank") - F.col("_start") + 1).alias("order_in_shard"),
         "qname",
         "flag",
+        *keep,
     )
 
 

@@ -158,3 +158,33 @@ def annotation_junction_recall(alignments: DataFrame, exons: DataFrame, min_anch
         F.try_divide(F.col("hits").cast("double"), F.col("found").cast("double")).alias("precision"),
         F.try_divide(F.col("hits").cast("double"), F.col("annotated").cast("double")).alias("recall"),
     )
+
+
+# Reference SQL (DuckDB) for annotated exons and introns.
+READ_GTF_EXONS_SQL = """
+WITH e AS (
+  SELECT CASE WHEN regexp_matches(attributes, '(?:^|[;\\s])gene_id\\s*"([^"]*)"')
+              THEN regexp_extract(attributes, '(?:^|[;\\s])gene_id\\s*"([^"]*)"', 1) END AS gene_id,
+         regexp_extract(attributes, '(?:^|[;\\s])transcript_id\\s*"([^"]*)"', 1) AS transcript_id,
+         seqname AS contig, strand, start_pos - 1 AS exon_start, end_pos AS exon_end
+  FROM gtf_records
+  WHERE feature = 'exon' AND regexp_matches(attributes, '(?:^|[;\\s])transcript_id\\s*"([^"]*)"')
+), d AS (
+  SELECT transcript_id, contig, strand, exon_start, exon_end, min(gene_id) AS gene_id
+  FROM e GROUP BY ALL
+)
+SELECT gene_id, transcript_id, contig, strand, exon_start, exon_end,
+       CAST(row_number() OVER (PARTITION BY transcript_id ORDER BY exon_start, exon_end, contig, strand) - 1 AS INTEGER) AS exon_rank
+FROM d
+"""
+
+ANNOTATION_JUNCTIONS_SQL = """
+WITH e AS (""" + READ_GTF_EXONS_SQL + """), n AS (
+  SELECT transcript_id, contig, strand, exon_end AS start_pos,
+         lead(exon_start) OVER (PARTITION BY transcript_id ORDER BY exon_rank) AS end_pos
+  FROM e
+)
+SELECT contig, start_pos, end_pos, strand, count(DISTINCT transcript_id) AS n_transcripts
+FROM n WHERE end_pos IS NOT NULL AND end_pos > start_pos
+GROUP BY contig, start_pos, end_pos, strand
+"""

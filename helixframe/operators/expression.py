@@ -167,3 +167,24 @@ def fpkm_coverage_correlation(points: DataFrame, n_samples: int = 6) -> DataFram
         "pearson",
         "spearman",
     )
+
+
+# Reference SQL (DuckDB) for the parsed expression rows and the coverage matrix.
+READ_FPKM_TRACKING_SQL = """
+SELECT sample_id, line_no,
+       CASE WHEN regexp_matches(locus, '^(.*):([0-9]+)-([0-9]+)$') THEN regexp_extract(locus, '^(.*):([0-9]+)-([0-9]+)$', 1) END AS contig,
+       CASE WHEN regexp_matches(locus, '^(.*):([0-9]+)-([0-9]+)$') THEN TRY_CAST(regexp_extract(locus, '^(.*):([0-9]+)-([0-9]+)$', 2) AS BIGINT) END AS start_pos,
+       CASE WHEN regexp_matches(locus, '^(.*):([0-9]+)-([0-9]+)$') THEN TRY_CAST(regexp_extract(locus, '^(.*):([0-9]+)-([0-9]+)$', 3) AS BIGINT) END AS end_pos,
+       fpkm
+FROM fpkm_tracking
+"""
+
+READ_COVERAGE_MATRIX_SQL = """
+WITH f AS (
+  SELECT line_no, list_filter(string_split_regex(trim(counts), ' +'), lambda x: length(x) > 0) AS fields
+  FROM coverage_matrix
+)
+SELECT line_no AS gene_idx, CAST(j AS INTEGER) AS sample_id,
+       CASE WHEN j <= len(fields) THEN TRY_CAST(fields[j] AS BIGINT) ELSE 0 END AS coverage
+FROM f, range(1, 7) t(j)
+"""

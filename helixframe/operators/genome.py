@@ -133,3 +133,19 @@ def read_known_variants(known_variants: DataFrame, genome_fasta: DataFrame) -> t
         F.when(F.col("kind") == "insertion", F.upper(F.col("extra"))).alias("inserted"),
     )
     return good, bad
+
+
+# Reference SQL (DuckDB) for validated user variants.
+READ_KNOWN_VARIANTS_SQL = """
+WITH c AS (
+  SELECT DISTINCT regexp_extract(line, '^>\\s*(\\S*)', 1) AS contig FROM genome_fasta WHERE line LIKE '>%'
+), v AS (
+  SELECT lower(trim(kind)) AS kind, contig, start_pos, end_pos, extra FROM known_variants
+)
+SELECT DISTINCT kind, contig, start_pos, end_pos,
+       CASE WHEN kind = 'junction' THEN extra END AS strand,
+       CASE WHEN kind = 'insertion' THEN upper(extra) END AS inserted
+FROM (SELECT DISTINCT * FROM v) v
+WHERE kind IN ('junction', 'insertion', 'deletion') AND contig IN (SELECT contig FROM c) AND start_pos >= 0
+  AND ((kind = 'insertion' AND start_pos <= end_pos) OR (kind <> 'insertion' AND start_pos < end_pos))
+"""

@@ -405,3 +405,25 @@ def profile_read_files(reads: DataFrame, fail_on_mixed: bool = True) -> DataFram
     if fail_on_mixed:
         fmt = F.when(fmt == "mixed", F.raise_error(F.concat(F.lit("mixed FASTA and FASTQ records in "), F.col("file_name")))).otherwise(fmt)
     return g.select("file_name", fmt.alias("format"), "records", "min_len", "max_len", "short_reads", "bad_records")
+
+
+# Reference SQL (DuckDB) for the experiment-file listing and the file profile.
+READ_SAMPLE_FILES_SQL = """
+SELECT file_name,
+       CAST(regexp_extract(file_name, '^(t?)([0-9]+)\\.([12])\\.fq$', 2) AS INTEGER) AS sample_id,
+       CAST(regexp_extract(file_name, '^(t?)([0-9]+)\\.([12])\\.fq$', 3) AS INTEGER) AS mate,
+       regexp_extract(file_name, '^(t?)([0-9]+)\\.([12])\\.fq$', 1) = 't' AS prefixed,
+       count(*) AS records
+FROM reads WHERE regexp_matches(file_name, '^(t?)([0-9]+)\\.([12])\\.fq$')
+GROUP BY file_name
+"""
+
+PROFILE_READ_FILES_SQL = """
+SELECT file_name,
+       CASE WHEN count(*) FILTER (WHERE length(qual) > 0) = count(*) THEN 'fastq'
+            WHEN count(*) FILTER (WHERE length(qual) > 0) = 0 THEN 'fasta' ELSE 'mixed' END AS format,
+       count(*) AS records, CAST(min(length(seq)) AS INTEGER) AS min_len, CAST(max(length(seq)) AS INTEGER) AS max_len,
+       count(*) FILTER (WHERE length(seq) < 20) AS short_reads,
+       count(*) FILTER (WHERE length(qual) > 0 AND length(seq) <> length(qual)) AS bad_records
+FROM reads GROUP BY file_name
+"""

@@ -418,3 +418,12 @@ SELECT b.sample_id, b.records, b.unmapped, b.flagged_unmapped, b.secondary, b.sp
        t.n / b.records AS top_share
 FROM base b JOIN dist d USING (sample_id) LEFT JOIN top t ON t.sample_id = b.sample_id AND t.k = 1
 """
+
+ALIGNMENTS_TO_FASTQ_SQL = """
+SELECT sample_id,
+       CASE WHEN flag & 64 <> 0 THEN 1 WHEN flag & 128 <> 0 THEN 2 ELSE 0 END AS mate,
+       CASE WHEN flag & 64 <> 0 THEN qname || '/1' WHEN flag & 128 <> 0 THEN qname || '/2' ELSE qname END AS name,
+       CASE WHEN flag & 16 <> 0 THEN reverse(translate(seq, 'ACGTacgt', 'TGCAtgca')) ELSE seq END AS seq,
+       CASE WHEN flag & 16 <> 0 THEN reverse(qual) ELSE qual END AS qual
+FROM alignments WHERE flag & 256 = 0 AND flag & 2048 = 0 AND seq <> '*'
+"""

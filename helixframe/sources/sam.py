@@ -72,3 +72,19 @@ def read_sam_text(spark: SparkSession, paths, sample_pattern: str = r"(\d+)[^/]*
         cols.append(item.alias(name))
     cols.append(F.slice(parts, len(SAM_FIELDS) + 1, F.greatest(F.size(parts) - len(SAM_FIELDS), F.lit(0))).alias("tags"))
     return body.select(*cols)
+
+
+# Reference SQL (DuckDB): the sequence dictionary of the header's @SQ lines.
+SEQUENCE_DICTIONARY_SQL = """
+WITH sq AS (
+  SELECT line_no,
+         regexp_extract(line, '(?:^|\\t)SN:([^\\t]*)', 1) AS contig,
+         TRY_CAST(NULLIF(regexp_extract(line, '(?:^|\\t)LN:([^\\t]*)', 1), '') AS BIGINT) AS length
+  FROM sam_header WHERE split_part(line, chr(9), 1) = '@SQ'
+), ranked AS (
+  SELECT contig, length, CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS contig_rank,
+         row_number() OVER (PARTITION BY contig ORDER BY line_no) AS k
+  FROM sq
+)
+SELECT contig, length, contig_rank FROM ranked WHERE k = 1
+"""

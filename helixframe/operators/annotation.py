@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import flag_set
-from helixframe.operators.intervals import explode_bins, merge_overlapping
+from helixframe.operators.intervals import explode_bins
 from helixframe.operators.records import aligned_blocks, primary_aligned, report_junctions, tag_value
 
 log = logging.getLogger(__name__)
@@ -65,13 +65,23 @@ def annotation_junctions(exons: DataFrame, warn: bool = True) -> DataFrame:
 
 
 def gene_exons(exons: DataFrame) -> DataFrame:
-    """Merged exonic intervals of each gene: ``gene_id, contig, start, end``."""
-    merged = merge_overlapping(
-        exons.select("gene_id", "contig", F.col("exon_start").alias("start"), F.col("exon_end").alias("end")),
-        ["gene_id", "contig"],
-        touching_joins=True,
+    """Merged exonic intervals of each gene: ``gene_id, contig, start, end``.
+
+    A gene's exon list is bounded by the annotation, so it is merged inside
+    one aggregate with array functions (sorted, then folded).
+    """
+    per_gene = exons.groupBy("gene_id", "contig").agg(
+        F.array_sort(F.collect_set(F.struct(F.col("exon_start").alias("s"), F.col("exon_end").alias("e")))).alias("_iv")
+    )
+    merged = F.expr(
+        "aggregate(_iv, cast(array() AS array<struct<s: bigint, e: bigint>>), (acc, x) -> "
+        "IF(size(acc) > 0 AND x.s <= acc[size(acc) - 1].e, "
+        "concat(slice(acc, 1, size(acc) - 1), array(named_struct('s', acc[size(acc) - 1].s, "
+        "'e', greatest(acc[size(acc) - 1].e, x.e)))), concat(acc, array(named_struct('s', x.s, 'e', x.e)))))"
+    )
+    return per_gene.select("gene_id", "contig", F.explode(merged).alias("m")).select(
+        "gene_id", "contig", F.col("m.s").alias("start"), F.col("m.e").alias("end")
     )
-    return merged.select("gene_id", "contig", F.col("start_pos").alias("start"), F.col("end_pos").alias("end"))
 
 
 def _overlaps(blocks: DataFrame, gexons: DataFrame, bin_size: int) -> DataFrame:

@@ -65,13 +65,17 @@ def _motif_strand(donor, acceptor):
 
 
 def find_junctions_from_segments(seg_hits: DataFrame, genome: DataFrame, seg_len: int = 25,
-                                 min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON) -> DataFrame:
+                                 min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON,
+                                 max_shift: int = 8, require_motif: bool = True) -> DataFrame:
     """Introns implied by consecutive segments landing an intron apart on one contig and strand.
 
     For '+' reads segment ``i + 1`` lies right of segment ``i``; for '-' reads
     left. The intron is the gap between them; its motif (GT-AG, GC-AG, AT-AC
-    or their reverse complements) gives the strand. Returns one row per
-    intron and experiment with its supporting reads.
+    or their reverse complements) gives the strand. A segment may run a few
+    bases past the splice site (its last bases matching by chance or as
+    mismatches), so each intron is shifted by up to ``max_shift`` bases to the
+    best motif; with ``require_motif`` introns without one are dropped.
+    Returns one row per intron and experiment with its supporting reads.
     """
     p = adjacent_pairs(seg_hits, seg_len).filter(
         (F.col("a_contig") == F.col("b_contig")) & (F.col("a_strand") == F.col("b_strand"))
@@ -81,7 +85,9 @@ def find_junctions_from_segments(seg_hits: DataFrame, genome: DataFrame, seg_len
     cands = p.select(*READ_KEY, F.col("a_contig").alias("contig"), left_end.alias("start_pos"), right_start.alias("end_pos"))
     cands = cands.filter((F.col("end_pos") - F.col("start_pos")).between(min_intron, max_intron))
     sites = cands.select("contig", "start_pos", "end_pos").distinct()
-    fixed = _fix_by_motif(sites, genome)
+    fixed = _fix_by_motif(sites, genome, max_shift)
+    if require_motif:
+        fixed = fixed.filter(F.col("strand").isNotNull())
     moved = cands.join(fixed, ["contig", "start_pos", "end_pos"]).select(
         *READ_KEY, "contig", F.col("new_start").alias("start_pos"), F.col("new_end").alias("end_pos"), "strand", "motif"
     )

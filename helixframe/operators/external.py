@@ -61,17 +61,15 @@ def pipe_partitions(reads: DataFrame, argv: Sequence[str]) -> DataFrame:
     argv = list(argv)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with tempfile.TemporaryDirectory(prefix="pipe-") as work:
-            fq = os.path.join(work, "in.fq")
-            with open(fq, "w") as out:
-                for b in batches:
-                    for name, seq, qual in zip(b["name"], b["seq"], b["qual"]):
-                        out.write(f"@{name}\n{seq}\n+\n{qual}\n")
-            with open(fq) as src:
-                done = subprocess.run(argv, stdin=src, capture_output=True, text=True, check=False)
-            if done.returncode != 0:
-                raise RuntimeError(f"{argv[0]} exited with {done.returncode}: {done.stderr[-2000:]}")
-            yield _parse_sam_lines(done.stdout.splitlines())
+        text = "".join(
+            f"@{name}\n{seq}\n+\n{qual}\n"
+            for b in batches
+            for name, seq, qual in zip(b["name"], b["seq"], b["qual"])
+        )
+        done = subprocess.run(argv, input=text, capture_output=True, text=True, check=False)
+        if done.returncode != 0:
+            raise RuntimeError(f"{argv[0]} exited with {done.returncode}: {done.stderr[-2000:]}")
+        yield _parse_sam_lines(done.stdout.splitlines())
 
     return reads.select("name", "seq", "qual").mapInPandas(run, SAM_ROW_SCHEMA)
 
@@ -93,7 +91,10 @@ def run_per_sample(sorted_lines: DataFrame, argv: Sequence[str], num_slices: int
         from pyspark import TaskContext
 
         slice_id = TaskContext.get().partitionId()
-        work = tempfile.mkdtemp(prefix="quant-")
+        # Scratch space for the program's files: the executor's designated
+        # local folders, removed when the task ends.
+        local = (os.environ.get("SPARK_LOCAL_DIRS") or "").split(",")[0] or None
+        work = tempfile.mkdtemp(prefix="quant-", dir=local)
         files: dict[int, object] = {}
         try:
             for b in batches:

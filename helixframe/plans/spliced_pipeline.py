@@ -20,6 +20,9 @@ from helixframe.session import cut_lineage
 from helixframe.sources.tables import load
 
 READ_KEY = ["sample_id", "read_id", "mate"]
+# Junction-spanning segment hits used for chaining may anchor a single base on
+# one side: they are placed only across candidate junctions already found.
+STITCH_MIN_ANCHOR = 1
 # A stand-in aligner for the piping hook: reports every read unmapped, in SAM.
 AWK_UNMAPPED_SAM = (
     'NR % 4 == 1 { name = substr($0, 2); sub(/[ \\t].*/, "", name) } '
@@ -119,7 +122,9 @@ class SplicedStages:
 
     @property
     def junction_hits(self) -> DataFrame:
-        return self._stage("junction_hits", lambda: splice.align_to_junctions(self.segments, self.library))
+        return self._stage(
+            "junction_hits", lambda: splice.align_to_junctions(self.segments, self.library, min_anchor=STITCH_MIN_ANCHOR)
+        )
 
     @property
     def stitched(self) -> DataFrame:

@@ -64,6 +64,7 @@ def test_planted_short_reads_found(spark):
 
 
 def test_best_hits_cap(spark):
+    # Made-up hits of one read for the test.
     rows = [(1, 1, 1, "c", "+", p, -6 * (p % 2)) for p in range(50)]
     hits = spark.createDataFrame(rows, "sample_id int, read_id long, mate int, contig string, strand string, pos long, score int")
     out = search.best_hits_per_read(hits, max_hits=20).collect()

@@ -19,6 +19,7 @@ def _scan(genes, start):
 
 
 def test_hand_worked_matching(spark):
+    # Made-up gene ranges and loci for the test.
     genes = spark.createDataFrame(
         [(0, "c", 0, 100, 200), (1, "c", 1, 150, 300), (2, "c", 2, 400, 500), (3, "c", 3, 350, 380)],
         "gene_idx long, replicon string, line_no long, start_pos long, end_pos long",
@@ -71,6 +72,7 @@ def test_matrix_last_line_wins(spark, sf001):
 
 
 def test_coverage_matrix_fields(spark):
+    # Made-up matrix lines for the test, one with a non-integer field.
     df = spark.createDataFrame([(0, "1 2 3 4 5 6 7"), (1, " 4  5 x "), (2, "")], "line_no long, counts string")
     got = {(r.gene_idx, r.sample_id): r.coverage for r in expression.read_coverage_matrix(df, 6).collect()}
     assert [got[(0, j)] for j in range(1, 7)] == [1, 2, 3, 4, 5, 6]

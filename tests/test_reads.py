@@ -47,6 +47,7 @@ def test_prep_filter_brute(spark, sf001):
 
 
 def test_segments_hand_cases(spark):
+    # Made-up reads of the listed lengths.
     lengths = [19, 20, 44, 45, 69, 70, 76]
     df = spark.createDataFrame(
         [("f", i, f"r{i} x", "A" * n, "I" * n) for i, n in enumerate(lengths)],
@@ -62,6 +63,7 @@ def test_segments_hand_cases(spark):
 
 
 def test_colour_space_examples(spark):
+    # Made-up sequences and colour strings for the test.
     df = spark.createDataFrame([("ACNT",), ("T0123",), ("A1.2",), ("ACGTTGCA",)], "s string")
     out = df.select(reads_ops.to_colour("s").alias("c"), reads_ops.from_colour("s").alias("d")).collect()
     assert out[0].c == "A144"

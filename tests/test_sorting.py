@@ -16,7 +16,7 @@ def test_dictionary_sort_matches_sql(spark, sf001):
 
 
 def test_dictionary_sort_hand_case(spark):
-    # Header order chr2, chr10, chr1; bin size 100.
+    # Made-up header and records for the test: header order chr2, chr10, chr1; bin size 100.
     header = spark.createDataFrame(
         [(0, "@HD\tVN:1.0"), (1, "@SQ\tSN:chr2\tLN:5000"), (2, "@SQ\tLN:900\tSN:chr10"), (3, "@SQ\tSN:chr1\tLN:800")],
         "line_no long, line string",

@@ -368,8 +368,8 @@ def approx_kmer_heavy_hitters(kept: DataFrame, k: int = 20, phi: float = 0.001,
     """
     counters = int(1 / eps) + 1
     words = kmer_words(kept, k)
-    parts = words.mapInPandas(_misra_gries(counters), "sample_id int, kmer string, est long, words long")
-    totals = parts.groupBy("sample_id").agg(F.sum("words").alias("words"))
+    parts = words.mapInPandas(_misra_gries(counters), "sample_id int, kmer string, est long, words long").drop("words")
+    totals = words.groupBy("sample_id").agg(F.count(F.lit(1)).alias("words"))
     merged = parts.groupBy("sample_id", "kmer").agg(F.sum("est").alias("est"))
     from pyspark.sql import Window
 

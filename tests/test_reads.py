@@ -101,25 +101,48 @@ def test_distinct_estimate_within_two_percent(spark, sf001):
 
 
 def test_heavy_hitters_guarantees(spark):
-    # Made-up reads with planted repeated words, so some words are frequent.
+    # Made-up reads: a few planted words repeat often, the rest are random.
+    import random
+
+    rng = random.Random(3)
+    planted = ["ACGTACGTTGCAACGTACGA", "TTGGCCAATTGGCCAATTGC"]
     rows = []
-    words = ["ACGTACGTTGCAACGTACGA", "TTGGCCAATTGGCCAATTGC"]
-    for i in range(400):
-        w = words[i % 2] if i % 3 else "GATTACAGATTACAGATTAC"
-        rows.append((1, 1, w + "ACGT" * (i % 5) + "CCGTA"))
-    kept = spark.createDataFrame(rows, "sample_id int, mate int, seq string")
-    out = reads_ops.approx_kmer_heavy_hitters(kept, phi=0.05, eps=0.01).collect()
+    for i in range(600):
+        body = "".join(rng.choice("ACGT") for _ in range(30))
+        rows.append((1, 1, (planted[i % 2] if i % 3 else "") + body))
+    kept = spark.createDataFrame(rows, "sample_id int, mate int, seq string").repartition(4)
+    out = reads_ops.approx_kmer_heavy_hitters(kept, phi=0.01, eps=0.005).collect()
     exact = Counter()
     for _, _, s in rows:
         for i in range(len(s) - 19):
             exact[s[i:i + 20]] += 1
     W = sum(exact.values())
     got = {r.kmer: r.est_count for r in out}
+    assert set(planted) <= set(got)
     assert all(r.words == W for r in out)
     for w, c in exact.items():
-        if c >= 0.05 * W:
+        if c >= 0.01 * W:
             assert w in got
-        if c < 0.04 * W:
+        if c < 0.005 * W:
             assert w not in got
     for w, est in got.items():
-        assert abs(est - exact[w]) <= 0.01 * W
+        assert abs(est - exact[w]) <= 0.005 * W
+
+
+def test_heavy_hitters_on_reads(spark, sf001):
+    kept = read_files._kept_rows(spark, sf001)
+    exact = {}
+    for r in reads_ops.kmer_words(kept).groupBy("sample_id", "kmer").count().collect():
+        exact.setdefault(r.sample_id, {})[r.kmer] = r["count"]
+    out = read_files.approx_kmer_heavy_hitters(spark, sf001).collect()
+    got = {(r.sample_id, r.kmer): r for r in out}
+    for s, counts in exact.items():
+        W = sum(counts.values())
+        for w, c in counts.items():
+            if c >= 0.001 * W:
+                assert (s, w) in got
+            if c < 0.0005 * W:
+                assert (s, w) not in got
+    for (s, w), r in got.items():
+        assert r.words == sum(exact[s].values())
+        assert abs(r.est_count - exact[s][w]) <= 0.0005 * r.words

@@ -225,3 +225,22 @@ FROM alignments WHERE rname <> '*' GROUP BY rname, pos // 100000
 UNION ALL
 SELECT '~~UNMAPPED', NULL, NULL, NULL, count(*) FROM alignments WHERE rname = '*' HAVING count(*) > 0
 """
+
+MERGE_ALIGNMENT_PARTS_SQL = """
+WITH sq AS (
+  SELECT line_no, regexp_extract(line, '(?:^|\\t)SN:([^\\t]*)', 1) AS contig
+  FROM sam_header WHERE split_part(line, chr(9), 1) = '@SQ'
+), ranked AS (
+  SELECT contig, CAST(row_number() OVER (ORDER BY line_no) - 1 AS INTEGER) AS contig_rank,
+         row_number() OVER (PARTITION BY contig ORDER BY line_no) AS k
+  FROM sq
+), d AS (SELECT contig, contig_rank FROM ranked WHERE k = 1)
+SELECT a.sample_id,
+       row_number() OVER (PARTITION BY a.sample_id ORDER BY CASE WHEN a.rname = '*' THEN 2 WHEN d.contig_rank IS NULL THEN 1 ELSE 0 END,
+         d.contig_rank NULLS LAST, CASE WHEN d.contig_rank IS NULL THEN a.rname END, a.pos) AS rank,
+       a.rname, a.pos,
+       concat_ws(chr(9), a.qname, CAST(a.flag AS VARCHAR), a.rname, CAST(a.pos AS VARCHAR), CAST(a.mapq AS VARCHAR), a.cigar,
+                 a.rnext, CAST(a.pnext AS VARCHAR), CAST(a.tlen AS VARCHAR), a.seq, a.qual) ||
+       CASE WHEN len(a.tags) > 0 THEN chr(9) || array_to_string(a.tags, chr(9)) ELSE '' END AS line
+FROM alignments a LEFT JOIN d ON a.rname = d.contig
+"""

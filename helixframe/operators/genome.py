@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.operators.align import FINE_TILE, fine_tiles
+from helixframe.operators.joins import broadcast_if_small
 from helixframe.sources.fasta import DEFAULT_TILE, contig_lengths, fasta_headers, overlapping_tiles
 
 VARIANT_KINDS = ("junction", "insertion", "deletion")
@@ -113,7 +114,7 @@ def read_known_variants(known_variants: DataFrame, genome_fasta: DataFrame) -> t
     """Validated, de-duplicated user variants, and the quarantined rows with a reason."""
     contigs = fasta_headers(genome_fasta).select(F.col("contig"), F.lit(True).alias("_known"))
     kind = F.lower(F.trim(F.col("kind")))
-    v = known_variants.withColumn("kind", kind).join(F.broadcast(contigs), "contig", "left")
+    v = known_variants.withColumn("kind", kind).join(broadcast_if_small(contigs), "contig", "left")
     reason = (
         F.when(~F.col("kind").isin(*VARIANT_KINDS) | F.col("kind").isNull(), F.lit("unknown kind"))
         .when(F.col("_known").isNull(), F.lit("contig not in genome"))

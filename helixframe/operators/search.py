@@ -77,3 +77,21 @@ def merge_unmapped(unmapped: DataFrame, prepared: DataFrame) -> DataFrame:
         "seq",
         "qual",
     )
+
+
+def filter_hits(hits: DataFrame, max_mismatches: int = 2, min_score: int | None = None,
+                realign_mismatches: int | None = None) -> DataFrame:
+    """Keep hits within the mismatch and score limits; flag reads to realign.
+
+    ``min_score`` defaults to ``-(6 * max_mismatches + 2)``. A read is flagged
+    ``realign`` when its best hit has more than ``realign_mismatches``
+    (default ``max_mismatches - 1``) mismatches, so a more sensitive search
+    may find a better placement.
+    """
+    from pyspark.sql import Window
+
+    floor = -(6 * max_mismatches + 2) if min_score is None else min_score
+    limit = max_mismatches - 1 if realign_mismatches is None else realign_mismatches
+    kept = hits.filter((F.col("mismatches") <= max_mismatches) & (F.col("score") >= floor))
+    best = F.min("mismatches").over(Window.partitionBy(*READ_KEY))
+    return kept.withColumn("realign", best > limit)

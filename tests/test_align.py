@@ -72,3 +72,11 @@ def test_best_hits_cap(spark):
     assert search.best_hits_per_read(hits, max_hits=20, suppress=True).count() == 0
     sec = search.best_hits_per_read(hits.filter("pos < 10"), max_hits=20, report_secondary=True).collect()
     assert len(sec) == 10 and sum(r.primary for r in sec) == 5
+
+
+def test_filter_hits_limits(spark):
+    # Made-up hits of two reads for the test.
+    rows = [(1, 1, 1, "c", "+", 5, 0, 0), (1, 1, 1, "c", "+", 9, 3, -18), (1, 2, 1, "c", "-", 7, 2, -12)]
+    hits = spark.createDataFrame(rows, "sample_id int, read_id long, mate int, contig string, strand string, pos long, mismatches int, score int")
+    out = {(r.read_id, r.pos): r.realign for r in search.filter_hits(hits).collect()}
+    assert out == {(1, 5): False, (2, 7): True}

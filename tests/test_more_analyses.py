@@ -1,4 +1,4 @@
-"""Further contract checks: quantiles, per-mate stats, merged SAM ranks, candidates, recall, correlation."""
+"""Further checks: quantiles, per-mate stats, merged SAM ranks, candidates, recall, correlation."""
 
 from __future__ import annotations
 

@@ -34,3 +34,18 @@ def pair_name(name: Column) -> Column:
 def base_count(seq: Column, letter: str) -> Column:
     """How many times ``letter`` occurs in ``seq`` (case-sensitive)."""
     return F.length(seq) - F.length(F.regexp_replace(seq, letter, ""))
+
+
+def row_fingerprint(df, cols=None):
+    """Two independent 64-bit hashes of a row's columns (128 bits in all).
+
+    Counting distinct fingerprints counts distinct rows while shuffling 16
+    bytes per row instead of the row itself; two different rows collide with
+    probability about n^2 / 2^129 (under 1e-14 for a trillion rows).
+    """
+    cols = list(cols or df.columns)
+    # Hashes skip NULL inputs, so which columns are NULL is hashed explicitly.
+    nulls = F.array(*[F.col(c).isNull() for c in cols])
+    first = F.xxhash64(nulls, *[F.col(c) for c in cols])
+    second = F.xxhash64(F.lit("row-fingerprint"), nulls, *[F.col(c) for c in reversed(cols)])
+    return first.alias("_h1"), second.alias("_h2")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions.cigar import ALIGNED_OPS, cigar_ok, cigar_ops, ref_length, with_cigar_walk
-from helixframe.functions.sequence import flag_set, reverse_complement
+from helixframe.functions.sequence import flag_set, reverse_complement, row_fingerprint
 from helixframe.operators.intervals import explode_bins, interval_events, merge_overlapping, sweep_runs
 from helixframe.operators.joins import broadcast_if_small
 from helixframe.operators.ranking import global_rank
@@ -73,9 +73,11 @@ def alignment_summary(alignments: DataFrame, seq_dict: DataFrame) -> DataFrame:
             "off_header"
         ),
     )
-    distinct_rows = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("_distinct")
-    )
+    # Distinct rows are counted on a 128-bit row fingerprint, so the shuffle
+    # carries 16 bytes per record rather than the record.
+    distinct_rows = a.select("sample_id", *row_fingerprint(a)).groupBy("sample_id", "_h1", "_h2").agg(
+        F.count(F.lit(1)).alias("_n")
+    ).groupBy("sample_id").agg(F.count(F.lit(1)).alias("_distinct"))
     reads = a.groupBy("sample_id", "qname").agg(F.count(F.lit(1)).alias("_n")).groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("reads")
     )

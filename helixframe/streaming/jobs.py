@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from helixframe.functions.sequence import flag_set
+from helixframe.functions.sequence import flag_set, row_fingerprint
 from helixframe.operators.reads import number_reads
 
 READS_SCHEMA = "file_name string, record_no bigint, name string, seq string, description string, qual string"
@@ -84,7 +84,7 @@ def start_alignment_summary(
     """Keep the per-experiment summary's state current as alignment files arrive.
 
     Three stateful queries: per (sample, contig) additive counts; distinct
-    rows (``dropDuplicates`` on every column) counted per sample; distinct
+    rows (``dropDuplicates`` on a 128-bit row fingerprint) counted per sample; distinct
     read names counted per sample. Each writes a complete snapshot per batch.
     """
     reader = spark.readStream.schema(ALIGNMENTS_SCHEMA)
@@ -97,7 +97,11 @@ def start_alignment_summary(
         F.count_if(flag_set(F.col("flag"), 256)).alias("secondary"),
         F.count_if((F.col("rname") != "*") & F.coalesce(F.col("cigar").rlike("[0-9]+N"), F.lit(False))).alias("spliced"),
     )
-    distinct_rows = src.dropDuplicates(src.columns).groupBy("sample_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    # State keeps a 128-bit fingerprint per distinct row, not the row itself.
+    distinct_rows = (
+        src.select("sample_id", *row_fingerprint(src)).dropDuplicates(["sample_id", "_h1", "_h2"])
+        .groupBy("sample_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
     reads = src.dropDuplicates(["sample_id", "qname"]).groupBy("sample_id").agg(F.count(F.lit(1)).alias("reads"))
     queries = []
     for name, df in (("per_contig", per_contig), ("distinct_rows", distinct_rows), ("reads", reads)):

@@ -73,3 +73,12 @@ def test_sweep_independent_of_bin_size(spark, sf001):
     r1 = sorted(tuple(r) for r in merge_overlapping(a, ["sample_id", "contig"], False, bin_size=37).collect())
     r2 = sorted(tuple(r) for r in merge_overlapping(a, ["sample_id", "contig"], False, bin_size=100_000).collect())
     assert r1 == r2
+
+
+def test_fingerprint_tells_null_placement_apart(spark):
+    from helixframe.functions.sequence import row_fingerprint
+
+    # Made-up rows differing only in which column is null.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "x string, y string")
+    fp = df.select(*row_fingerprint(df)).distinct().count()
+    assert fp == 2

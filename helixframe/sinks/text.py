@@ -90,11 +90,18 @@ def export_sam(lines: DataFrame, out_file: str, work_folder: str) -> None:
 def write_fastq(reads: DataFrame, out: str, partition_by=("sample_id",), compression: str | None = None) -> None:
     """FASTQ text (``name, seq, qual``) per partition value, optionally compressed."""
     ensure_absent(reads.sparkSession, out)
-    text = reads.select(
-        *partition_by, F.concat_ws("\n", F.concat(F.lit("@"), "name"), "seq", F.lit("+"), "qual").alias("value")
-    )
+    value = F.concat_ws("\n", F.concat(F.lit("@"), "name"), "seq", F.lit("+"), "qual").alias("value")
     if "rank" in reads.columns:
-        text = reads.select(*partition_by, "rank", text["value"]).repartition(*partition_by).sortWithinPartitions(*partition_by, "rank").drop("rank")
+        # Range partitioning keeps a large group's records spread over tasks;
+        # its part files concatenate in rank order.
+        text = (
+            reads.select(*partition_by, "rank", value)
+            .repartitionByRange(*partition_by, "rank")
+            .sortWithinPartitions(*partition_by, "rank")
+            .drop("rank")
+        )
+    else:
+        text = reads.select(*partition_by, value)
     writer = text.write.partitionBy(*partition_by)
     if compression:
         writer = writer.option("compression", compression)

@@ -35,6 +35,23 @@ def read_sample_files(reads: DataFrame) -> DataFrame:
     )
 
 
+def _letter_count(seq_upper, letter: str):
+    return F.length(seq_upper) - F.length(F.replace(seq_upper, F.lit(letter), F.lit("")))
+
+
+def _exceeds_letter_share(seq_upper, share: float):
+    """True when one character makes up more than ``share`` of the string.
+
+    The counts of A, C, G, T and N decide it unless the other characters
+    together could pass the share; only then is every character counted.
+    """
+    n = F.length(seq_upper)
+    counts = [_letter_count(seq_upper, c) for c in "ACGTN"]
+    others = n - sum(counts[1:], counts[0])
+    limit = F.lit(share) * n
+    return F.when(others > limit, _max_letter_share(seq_upper) > limit).otherwise(F.greatest(*counts) > limit)
+
+
 def _max_letter_share(seq_upper):
     """Largest count of any single character in the string."""
     return F.aggregate(
@@ -66,7 +83,7 @@ def prep_reads_filter(reads: DataFrame, max_n_share: float = 0.1, max_letter_sha
     reason = (
         F.when(n == 0, F.lit("empty"))
         .when(n_count >= F.lit(max_n_share) * n, F.lit("ambiguous"))
-        .when(_max_letter_share(F.col("_u")) > F.lit(max_letter_share) * n, F.lit("low_complexity"))
+        .when(_exceeds_letter_share(F.col("_u"), max_letter_share), F.lit("low_complexity"))
     )
     ids = r.filter(F.col("mate") == 1).groupBy("sample_id", "pair_name").agg(
         (F.min("record_no") + 1).alias("read_id")

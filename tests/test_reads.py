@@ -146,3 +146,13 @@ def test_heavy_hitters_on_reads(spark, sf001):
     for (s, w), r in got.items():
         assert r.words == sum(exact[s].values())
         assert abs(r.est_count - exact[s][w]) <= 0.0005 * r.words
+
+
+def test_low_complexity_other_letters(spark):
+    # Made-up sequences: one dominated by a non-ACGTN letter, one balanced.
+    df = spark.createDataFrame(
+        [("f", 0, "1.1.fq", "XXXXXXXXXXXXXXXXXXXA"), ("f", 1, "1.1.fq", "ACGTACGTACGTACGTACGT")],
+        "x string, record_no long, file_name string, seq string",
+    ).selectExpr("file_name", "record_no", "'r' AS name", "seq", "repeat('I', 20) AS qual")
+    out = {r.record_no: r.reason for r in reads_ops.prep_reads_filter(df).collect()}
+    assert out == {0: "low_complexity", 1: None}

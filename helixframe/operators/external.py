@@ -22,7 +22,6 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from helixframe.sources.sam import SAM_FIELDS, SAM_INT_FIELDS
 

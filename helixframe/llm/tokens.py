@@ -10,6 +10,7 @@ library whole.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -20,6 +21,9 @@ IDS = np.dtype("<u4")
 LONG_GAPS = re.compile(r"\s\s(?:\s|$)")
 #: White space to Python but not to the tokenizers.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Both vocabularies spell bytes as characters: printable ones as themselves, the others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 #: Distinct words kept at a time by one worker.
 CACHE_WORDS = 600_000
 
@@ -29,6 +33,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.cache: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.by_space = not any(token.endswith("</w>") for token in vocabulary)
@@ -50,14 +55,24 @@ class WordTokenizer:
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if "\0" not in text else None
 
     def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words: plain ones joined in one call and cut at their edges, the rest one by one."""
-        cache, stops = self.cache, self.stops
+        """Encode new words.
+
+        Words of Latin-1 letters are one unit to the splitters and go straight to the
+        vocabulary's merges; other plain words are joined in one call and cut at
+        their edges, and the rest are encoded one by one.
+        """
+        cache, stops, merges = self.cache, self.stops, self.model.tokenize
         plain, first, ended, odd = {}, {}, [], []
         for word in words:
             stem = word[:-1] if word[-1:] in stops and len(word) > 1 else word
             letters = stem[1:] if self.by_space else stem
             if letters.isalpha() and (not self.by_space or stem[0] == " " or stem.isalpha()):
-                if stem not in cache:
+                if stem in cache:
+                    pass
+                elif stem.isascii() or max(stem) <= "ÿ":
+                    unit = (stem if self.by_space else stem.lower()).encode().decode("latin-1").translate(SPELLING)
+                    cache[stem] = array("I", [token.id for token in merges(unit)]).tobytes()
+                else:
                     (plain if not self.by_space or stem[0] == " " else first)[stem] = None
                 if stem is not word:
                     ended.append(word)

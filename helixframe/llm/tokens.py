@@ -25,7 +25,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
 #: Distinct words kept at a time by one worker.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_200_000
 
 
 class WordTokenizer:

@@ -43,9 +43,10 @@ def _named(parts: DataFrame, keys: list[str]) -> DataFrame:
     places = _places(parts.select("_hash", *keys), keys)
     if places is None:
         return parts.withColumn("_place", F.lit(0)).drop(*keys)
-    same = [parts["_hash"] == places["_hash"], *(parts[k].eqNullSafe(places[k]) for k in keys)]
+    places = places.withColumnsRenamed({name: f"{name}_of" for name in ("_hash", "_place", *keys)})
+    same = [F.col(name).eqNullSafe(F.col(f"{name}_of")) for name in ("_hash", *keys)]
     named = parts.join(places, same, "left")
-    return named.select(*(parts[c] for c in parts.columns if c not in keys), F.coalesce("_place", F.lit(0)).alias("_place"))
+    return named.select(*(c for c in parts.columns if c not in keys), F.coalesce("_place_of", F.lit(0)).alias("_place"))
 
 
 def text_names(

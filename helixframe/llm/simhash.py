@@ -134,6 +134,7 @@ def _tree_links(radius: int):
         for _, group in groupby(entries(), key=lambda row: row[:3]):
             tree, joined = BKTree(), _Joined()
             for _, _, _, is_query, value, node in group:
+                value &= (1 << BITS) - 1  # columns are signed
                 out += [(node, other) for other in tree.near(value, radius) if joined.join(node, other)]
                 if not is_query:
                     tree.add(value, node)

@@ -66,7 +66,7 @@ class RecordFile(NamedTuple):
     """One data file and its index, with the tokens written to all files before it."""
 
     data: str
-    index: str
+    index_path: str
     first_id: int
     tokens: int
     start: int = 0
@@ -117,9 +117,9 @@ def write_token_records(
     )
     written = ordered.mapInArrow(write, "data string, index string, first_id long, tokens long").collect()
     files, start = [], 0
-    for row in sorted(written, key=lambda row: row.first_id):
-        files.append(RecordFile(row.data, row.index, row.first_id, row.tokens, start))
-        start += row.tokens
+    for data, index, first_id, tokens in sorted(written, key=lambda row: row["first_id"]):
+        files.append(RecordFile(data, index, first_id, tokens, start))
+        start += tokens
     return files
 
 
@@ -147,7 +147,7 @@ def read_token_records(spark: SparkSession, files: list[RecordFile]) -> DataFram
 
 def read_by_index(file: RecordFile, positions: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """Records of one file at the given positions, in that order, found through the index."""
-    store, inner = open_store(file.index)
+    store, inner = open_store(file.index_path)
     with store.open_input_stream(inner) as stream:
         table = np.frombuffer(stream.read(), INDEX)
     store, inner = open_store(file.data)

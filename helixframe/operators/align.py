@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import reverse_complement
+from helixframe.sources.fasta import DEFAULT_TILE
 from helixframe.operators.joins import broadcast_if_small
 from helixframe.session import cut_lineage
 
@@ -69,14 +70,20 @@ def fine_tiles(targets: DataFrame, overlap: int, size: int = FINE_TILE) -> DataF
 
 
 def _with_next_prefix(targets: DataFrame, overlap: int) -> DataFrame:
-    """Each tile with ``ext`` = its bases followed by the next tile's first ``overlap`` bases."""
+    """Each tile with ``ext`` = its bases followed by the ``overlap`` bases after it, from as many tiles as that takes."""
     nxt = targets.select(
         "contig", F.col("tile_start").alias("_ns"), F.substring("seq", 1, overlap).alias("_head")
     )
     ends = targets.select("contig", "tile_start", "seq", (F.col("tile_start") + F.length("seq")).alias("_ns"))
-    return ends.join(nxt, ["contig", "_ns"], "left").select(
-        "contig", "tile_start", "seq", F.concat("seq", F.coalesce("_head", F.lit(""))).alias("ext")
-    )
+    ends = ends.withColumn("ext", F.col("seq"))
+    for _ in range(max(1, -(-overlap // DEFAULT_TILE))):
+        missing = F.lit(overlap) + F.length("seq") - F.length("ext")
+        ends = ends.join(nxt, ["contig", "_ns"], "left").select(
+            "contig", "tile_start", "seq",
+            (F.col("_ns") + F.coalesce(F.length("_head"), F.lit(0))).alias("_ns"),
+            F.concat("ext", F.coalesce(F.substring("_head", F.lit(1), missing), F.lit(""))).alias("ext"),
+        )
+    return ends.select("contig", "tile_start", "seq", "ext")
 
 
 def target_windows(targets: DataFrame, families: list[tuple[int, int]]) -> DataFrame:

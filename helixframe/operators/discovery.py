@@ -8,12 +8,12 @@ its own hits; nothing pairs unrelated reads.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helixframe.functions.sequence import reverse_complement
 from helixframe.operators.intervals import explode_bins, merge_overlapping
 from helixframe.operators.splice import interval_pieces
 
@@ -63,71 +63,75 @@ def _motif_strand(donor, acceptor):
     return out
 
 
-def find_junctions_from_segments(seg_hits: DataFrame, genome: DataFrame, seg_len: int = 25,
-                                 min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON,
-                                 max_shift: int = 8, require_motif: bool = True) -> DataFrame:
-    """Introns implied by consecutive segments landing an intron apart on one contig and strand.
+def best_split(read: str, left: str, right: str, min_anchor: int, max_mismatches: int) -> tuple[int, int] | None:
+    """Where a read leaves ``left`` for ``right``: the number of bases before the intron, and its motif.
 
-    For '+' reads segment ``i + 1`` lies right of segment ``i``; for '-' reads
-    left. The intron is the gap between them; its motif (GT-AG, GC-AG, AT-AC
-    or their reverse complements) gives the strand. A segment may run a few
-    bases past the splice site (its last bases matching by chance or as
-    mismatches), so each intron is shifted by up to ``max_shift`` bases to the
-    best motif; with ``require_motif`` introns without one are dropped.
-    Returns one row per intron and experiment with its supporting reads.
+    ``left`` starts with the genome bases under the read's start. ``right`` has two
+    bases more in front, then those under the read as placed by its end. The split with the fewest
+    mismatches wins, then the commonest motif, then the leftmost; -1 stands for no motif.
     """
-    p = adjacent_pairs(seg_hits, seg_len).filter(
+    size = len(read)
+    bases, before, after = (np.frombuffer(x[:size].ljust(size).encode(), np.uint8) for x in (read, left, right[2:]))
+    wrong = np.concatenate(([0], np.cumsum(bases != before))) + np.concatenate((np.cumsum((bases != after)[::-1])[::-1], [0]))
+    wrong = wrong[min_anchor : size - min_anchor + 1]
+    if not len(wrong) or wrong.min() > max_mismatches:
+        return None
+    found = []
+    for at in (np.flatnonzero(wrong == wrong.min()) + min_anchor).tolist():
+        ends = (left[at : at + 2], right[at : at + 2])
+        motif = next((i for i, (donor, acceptor, _) in enumerate(MOTIFS) if ends == (donor, acceptor)), -1)
+        found.append((motif % 3 if motif >= 0 else 3, at, motif))
+    return min(found)[1:]
+
+
+def find_junctions_from_segments(seg_hits: DataFrame, unmapped: DataFrame, genome: DataFrame, seg_len: int = 25,
+                                 min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON, min_anchor: int = 8,
+                                 max_mismatches: int = 2, require_motif: bool = True) -> DataFrame:
+    """Introns between segments of one read that land an intron too far apart on one contig and strand.
+
+    The segments are neighbours, or have one between them that has no hit because the
+    junction lies inside it. Every split of the read's bases between the two is compared
+    with the genome on both sides (:func:`best_split`), so the read itself decides where the
+    intron starts. Its motif (GT-AG, GC-AG, AT-AC or their reverse complements) gives the strand;
+    with ``require_motif`` introns without one are dropped. Returns one row per intron
+    and experiment with its supporting reads.
+    """
+    hits = _ordered(seg_hits, seg_len)
+    seen = hits.groupBy(*READ_KEY).agg(F.collect_set("seg_idx").alias("seen"))
+    one, two = (hits.select(*READ_KEY, *(F.col(c).alias(f"{side}_{name}") for c, name in
+                (("seg_idx", "idx"), ("contig", "contig"), ("strand", "strand"), ("pos", "pos"), ("_len", "len")))) for side in "ab")
+    apart = F.col("b_idx") - F.col("a_idx")
+    pairs = one.join(two, READ_KEY).join(seen, READ_KEY).filter(
         (F.col("a_contig") == F.col("b_contig")) & (F.col("a_strand") == F.col("b_strand"))
+        & ((apart == 1) | ((apart == 2) & ~F.array_contains("seen", F.col("a_idx") + 1)))
     )
-    left_end = F.when(F.col("a_strand") == "+", F.col("a_pos") + F.col("a_len")).otherwise(F.col("b_pos") + F.col("b_len"))
-    right_start = F.when(F.col("a_strand") == "+", F.col("b_pos")).otherwise(F.col("a_pos"))
-    cands = p.select(*READ_KEY, F.col("a_contig").alias("contig"), left_end.alias("start_pos"), right_start.alias("end_pos"))
-    cands = cands.filter((F.col("end_pos") - F.col("start_pos")).between(min_intron, max_intron))
-    sites = cands.select("contig", "start_pos", "end_pos").distinct()
-    fixed = _fix_by_motif(sites, genome, max_shift)
+    forward = F.col("a_strand") == "+"
+    size = apart * seg_len + F.col("b_len")
+    text = F.substring("seq", F.col("a_idx") * seg_len + 1, size)
+    cands = pairs.join(unmapped.select(*READ_KEY, "seq"), READ_KEY).select(
+        *READ_KEY, F.col("a_contig").alias("contig"), F.when(forward, text).otherwise(reverse_complement(text)).alias("text"),
+        F.when(forward, F.col("a_pos")).otherwise(F.col("b_pos")).alias("first"),
+        (F.when(forward, F.col("b_pos") + F.col("b_len")).otherwise(F.col("a_pos") + F.col("a_len")) - size - 2).alias("second"),
+    ).withColumn("intron", F.col("second") + 2 - F.col("first")).filter(F.col("intron").between(min_intron, max_intron))
+    width = 4 * seg_len + 2  # the last segment of a read may be almost twice as long
+    for place in ("first", "second"):
+        sites = cands.select("contig", F.col(place), F.col(place).alias("start")).distinct()
+        cands = cands.join(_genome_bases(sites, genome, ["contig", place], width).withColumnRenamed("bases", f"{place}_bases"), ["contig", place])
+
+    @F.pandas_udf("at int, motif int")
+    def split(read: pd.Series, left: pd.Series, right: pd.Series) -> pd.DataFrame:
+        found = [best_split(*row, min_anchor, max_mismatches) or (None, None) for row in zip(read, left, right)]
+        return pd.DataFrame(found, columns=["at", "motif"]).astype("Int32")
+
+    cands = cands.withColumn("split", split("text", "first_bases", "second_bases")).filter(F.col("split.at").isNotNull())
+    names = F.array(*(F.struct(F.lit(f"{donor}-{acceptor}").alias("motif"), F.lit(strand).alias("strand")) for donor, acceptor, strand in MOTIFS))
+    found = cands.withColumn("known", F.when(F.col("split.motif") >= 0, F.get(names, F.col("split.motif"))))
     if require_motif:
-        fixed = fixed.filter(F.col("strand").isNotNull())
-    moved = cands.join(fixed, ["contig", "start_pos", "end_pos"]).select(
-        *READ_KEY, "contig", F.col("new_start").alias("start_pos"), F.col("new_end").alias("end_pos"), "strand", "motif"
-    )
-    return moved.groupBy("sample_id", "contig", "start_pos", "end_pos", "strand", "motif").agg(
-        F.count_distinct(*READ_KEY).alias("reads")
-    )
-
-
-def _fix_by_motif(sites: DataFrame, genome: DataFrame, max_shift: int = 3) -> DataFrame:
-    """Shift each intron by up to ``max_shift`` bases to the best splice motif.
-
-    Preference: GT-AG, then GC-AG, then AT-AC (either strand), then the
-    smallest shift, then the leftmost. Without a motif the intron stays.
-    """
-    w = 2 * max_shift + 2
-    donor = _genome_bases(sites.withColumn("start", F.col("start_pos") - max_shift), genome,
-                          ["contig", "start_pos", "end_pos"], width=w).withColumnRenamed("bases", "_d")
-    acceptor = _genome_bases(sites.withColumn("start", F.col("end_pos") - max_shift - 2), genome,
-                             ["contig", "start_pos", "end_pos"], width=w).withColumnRenamed("bases", "_a")
-    both = sites.join(donor, ["contig", "start_pos", "end_pos"], "left").join(acceptor, ["contig", "start_pos", "end_pos"], "left")
-    shifts = F.array(*[F.lit(x) for x in range(-max_shift, max_shift + 1)])
-    tried = both.select("contig", "start_pos", "end_pos", "_d", "_a", F.explode(shifts).alias("s"))
-    d = F.expr(f"substring(_d, {max_shift} + s + 1, 2)")
-    a = F.expr(f"substring(_a, {max_shift} + s + 1, 2)")
-    strand = _motif_strand(d, a)
-    rank = F.lit(9)
-    for i, (dd, aa, _) in reversed(list(enumerate(MOTIFS))):
-        rank = F.when((d == dd) & (a == aa), F.lit(i // 2 if i < 3 else (i - 3) // 2)).otherwise(rank)
-    tried = tried.select("contig", "start_pos", "end_pos", "s", strand.alias("strand"),
-                         F.concat_ws("-", d, a).alias("motif"), rank.alias("_rank"))
-    pick = Window.partitionBy("contig", "start_pos", "end_pos").orderBy(
-        F.col("strand").isNull(), "_rank", F.abs(F.col("s")), "s"
-    )
-    best = tried.withColumn("_k", F.row_number().over(pick)).filter("_k = 1")
-    return best.select(
-        "contig", "start_pos", "end_pos",
-        F.when(F.col("strand").isNotNull(), F.col("start_pos") + F.col("s")).otherwise(F.col("start_pos")).alias("new_start"),
-        F.when(F.col("strand").isNotNull(), F.col("end_pos") + F.col("s")).otherwise(F.col("end_pos")).alias("new_end"),
-        "strand",
-        F.when(F.col("strand").isNotNull(), F.col("motif")).alias("motif"),
-    )
+        found = found.filter(F.col("known").isNotNull())
+    start = F.col("first") + F.col("split.at")
+    return found.select(
+        *READ_KEY, "contig", start.alias("start_pos"), (start + F.col("intron")).alias("end_pos"), "known.strand", "known.motif"
+    ).groupBy("sample_id", "contig", "start_pos", "end_pos", "strand", "motif").agg(F.count_distinct(*READ_KEY).alias("reads"))
 
 
 def find_indels_from_segments(seg_hits: DataFrame, unmapped: DataFrame, seg_len: int = 25, max_indel: int = MAX_INDEL) -> DataFrame:
@@ -148,11 +152,11 @@ def find_indels_from_segments(seg_hits: DataFrame, unmapped: DataFrame, seg_len:
     p = p.filter((F.col("d") != 0) & (F.abs(F.col("d")) <= max_indel))
     reads = unmapped.select(*READ_KEY, "seq")
     p = p.join(reads, READ_KEY)
-    # Inserted read bases: the |d| bases before the right segment's start.
-    ins_seq = F.expr("substring(seq, cast(" + f"(a_idx + 1) * {seg_len}" + " + d + 1 AS INT), cast(-d AS INT))")
-    ins_seq = F.when(F.col("strand") == "+", ins_seq).otherwise(
-        F.reverse(F.translate(ins_seq, "ACGT", "TGCA"))
-    )
+    # Inserted read bases: the |d| bases before the right segment's start. On
+    # '-' the right segment is the read's earlier one, so they follow it in the read.
+    edge = f"(a_idx + 1) * {seg_len}"
+    before, after = (F.expr(f"substring(seq, cast({edge} + {shift} AS INT), cast(-d AS INT))") for shift in ("d + 1", "1"))
+    ins_seq = F.when(F.col("strand") == "+", before).otherwise(F.reverse(F.translate(after, "ACGT", "TGCA")))
     events = p.select(
         "sample_id",
         F.when(F.col("d") > 0, F.lit("deletion")).otherwise(F.lit("insertion")).alias("kind"),
@@ -208,9 +212,13 @@ def report_fusions(fusions: DataFrame, best: DataFrame, min_reads: int = 1, max_
     keyed = bp.select("*", F.least("contig1", "contig2").alias("ca"), F.greatest("contig1", "contig2").alias("cb"),
                       F.when(F.col("contig1") <= F.col("contig2"), F.col("pos1")).otherwise(F.col("pos2")).alias("ba"),
                       F.when(F.col("contig1") <= F.col("contig2"), F.col("pos2")).otherwise(F.col("pos1")).alias("bb"))
-    j = keyed.join(pairs, ["sample_id", "ca", "cb"], "left").filter(
-        F.col("read_id").isNull() | ((F.abs(F.col("pa") - F.col("ba")) <= window) & (F.abs(F.col("pb") - F.col("bb")) <= window))
-    )
+    # Pairs meet the breakpoints of their own and the two neighbouring stretches of one window.
+    stretch = F.floor(F.col("ba") / window)
+    keyed = keyed.withColumn("at", F.explode(F.sequence(stretch - 1, stretch + 1)))
+    pairs = pairs.withColumn("at", F.floor(F.col("pa") / window)).withColumnsRenamed({"sample_id": "s", "ca": "pca", "cb": "pcb", "at": "pat"})
+    near = (F.abs(F.col("pa") - F.col("ba")) <= window) & (F.abs(F.col("pb") - F.col("bb")) <= window)
+    same = (F.col("sample_id") == F.col("s")) & (F.col("ca") == F.col("pca")) & (F.col("cb") == F.col("pcb")) & (F.col("at") == F.col("pat"))
+    j = keyed.join(pairs, same & near, "left")
     return j.groupBy("sample_id", "contig1", "pos1", "strand1", "contig2", "pos2", "strand2", "spanning_reads").agg(
         F.count_distinct("read_id").alias("spanning_pairs")
     )
@@ -335,16 +343,18 @@ def compatibility_classes(blocks: DataFrame, exons: DataFrame, bin_size: int = 1
     """Per experiment and gene, fragments counted by the set of transcripts they fit.
 
     A record fits a transcript when each of its aligned blocks lies inside one
-    of the transcript's exons. ``blocks`` has ``sample_id, rid, contig, start,
+    of the transcript's exons and it skips no exon between them. ``blocks`` has ``sample_id, rid, contig, start,
     end, n_blocks``; identical placements should be pre-weighted in ``w``.
     """
+    number = F.row_number().over(Window.partitionBy("transcript_id").orderBy("exon_start", "exon_end"))
     ex = explode_bins(exons.select("gene_id", "transcript_id", "contig", F.col("exon_start").alias("e_start"),
-                                   F.col("exon_end").alias("e_end")), "e_start", "e_end", bin_size)
+                                   F.col("exon_end").alias("e_end"), number.alias("e_no")), "e_start", "e_end", bin_size)
     b = blocks.withColumn("bin", F.floor(F.col("start") / bin_size).cast("bigint"))
     inside = b.join(ex, ["contig", "bin"]).filter((F.col("e_start") <= F.col("start")) & (F.col("end") <= F.col("e_end")))
     per_tx = inside.groupBy("sample_id", "rid", "w", "n_blocks", "gene_id", "transcript_id").agg(
-        F.count_distinct("start", "end").alias("_fit")
-    ).filter(F.col("_fit") == F.col("n_blocks"))
+        F.count_distinct("start", "end").alias("_fit"),
+        (F.max("e_no") - F.min("e_no") + 1 - F.count_distinct("e_no")).alias("_skipped"),
+    ).filter((F.col("_fit") == F.col("n_blocks")) & (F.col("_skipped") == 0))
     cls = per_tx.groupBy("sample_id", "rid", "w", "gene_id").agg(F.array_sort(F.collect_set("transcript_id")).alias("class"))
     return cls.groupBy("sample_id", "gene_id", "class").agg(F.sum("w").alias("count"))
 

@@ -78,6 +78,8 @@ def fasta_lines(genome: DataFrame, width: int = FASTA_WIDTH, tile: int = DEFAULT
     tiles = overlapping_tiles(genome, width, tile)
     # The binary copy goes through an explode so it is computed once per tile,
     # not once per line inside the line expression.
+    # A last tile shorter than a line may hold no line start.
+    tiles = tiles.filter(F.ceil(F.col("tile_start") / width) <= F.floor((F.col("tile_start") + F.length("seq") - 1) / width))
     tiles = tiles.select("contig", "tile_start", "seq", F.explode(F.array(F.col("ext").cast("binary"))).alias("ext"))
     body = tiles.select(
         "contig",

@@ -275,9 +275,12 @@ def normalize_sam_tags(alignments: DataFrame) -> DataFrame:
 
 
 def pair_mates(alignments: DataFrame) -> DataFrame:
-    """Classify each read pair from its mates' placements and orientations."""
+    """Classify each read pair from its mates' placements and orientations.
+
+    Only records equal in every column count as one.
+    """
     recs = alignments.filter(~flag_set(F.col("flag"), 256) & ~flag_set(F.col("flag"), 2048)).select(
-        "sample_id", "qname", "flag", "rname", "pos", "cigar"
+        "sample_id", "qname", "flag", "rname", "pos", "cigar", *row_fingerprint(alignments)
     ).distinct()
     recs = recs.withColumn(
         "_mapped", (F.col("rname") != "*") & ~flag_set(F.col("flag"), 4)

@@ -64,9 +64,10 @@ def build_transcriptome(exons: DataFrame, genome: DataFrame) -> tuple[DataFrame,
     ivs = good.select("transcript_id", "contig", F.explode("exons").alias("e")).select(
         "transcript_id", "contig", F.col("e.exon_start").alias("start"), F.col("e.exon_end").alias("end")
     )
-    pieces = interval_pieces(ivs, genome, ["transcript_id"])
+    ivs = ivs.withColumn("exon", F.struct("start", "end"))
+    pieces = interval_pieces(ivs, genome, ["transcript_id", "exon"])
     seqs = pieces.groupBy("transcript_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("piece_start", "piece"))), lambda p: p["piece"]), "").alias("_fwd")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("exon", "piece_start", "piece"))), lambda p: p["piece"]), "").alias("_fwd")
     )
     out = good.join(seqs, "transcript_id").select(
         "transcript_id",

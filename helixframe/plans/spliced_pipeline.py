@@ -92,7 +92,7 @@ class SplicedStages:
 
     @property
     def segment_junctions(self) -> DataFrame:
-        return self._stage("segment_junctions", lambda: discovery.find_junctions_from_segments(self.seg_hits, self.genome))
+        return self._stage("segment_junctions", lambda: discovery.find_junctions_from_segments(self.seg_hits, self.unmapped, self.genome))
 
     @property
     def coverage_junctions(self) -> DataFrame:

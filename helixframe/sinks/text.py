@@ -78,8 +78,7 @@ def write_binned_shards(records: DataFrame, binned: DataFrame, sam_header: DataF
         .write.partitionBy("shard")
         .text(os.path.join(out, "shards"))
     )
-    header = sam_header.filter(~F.col("line").startswith("@HD")).select("line_no", "line")
-    write_lines_in_order(header, "line_no", os.path.join(out, "_header"), os.path.join(out, "header.sam"))
+    write_lines_in_order(sam_header.select("line_no", "line"), "line_no", os.path.join(out, "_header"), os.path.join(out, "header.sam"))
 
 
 def export_sam(lines: DataFrame, out_file: str, work_folder: str) -> None:

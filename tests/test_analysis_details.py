@@ -35,7 +35,7 @@ def test_pair_mates_brute(spark, sf001):
     for r in _alns(spark, sf001):
         if r["flag"] & 256 or r["flag"] & 2048:
             continue
-        recs[(r["sample_id"], r["qname"], r["flag"], r["rname"], r["pos"], r["cigar"])] = r
+        recs[str(r)] = r
     by = defaultdict(list)
     for r in recs.values():
         by[(r["sample_id"], r["qname"])].append(r)

@@ -43,8 +43,8 @@ def test_segments_find_planted_junction_and_chain(spark):
         segs.select("sample_id", "read_id", "mate", "seg_idx", F.length("seq").alias("seg_len")),
         ["sample_id", "read_id", "mate", "seg_idx"],
     )
-    found = discovery.find_junctions_from_segments(seg_hits, genome).collect()
-    assert {(r.start_pos, r.end_pos, r.strand, r.motif) for r in found} == {(donor, acceptor, "+", "GT-AG")}
+    found = discovery.find_junctions_from_segments(seg_hits, unmapped, genome).collect()
+    assert [(r.start_pos, r.end_pos, r.strand, r.motif, r.reads) for r in found] == [(donor, acceptor, "+", "GT-AG", kept.count())]
     cands = spark.createDataFrame([("c1", donor, acceptor, ["novel"])], "contig string, start_pos long, end_pos long, sources array<string>")
     library = splice.junction_flank_library(cands, genome)
     jhits = splice.align_to_junctions(segs, library, min_anchor=spliced_pipeline.STITCH_MIN_ANCHOR)
@@ -75,3 +75,33 @@ def test_per_sample_hook_counts(spark, sf0001):
     alns = spark.read.parquet(f"{sf0001}/alignments.parquet")
     want = {(r.sample_id, r.rname): r["count"] for r in alns.groupBy("sample_id", "rname").count().collect()}
     assert got == want
+
+
+def test_insertion_is_the_same_from_both_strands(spark):
+    """A made-up read with CC inserted between its segments, as read and reverse-complemented."""
+    left, right = "ACGTTGCAAC" * 2 + "ACGTT", "GGATCTTAGC" * 2 + "GGATC"
+    read = left + "CC" + right[:-2]
+    rows = [(1, 1, 1, read), (1, 2, 1, read.translate(COMP)[::-1])]
+    unmapped = spark.createDataFrame(rows, "sample_id int, read_id long, mate int, seq string")
+    # Both segments hold 25 read bases; the right one lands two bases early.
+    hits = [(1, 1, 1, 0, "c1", "+", 100), (1, 1, 1, 1, "c1", "+", 123), (1, 2, 1, 0, "c1", "-", 123), (1, 2, 1, 1, "c1", "-", 100)]
+    hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")
+    found = discovery.find_indels_from_segments(hits, unmapped).collect()
+    assert [(r.kind, r.start_pos, r.inserted, r.reads) for r in found] == [("insertion", 123, read[23:25], 2)]
+
+
+def test_breakpoint_stays_when_no_pair_is_near(spark):
+    fusions = spark.createDataFrame([(1, 1, 1, "c1", 500, "+", "c2", 900, "+")], "sample_id int, read_id long, mate int, contig1 string, pos1 long, strand1 string, contig2 string, pos2 long, strand2 string")
+    schema = "sample_id int, read_id long, mate int, contig string, pos long, n_best int, primary boolean"
+    far = [(1, 9, 1, "c1", 5_000_000, 1, True), (1, 9, 2, "c2", 900, 1, True)]
+    near = [(1, 8, 1, "c2", 950, 1, True), (1, 8, 2, "c1", 99_000, 1, True)]
+    for rows, pairs in ((far, 0), (far + near, 1)):
+        found = discovery.report_fusions(fusions, spark.createDataFrame(rows, schema)).collect()
+        assert [(r.spanning_reads, r.spanning_pairs) for r in found] == [(1, pairs)]
+
+
+def test_read_that_skips_an_exon_fits_only_the_shorter_isoform(spark):
+    exons = [("g", t, "c1", a, a + 100) for t, starts in (("all", (0, 200, 400)), ("short", (0, 400))) for a in starts]
+    exons = spark.createDataFrame(exons, "gene_id string, transcript_id string, contig string, exon_start long, exon_end long")
+    blocks = spark.createDataFrame([(1, 1, "c1", 60, 100, 2, 1), (1, 1, "c1", 400, 440, 2, 1)], "sample_id int, rid long, contig string, start long, end long, n_blocks int, w int")
+    assert [r["class"] for r in discovery.compatibility_classes(blocks, exons).collect()] == [["short"]]

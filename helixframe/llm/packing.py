@@ -144,7 +144,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(columns, names=names)
 
         id_type = pa.int64()
-        for part in row_slices(rows):
+        for part in row_slices(rows, 1024):
             id_type = part.schema.field(0).type
             for name, raw in zip(part.column(0).to_pylist(), encoder.encode([text or "" for text in part.column(1).to_pylist()])):
                 ids.append(name)

@@ -94,7 +94,7 @@ def write_token_records(
         encoder, end = word_tokenizer(tokenizer), np.array([end_id], IDS).tobytes()
         entries, at, first = [], 0, None
         with new_file(folder, ".records") as (data, out):
-            for part in row_slices(rows):
+            for part in row_slices(rows, 1024):
                 ids = part.column(0).to_pylist()
                 first = ids[0] if first is None else first
                 for doc_id, raw in zip(ids, encoder.encode([text or "" for text in part.column(1).to_pylist()])):

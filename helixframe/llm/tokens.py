@@ -14,6 +14,8 @@ from array import array
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 IDS = np.dtype("<u4")
@@ -24,8 +26,11 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Both vocabularies spell bytes as characters: printable ones as themselves, the others as the characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 SPELLING = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+SPACE = chr(SPELLING[ord(" ")])
 #: Distinct words kept at a time by one worker.
 CACHE_WORDS = 1_200_000
+#: Characters whose words are looked up together.
+PORTION = 4_000_000
 
 
 class WordTokenizer:
@@ -34,7 +39,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {"": b""}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.by_space = not any(token.endswith("</w>") for token in vocabulary)
         edge = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -46,13 +51,16 @@ class WordTokenizer:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, IDS).tobytes()
 
-    def _words(self, text: str) -> list[str] | None:
-        """The text's words, each with the space before it where that counts; None if only the whole text will do."""
-        if not self.by_space:
-            return None if SEPARATORS.search(text) else text.split()
-        if LONG_GAPS.search(text):
-            return None
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if "\0" not in text else None
+    def _uneven(self, text: str) -> bool:
+        """Whether only the whole text will do, as its white space could be split otherwise."""
+        return bool(LONG_GAPS.search(text) or "\0" in text if self.by_space else SEPARATORS.search(text))
+
+    def _words(self, texts: list[str]) -> pa.ListArray:
+        """The words of each text, each with the space before it where that counts; some may be empty."""
+        if self.by_space:
+            marked = [text.replace("\n", "\0\n\0").replace(" ", "\0 ") for text in texts]
+            return pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+        return pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
 
     def _learn(self, words: Iterable[str]) -> None:
         """Encode new words.
@@ -70,7 +78,8 @@ class WordTokenizer:
                 if stem in cache:
                     pass
                 elif stem.isascii() or max(stem) <= "ÿ":
-                    unit = (stem if self.by_space else stem.lower()).encode().decode("latin-1").translate(SPELLING)
+                    unit = stem if self.by_space else stem.lower()
+                    unit = unit.replace(" ", SPACE) if stem.isascii() else unit.encode().decode("latin-1").translate(SPELLING)
                     cache[stem] = array("I", [token.id for token in merges(unit)]).tobytes()
                 else:
                     (plain if not self.by_space or stem[0] == " " else first)[stem] = None
@@ -100,14 +109,29 @@ class WordTokenizer:
             cache[word] = cache[word[:-1]] + stops[word[-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; about ``PORTION`` characters are worked on at a time."""
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= PORTION or end == len(texts):
+                found += self._encode(texts[start:end])
+                start, size = end, 0
+        return found
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Look each distinct word up once, and put the ids in the words' places."""
         if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
-        cut = [self._words(text) for text in texts]
-        new = set().union(*(words for words in cut if words)) - self.cache.keys()
-        if new:
-            self._learn(new)
-        look_up = self.cache.__getitem__
-        return [self._whole(text) if words is None else b"".join(map(look_up, words)) for text, words in zip(texts, cut)]
+            self.cache = {"": b""}
+        uneven = [self._uneven(text) for text in texts]
+        words = self._words(["" if whole else text for whole, text in zip(uneven, texts)])
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn([word for word in distinct if word not in self.cache])
+        ids = pa.array(map(self.cache.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        raw = data.to_pybytes() if data else b""
+        return [self._whole(text) if whole else raw[a:b] for whole, text, a, b in zip(uneven, texts, ends, ends[1:])]
 
 
 _LOADED: dict[str, WordTokenizer] = {}

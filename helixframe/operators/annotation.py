@@ -64,6 +64,38 @@ def annotation_junctions(exons: DataFrame, warn: bool = True) -> DataFrame:
     return out
 
 
+def exon_inclusion(alignments: DataFrame, exons: DataFrame) -> DataFrame:
+    """How often each skippable exon is spliced in, per experiment.
+
+    An exon is skippable if some transcript has introns on both sides of it and
+    an annotated intron spans all three. ``inclusion`` is the mean depth of the two introns,
+    ``skipping`` that of the spanning one, and ``psi`` the share of inclusion; it is
+    null where no record shows either. Every experiment has a row for every such exon.
+    """
+    exon = ["contig", "strand", "skip_start", "exon_start", "exon_end", "skip_end"]
+    order = Window.partitionBy("transcript_id").orderBy("exon_rank")
+    spanning = annotation_junctions(exons, warn=False).select("contig", "strand", F.col("start_pos").alias("skip_start"), F.col("end_pos").alias("skip_end"))
+    skippable = (
+        exons.withColumns({"skip_start": F.lag("exon_end").over(order), "skip_end": F.lead("exon_start").over(order)})
+        .filter((F.col("skip_start") < F.col("exon_start")) & (F.col("exon_end") < F.col("skip_end")))
+        .select(exon).distinct()
+        .join(spanning, ["contig", "strand", "skip_start", "skip_end"], "left_semi")
+    )
+    introns = F.array(*(
+        F.struct(F.col(start).alias("start_pos"), F.col(end).alias("end_pos"), F.lit(skips).alias("skips"))
+        for start, end, skips in (("skip_start", "exon_start", False), ("exon_end", "skip_end", False), ("skip_start", "skip_end", True))
+    ))
+    sides = skippable.select(*exon, F.explode(introns).alias("intron")).select(*exon, "intron.*")
+    depths = report_junctions(alignments).select("sample_id", "contig", "start_pos", "end_pos", "depth")
+    counted = sides.join(depths, ["contig", "start_pos", "end_pos"]).groupBy("sample_id", *exon).agg(
+        F.sum(F.when(~F.col("skips"), F.col("depth"))).alias("beside"), F.sum(F.when(F.col("skips"), F.col("depth"))).alias("skipping")
+    )
+    rows = skippable.crossJoin(alignments.select("sample_id").distinct()).join(counted, ["sample_id", *exon], "left")
+    rows = rows.withColumns({"inclusion": F.coalesce("beside", F.lit(0)) / 2, "skipping": F.coalesce("skipping", F.lit(0))})
+    psi = F.try_divide(F.col("inclusion"), F.col("inclusion") + F.col("skipping"))
+    return rows.select("sample_id", *exon, "inclusion", "skipping", psi.alias("psi"))
+
+
 def gene_exons(exons: DataFrame) -> DataFrame:
     """Merged exonic intervals of each gene: ``gene_id, contig, start, end``.
 
@@ -198,3 +230,26 @@ SELECT contig, start_pos, end_pos, strand, count(DISTINCT transcript_id) AS n_tr
 FROM n WHERE end_pos IS NOT NULL AND end_pos > start_pos
 GROUP BY contig, start_pos, end_pos, strand
 """
+
+# Reference SQL (DuckDB) over an ``exons`` and a ``junctions`` table; tests compare with it.
+EXON_INCLUSION_SQL = """
+WITH ranked AS (
+  SELECT *, lag(exon_end) OVER w AS skip_start, lead(exon_start) OVER w AS skip_end
+  FROM exons WINDOW w AS (PARTITION BY transcript_id ORDER BY exon_rank)
+), introns AS (
+  SELECT DISTINCT contig, strand, exon_end AS s, skip_end AS e FROM ranked WHERE skip_end > exon_end
+), skippable AS (
+  SELECT DISTINCT r.contig, r.strand, skip_start, exon_start, exon_end, r.skip_end
+  FROM ranked r JOIN introns i ON i.contig = r.contig AND i.strand = r.strand AND i.s = r.skip_start AND i.e = r.skip_end
+  WHERE skip_start < exon_start AND exon_end < r.skip_end
+), depths AS (
+  SELECT p.sample_id, k.*,
+    coalesce((SELECT sum(depth) FROM junctions j WHERE j.sample_id = p.sample_id AND j.contig = k.contig AND start_pos = skip_start AND end_pos = exon_start), 0) AS a,
+    coalesce((SELECT sum(depth) FROM junctions j WHERE j.sample_id = p.sample_id AND j.contig = k.contig AND start_pos = exon_end AND end_pos = skip_end), 0) AS b,
+    coalesce((SELECT sum(depth) FROM junctions j WHERE j.sample_id = p.sample_id AND j.contig = k.contig AND start_pos = skip_start AND end_pos = skip_end), 0) AS skipping
+  FROM skippable k CROSS JOIN (SELECT DISTINCT sample_id FROM alignments) p
+)
+SELECT sample_id, contig, strand, skip_start, exon_start, exon_end, skip_end, (a + b) / 2.0 AS inclusion, skipping,
+       CASE WHEN a + b + skipping > 0 THEN ((a + b) / 2.0) / ((a + b) / 2.0 + skipping) END AS psi
+FROM depths
+"""

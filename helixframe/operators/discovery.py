@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from helixframe.functions.sequence import reverse_complement
 from helixframe.operators.intervals import explode_bins, merge_overlapping
 from helixframe.operators.splice import interval_pieces
+from helixframe.session import cut_lineage
 
 READ_KEY = ["sample_id", "read_id", "mate"]
 MIN_INTRON = 50
@@ -172,9 +173,16 @@ def find_indels_from_segments(seg_hits: DataFrame, unmapped: DataFrame, seg_len:
 
 
 def find_fusions(seg_hits: DataFrame, seg_len: int = 25, ignore_contigs: tuple[str, ...] = ("chrM",),
-                 min_distance: int = FUSION_MIN_DISTANCE) -> DataFrame:
-    """Reads whose consecutive segments land on different contigs, inverted, or very far apart."""
-    p = adjacent_pairs(seg_hits, seg_len).filter(
+                 min_distance: int = FUSION_MIN_DISTANCE, max_hits: int = 2, min_anchor: int = 20, max_mismatches: int = 2) -> DataFrame:
+    """Reads whose consecutive segments land on different contigs, inverted, or very far apart.
+
+    Segments with more than ``max_hits`` hits say nothing about a breakpoint and are left
+    out, as are hits of under ``min_anchor`` bases or with over ``max_mismatches`` mismatches.
+    """
+    counts = seg_hits.groupBy(*READ_KEY, "seg_idx").agg(F.count(F.lit(1)).alias("_hits")).filter(F.col("_hits") <= max_hits)
+    clear = _ordered(seg_hits, seg_len).filter((F.col("_len") >= min_anchor) & (F.col("mismatches") <= max_mismatches))
+    clear = clear.select(seg_hits.columns).join(counts, [*READ_KEY, "seg_idx"], "left_semi")
+    p = adjacent_pairs(clear, seg_len).filter(
         ~F.col("a_contig").isin(*ignore_contigs) & ~F.col("b_contig").isin(*ignore_contigs)
     )
     a_end = F.when(F.col("a_strand") == "+", F.col("a_pos") + F.col("a_len")).otherwise(F.col("a_pos"))
@@ -197,7 +205,8 @@ def report_fusions(fusions: DataFrame, best: DataFrame, min_reads: int = 1, max_
 
     Spanning reads: distinct reads whose segments cross the breakpoint.
     Spanning pairs: read pairs whose mates' unique best hits lie on the two
-    sides (within ``window`` of each breakpoint end). Reads with more than
+    sides (within ``window`` of each breakpoint end). On one contig only mates over
+    ``window`` apart count, as nearer ones may be of one ordinary fragment. Reads with more than
     ``max_hits`` best hits do not count.
     """
     bp = fusions.groupBy("sample_id", "contig1", "pos1", "strand1", "contig2", "pos2", "strand2").agg(
@@ -206,12 +215,17 @@ def report_fusions(fusions: DataFrame, best: DataFrame, min_reads: int = 1, max_
     uniq = best.filter(F.col("n_best") <= max_hits).filter("primary")
     m1 = uniq.filter("mate = 1").select("sample_id", "read_id", F.col("contig").alias("c1"), F.col("pos").alias("p1"))
     m2 = uniq.filter("mate = 2").select("sample_id", "read_id", F.col("contig").alias("c2"), F.col("pos").alias("p2"))
-    pairs = m1.join(m2, ["sample_id", "read_id"]).filter(F.col("c1") != F.col("c2"))
-    pairs = pairs.select("sample_id", "read_id", F.least("c1", "c2").alias("ca"), F.when(F.col("c1") < F.col("c2"), F.col("p1")).otherwise(F.col("p2")).alias("pa"),
-                         F.greatest("c1", "c2").alias("cb"), F.when(F.col("c1") < F.col("c2"), F.col("p2")).otherwise(F.col("p1")).alias("pb"))
-    keyed = bp.select("*", F.least("contig1", "contig2").alias("ca"), F.greatest("contig1", "contig2").alias("cb"),
-                      F.when(F.col("contig1") <= F.col("contig2"), F.col("pos1")).otherwise(F.col("pos2")).alias("ba"),
-                      F.when(F.col("contig1") <= F.col("contig2"), F.col("pos2")).otherwise(F.col("pos1")).alias("bb"))
+    pairs = m1.join(m2, ["sample_id", "read_id"]).filter((F.col("c1") != F.col("c2")) | (F.abs(F.col("p1") - F.col("p2")) > window))
+
+    def sides(contig1: str, pos1: str, contig2: str, pos2: str):
+        """Both places, the lower one first."""
+        places = [F.struct(F.col(c).alias("contig"), F.col(p).alias("pos")) for c, p in ((contig1, pos1), (contig2, pos2))]
+        return F.least(*places), F.greatest(*places)
+
+    low, high = sides("c1", "p1", "c2", "p2")
+    pairs = pairs.select("sample_id", "read_id", low["contig"].alias("ca"), low["pos"].alias("pa"), high["contig"].alias("cb"), high["pos"].alias("pb"))
+    low, high = sides("contig1", "pos1", "contig2", "pos2")
+    keyed = bp.select("*", low["contig"].alias("ca"), high["contig"].alias("cb"), low["pos"].alias("ba"), high["pos"].alias("bb"))
     # Pairs meet the breakpoints of their own and the two neighbouring stretches of one window.
     stretch = F.floor(F.col("ba") / window)
     keyed = keyed.withColumn("at", F.explode(F.sequence(stretch - 1, stretch + 1)))
@@ -269,14 +283,32 @@ def _merge_cigar(cigar):
     return F.array_join(F.transform(ops, lambda o: F.concat(o["len"].cast("string"), o["op"])), "")
 
 
+def known_gaps(junctions: DataFrame, indels: DataFrame | None, min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON) -> DataFrame:
+    """Ways from the end of one piece to the start of the next: ``_contig, _from, _to, _op``.
+
+    An intron or deletion goes ahead on the genome; an insertion goes back by its length,
+    since the piece before it holds the inserted bases.
+    """
+    size = F.col("end_pos") - F.col("start_pos")
+    gaps = junctions.filter(size.between(min_intron, max_intron)).select("contig", "start_pos", "end_pos", F.lit("N"))
+    if indels is not None:
+        inserted = F.col("kind") == "insertion"
+        back = F.when(inserted, F.length("inserted")).otherwise(0)
+        gaps = gaps.union(indels.select("contig", F.col("start_pos") + back, "end_pos", F.when(inserted, "I").otherwise("D")))
+    return gaps.toDF("_contig", "_from", "_to", "_op").distinct()
+
+
 def stitch_segment_hits(seg_hits: DataFrame, junction_hits: DataFrame, junctions: DataFrame, unmapped: DataFrame,
-                        seg_len: int = 25, min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON) -> DataFrame:
+                        seg_len: int = 25, min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON,
+                        indels: DataFrame | None = None) -> DataFrame:
     """Chain consecutive segment hits of each read into whole-read spliced alignments.
 
     Pieces are plain segment hits (``<len>M``) and junction-spanning hits
     (``aM gN bM``). Chaining walks segments in genome order, one equi-join
-    per segment: the next piece must start where the chain ends (contiguous)
-    or an intron later that is a known candidate junction.
+    per segment: the next piece must start where the chain ends, or a known
+    junction, deletion or insertion away (:func:`known_gaps`; ``indels`` as from
+    :func:`find_indels_from_segments`). Every step is materialised, so the
+    plan of each has the same size however long the reads are.
     """
     segs = unmapped.select(*READ_KEY, F.length("seq").alias("_n")).withColumn(
         "seg_count", (F.floor(F.col("_n") / seg_len) + F.when(F.col("_n") % seg_len >= min(seg_len - 2, 20), 1).otherwise(0)).cast("int")
@@ -295,27 +327,29 @@ def stitch_segment_hits(seg_hits: DataFrame, junction_hits: DataFrame, junctions
     pieces = plain.unionByName(span).withColumn(
         "ord", F.when(F.col("strand") == "+", F.col("seg_idx")).otherwise(F.col("seg_count") - 1 - F.col("seg_idx"))
     )
-    known = junctions.select(F.col("contig").alias("_jc"), F.col("start_pos").alias("_js"), F.col("end_pos").alias("_je")).distinct()
-    chains = pieces.filter(F.col("ord") == 0).select(
-        *READ_KEY, "seg_count", "contig", "strand", "start", "end", "cigar", "mismatches", F.lit(1).alias("_k")
+    gaps = cut_lineage(known_gaps(junctions, indels, min_intron, max_intron))
+    pieces = cut_lineage(pieces)
+    chains = pieces.filter(F.col("ord") == 0).select(*READ_KEY, "seg_count", "contig", "strand", "start", "end", "cigar", "mismatches")
+    done = chains.filter("seg_count = 1")
+    gap = F.col("n_start") - F.col("end")
+    last = F.regexp_extract("cigar", "([0-9]+)M$", 1).cast("long")
+    joint = (
+        F.when(gap == 0, F.col("cigar"))
+        .when(F.col("_op") == "I", F.concat(F.regexp_replace("cigar", "[0-9]+M$", ""), last + gap, F.lit("M"), -gap, F.lit("I")))
+        .otherwise(F.concat("cigar", gap.cast("string"), "_op"))
     )
-    max_count = pieces.agg(F.max("seg_count")).first()[0] or 0
-    for k in range(1, max_count):
+    for k in range(1, pieces.agg(F.max("seg_count")).first()[0] or 0):
         nxt = pieces.filter(F.col("ord") == k).select(
             *READ_KEY, "contig", "strand", F.col("start").alias("n_start"), F.col("end").alias("n_end"),
             F.col("cigar").alias("n_cigar"), F.col("mismatches").alias("n_mm"),
         )
-        j = chains.filter(F.col("_k") == k).join(nxt, [*READ_KEY, "contig", "strand"])
-        gap = F.col("n_start") - F.col("end")
-        j = j.join(known, (j["contig"] == known["_jc"]) & (known["_js"] == j["end"]) & (known["_je"] == j["n_start"]), "left")
-        ok = (gap == 0) | (gap.between(min_intron, max_intron) & F.col("_js").isNotNull())
-        step = j.filter(ok).select(
+        j = chains.filter(F.col("seg_count") > k).join(nxt, [*READ_KEY, "contig", "strand"])
+        j = j.join(gaps, (F.col("contig") == F.col("_contig")) & (F.col("end") == F.col("_from")) & (F.col("n_start") == F.col("_to")), "left")
+        chains = cut_lineage(j.filter((gap == 0) | (F.col("_op") != "I") | ((F.col("_op") == "I") & (last + gap > 0))).select(
             *READ_KEY, "seg_count", "contig", "strand", "start", F.col("n_end").alias("end"),
-            F.concat("cigar", F.when(gap > 0, F.concat(gap.cast("string"), F.lit("N"))).otherwise(F.lit("")), "n_cigar").alias("cigar"),
-            (F.col("mismatches") + F.col("n_mm")).alias("mismatches"), F.lit(k + 1).alias("_k"),
-        )
-        chains = chains.filter(F.col("_k") != k).unionByName(step)
-    done = chains.filter(F.col("_k") == F.col("seg_count"))
+            F.concat(joint, "n_cigar").alias("cigar"), (F.col("mismatches") + F.col("n_mm")).alias("mismatches"),
+        ))
+        done = done.unionByName(chains.filter(F.col("seg_count") == k + 1))
     return done.select(
         *READ_KEY, "contig", "strand", F.col("start").alias("pos"), _merge_cigar("cigar").alias("cigar"), "mismatches"
     ).dropDuplicates([*READ_KEY, "contig", "strand", "pos", "cigar"])

@@ -101,3 +101,8 @@ def quantify_gene_fpkm(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fragments overlapping each gene's exons per experiment."""
     return annotation.count_reads_per_gene(_alns(spark, data_dir), _exons(spark, data_dir))
+
+
+def exon_inclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of transcripts that keep each skippable exon, per experiment."""
+    return annotation.exon_inclusion(_alns(spark, data_dir), _exons(spark, data_dir))

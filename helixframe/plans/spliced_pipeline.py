@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixframe import __version__
+from helixframe.functions.cigar import with_cigar_walk
 from helixframe.functions.sequence import reverse_complement
 from helixframe.operators import annotation, discovery, external, genome as genome_ops, records, search, splice
 from helixframe.operators.align import best_hits
 from helixframe.plans.alignment_search import genome, kept_reads, seed_index
-from helixframe.session import cut_lineage
-from helixframe.sources.tables import load
+from helixframe.sources.stages import stored_stage
+from helixframe.sources.tables import load, table_path
 
 READ_KEY = ["sample_id", "read_id", "mate"]
+INPUTS = ("reads", "genome_fasta", "gtf_records", "known_variants")
 # Junction-spanning segment hits used for chaining may anchor a single base on
 # one side: they are placed only across candidate junctions already found.
 STITCH_MIN_ANCHOR = 1
@@ -34,7 +37,11 @@ AWK_COUNT_PER_CONTIG = '!/^@/ { n[$3]++ } END { for (c in n) print c "\\t" n[c]
 
 
 class SplicedStages:
-    """The stages of one spliced-alignment run over a data folder, each built once."""
+    """The stages of one spliced-alignment run over a data folder.
+
+    Each is stored once per input, so a run that was stopped goes on after its last
+    finished stage, also in a new session.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
@@ -42,7 +49,8 @@ class SplicedStages:
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = cut_lineage(build())
+            inputs = [table_path(self.data_dir, table) for table in INPUTS]
+            self._cache[name] = stored_stage(self.spark, f"spliced-{name}", inputs, f"version={__version__}", build)
         return self._cache[name]
 
     @property
@@ -94,6 +102,10 @@ class SplicedStages:
     def segment_junctions(self) -> DataFrame:
         return self._stage("segment_junctions", lambda: discovery.find_junctions_from_segments(self.seg_hits, self.unmapped, self.genome))
 
+    @property
+    def segment_indels(self) -> DataFrame:
+        return self._stage("segment_indels", lambda: discovery.find_indels_from_segments(self.seg_hits, self.unmapped))
+
     @property
     def coverage_junctions(self) -> DataFrame:
         def build():
@@ -130,7 +142,7 @@ class SplicedStages:
     def stitched(self) -> DataFrame:
         return self._stage(
             "stitched",
-            lambda: discovery.stitch_segment_hits(self.seg_hits, self.junction_hits, self.candidates, self.unmapped),
+            lambda: discovery.stitch_segment_hits(self.seg_hits, self.junction_hits, self.candidates, self.unmapped, indels=self.segment_indels),
         )
 
     @property
@@ -148,15 +160,31 @@ class SplicedStages:
 
         return self._stage("accepted", build)
 
+    def transcript_strands(self) -> DataFrame:
+        """``contig, pos, cigar, transcript_strand`` of the spliced placements whose introns agree on a strand.
+
+        The annotation says on which strand an intron is spliced; elsewhere its motif does.
+        """
+        place = ["contig", "start_pos", "end_pos"]
+        annotated = annotation.annotation_junctions(self.exons, warn=False).select(*place, "strand", F.lit(0).alias("order"))
+        found = self.segment_junctions.unionByName(self.coverage_junctions, allowMissingColumns=True).select(*place, "strand", F.lit(1).alias("order"))
+        strands = annotated.unionByName(found).groupBy(*place).agg(F.min_by("strand", F.struct("order", "strand")).alias("strand"))
+        placed = with_cigar_walk(self.accepted.filter(F.col("cigar").contains("N")).select("contig", "pos", "cigar").distinct())
+        introns = placed.select("contig", "pos", "cigar", F.explode(F.filter("walk", lambda step: step["op"] == "N")).alias("n")).select(
+            "contig", "pos", "cigar", (F.col("pos") + F.col("n.ref_off")).alias("start_pos"), (F.col("pos") + F.col("n.ref_off") + F.col("n.len")).alias("end_pos")
+        )
+        agreed = introns.join(strands, place).groupBy("contig", "pos", "cigar").agg(F.min("strand").alias("transcript_strand"), F.max("strand").alias("_other"))
+        return agreed.filter(F.col("transcript_strand") == F.col("_other")).drop("_other")
+
     def accepted_as_alignments(self) -> DataFrame:
         """Accepted hits as SAM-like records (1-based ``pos``, NH tag) for reports and quantification."""
-        a = self.accepted.join(self.kept.select(*READ_KEY, "seq", "qual"), READ_KEY)
+        a = self.accepted.join(self.kept.select(*READ_KEY, "seq", "qual"), READ_KEY).join(self.transcript_strands(), ["contig", "pos", "cigar"], "left")
         flag = (
             F.when(F.col("strand") == "-", 16).otherwise(0)
             + F.when(F.col("mate") == 1, 64 + 1).when(F.col("mate") == 2, 128 + 1).otherwise(0)
             + F.when(~F.col("primary"), 256).otherwise(0)
         )
-        xs = F.when(F.col("cigar").contains("N"), F.concat(F.lit("XS:A:"), F.col("strand")))
+        xs = F.when(F.col("cigar").contains("N"), F.concat(F.lit("XS:A:"), F.col("transcript_strand")))
         return a.select(
             "sample_id",
             F.col("read_id").cast("string").alias("qname"),
@@ -186,7 +214,7 @@ def find_junctions_from_segments(spark: SparkSession, data_dir: str) -> DataFram
 def find_indels_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short insertions and deletions where adjacent segments land a few bases off."""
     st = SplicedStages(spark, data_dir)
-    return discovery.find_indels_from_segments(st.seg_hits, st.unmapped)
+    return st.segment_indels
 
 
 def find_fusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +249,17 @@ def spliced_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return SplicedStages(spark, data_dir).accepted
 
 
+def accepted_hits_report(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Junctions, insertions and deletions that each experiment's accepted hits show, and how many reads show them.
+
+    A read counts by its primary hit, if that has ``max_edits`` mismatched, inserted or deleted bases at most.
+    """
+    hits = SplicedStages(spark, data_dir).accepted_as_alignments()
+    changed = F.aggregate(F.regexp_extract_all("cigar", F.lit("([0-9]+)[ID]"), F.lit(1)), F.lit(0), lambda total, n: total + n.cast("int"))
+    hits = hits.filter(records.tag_value(F.col("tags"), "NM:i:").cast("int") + changed <= max_edits)
+    return records.variant_tracks(records.filter_junctions(hits), records.report_indels(hits))
+
+
 def reads_to_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gene FPKM per experiment computed from the reads' accepted spliced alignments."""
     st = SplicedStages(spark, data_dir)

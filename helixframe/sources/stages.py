@@ -3,13 +3,15 @@
 A stage (the parsed genome, the seed index) is written as Parquet under the
 session's checkpoint folder, named by the stage and a key made from the
 identity of its input files and the build parameters. Later jobs over the
-same input read the stored table instead of rebuilding it.
+same input read the stored table instead of rebuilding it. Every build writes a
+folder of its own, so one that was stopped halfway is never read or replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +47,13 @@ def stored_stage(
     path = stage_path(spark, os.path.join("stages", f"{name}-{key}"))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    done = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    if not done.getFileSystem(conf).exists(done):
-        writer = build().write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    finished = root.getFileSystem(conf).globStatus(jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS"))
+    if finished:
+        return spark.read.parquet(min(found.getPath().getParent().toString() for found in finished))
+    path = os.path.join(path, uuid.uuid4().hex)
+    writer = build().write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)

@@ -68,10 +68,8 @@ def test_pipe_hook_returns_a_record_per_read(spark, sf0001):
 
 def test_per_sample_hook_counts(spark, sf0001):
     out = spliced_pipeline.run_quantifier_per_sample(spark, sf0001).collect()
-    got = {}
-    for r in out:
-        contig, n = r.line.split("\t")
-        got[(r.sample_id, contig)] = got.get((r.sample_id, contig), 0) + int(n)
+    assert len({(r.sample_id, r.line.split("\t")[0]) for r in out}) == len(out)  # one run per experiment
+    got = {(r.sample_id, r.line.split("\t")[0]): int(r.line.split("\t")[1]) for r in out}
     alns = spark.read.parquet(f"{sf0001}/alignments.parquet")
     want = {(r.sample_id, r.rname): r["count"] for r in alns.groupBy("sample_id", "rname").count().collect()}
     assert got == want
@@ -105,3 +103,38 @@ def test_read_that_skips_an_exon_fits_only_the_shorter_isoform(spark):
     exons = spark.createDataFrame(exons, "gene_id string, transcript_id string, contig string, exon_start long, exon_end long")
     blocks = spark.createDataFrame([(1, 1, "c1", 60, 100, 2, 1), (1, 1, "c1", 400, 440, 2, 1)], "sample_id int, rid long, contig string, start long, end long, n_blocks int, w int")
     assert [r["class"] for r in discovery.compatibility_classes(blocks, exons).collect()] == [["short"]]
+
+
+def test_program_sees_header_and_all_lines_of_an_experiment_once(spark):
+    lines = spark.range(40_000).select((F.col("id") % 2).cast("int").alias("sample_id"), (F.col("id") - 2).alias("rank"), F.concat(F.lit("r"), "id").alias("line"))
+    out = external.run_per_sample(lines, ["awk", 'NR == 1 { print > "a.txt" } END { print NR > "b.txt" }']).collect()
+    assert sorted((r.sample_id, r.file_name, r.line) for r in out) == [(0, "a.txt", "r0"), (0, "b.txt", "20000"), (1, "a.txt", "r1"), (1, "b.txt", "20000")]
+
+
+def test_program_may_stop_reading_early(spark):
+    reads = spark.range(50_000).select(F.col("id").cast("string").alias("name"), F.lit("ACGT").alias("seq"), F.lit("IIII").alias("qual")).coalesce(1)
+    out = external.pipe_partitions(reads, ["awk", "{ print substr($0, 2) \"\\t4\"; exit }"]).collect()
+    assert [(r.qname, r.flag) for r in out] == [("0", 4)]
+
+
+def test_chains_cross_known_insertions_and_deletions(spark):
+    """Ten made-up segments: an insertion of 2 bases after the second, a deletion of 3 after the fifth."""
+    starts = [100, 125, 148, 173, 198, 226, 251, 276, 301, 326]
+    hits = [(1, 1, 1, i, "c1", "+", at, 0) for i, at in enumerate(starts)]
+    hits += [(1, 2, 1, 9 - i, "c1", "-", at, 0) for i, at in enumerate(starts)]
+    key = "sample_id int, read_id long, mate int"
+    hits = spark.createDataFrame(hits, f"{key}, seg_idx int, contig string, strand string, pos long, mismatches int")
+    reads = spark.createDataFrame([(1, 1, 1, "A" * 250), (1, 2, 1, "T" * 250)], f"{key}, seq string")
+    spans = spark.createDataFrame([], f"{key}, seg_idx int, contig string, strand string, left_pos long, cigar string, mismatches int")
+    none = spark.createDataFrame([], "contig string, start_pos long, end_pos long")
+    indels = discovery.find_indels_from_segments(hits, reads)
+    found = discovery.stitch_segment_hits(hits, spans, none, reads, indels=indels).collect()
+    assert sorted((r.read_id, r.pos, r.cigar) for r in found) == [(n, 100, "48M2I75M3D125M") for n in (1, 2)]
+
+
+def test_segments_with_many_hits_make_no_fusion(spark):
+    schema = "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long, mismatches int"
+    clear = [(1, 1, 1, 0, "c1", "+", 100, 0), (1, 1, 1, 1, "c2", "+", 900, 0)]
+    repeats = [(1, 2, 1, 0, "c1", "+", 100, 0), *((1, 2, 1, 1, "c2", "+", 1000 * i, 0) for i in range(3))]
+    found = discovery.find_fusions(spark.createDataFrame(clear + repeats, schema)).collect()
+    assert [(r.read_id, r.pos1, r.pos2, r.kind) for r in found] == [(1, 125, 900, "inter_contig")]

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import annotation, genome as genome_ops, reads as reads_ops, records, sorting
+from helixframe.plans import alignment_search, expression_files, spliced_pipeline, spliced_search
 from helixframe.sinks import text
 from helixframe.sources.fasta import read_fasta_genome
 from helixframe.sources.sam import read_sequence_dictionary, sam_line
@@ -58,6 +59,26 @@ def write_variant_tracks(spark: SparkSession, data_dir: str, out: str) -> None:
     text.write_tracks(records.variant_tracks(records.report_junctions(alns), records.report_indels(alns)), out)
 
 
+def write_accepted_tracks(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Junction, insertion and deletion tracks of the reads' own spliced alignment."""
+    text.write_tracks(spliced_pipeline.accepted_hits_report(spark, data_dir), out)
+
+
+def write_unmapped_reads(spark: SparkSession, data_dir: str, out: str, compression: str | None = "gzip") -> None:
+    """Reads that no unspliced search places, both mates, as FASTQ per experiment."""
+    text.write_fastq(alignment_search.merge_unmapped(spark, data_dir), out, ("sample_id",), compression)
+
+
+def store_junction_library(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The flanking bases of all candidate junctions as a table."""
+    text.store_table(spliced_search.junction_flank_library(spark, data_dir), out)
+
+
+def store_expression_points(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The (coverage, FPKM) point of every gene as a table, a folder for each experiment."""
+    text.store_table(expression_files.coverage_vs_fpkm(spark, data_dir), out, partition_by=("sample_id",))
+
+
 def write_gene_count_matrix(spark: SparkSession, data_dir: str, out: str) -> None:
     """The gene-by-experiment fragment matrix as space-separated text."""
     exons = annotation.read_gtf_exons(load(spark, data_dir, "gtf_records"))

@@ -45,3 +45,12 @@ def test_other_writers(spark, sf0001, scratch):
         assert f.readline().startswith("@")
     assert glob.glob(os.path.join(scratch, "pairs", "sample_id=*", "mate=*"))
     assert glob.glob(os.path.join(scratch, "tracks", "sample_id=*", "kind=*"))
+
+
+def test_stored_outputs_of_searches_and_expression(spark, sf0001, scratch):
+    exports.store_expression_points(spark, sf0001, os.path.join(scratch, "points"))
+    exports.store_junction_library(spark, sf0001, os.path.join(scratch, "library"))
+    exports.write_unmapped_reads(spark, sf0001, os.path.join(scratch, "unmapped"))
+    assert len(glob.glob(os.path.join(scratch, "points", "sample_id=*"))) == 6
+    assert spark.read.parquet(os.path.join(scratch, "library")).count() > 0
+    assert glob.glob(os.path.join(scratch, "unmapped", "sample_id=*", "*.gz"))

@@ -10,6 +10,7 @@ they lie.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
@@ -35,9 +36,15 @@ OUTSIDE_NAMES = frozenset(
     " newsletter subscribe subscription signup popup modal overlay sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer comment"
     " comments respond replies disqus share sharing social related recommended widget toolbar login search pagination pager".split()
 )
+#: Words of names that tell what an element has, as in ``with-sidebar`` or ``comments-open``, not what it is.
+STATES = frozenset("with without has have no open opened closed enabled disabled".split())
 #: Of these, only blocks outside an article are page furniture.
 HEADERS = frozenset(["header", "masthead", "topbar"])
 ARTICLE = frozenset(["article", "main"])
+#: Never page furniture, whatever their class says.
+WHOLE = ARTICLE | {"html", "body"}
+#: Class of article elements that hold one reader's comment each.
+COMMENT = re.compile(r"\bcomment-body\b", re.I)
 #: Tags that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,7 +58,11 @@ Weights = dict[str, float]
 def _furniture(tag: str, more: str, in_article: bool) -> bool:
     if tag in OUTSIDE:
         return True
-    names = {word for found in NAMES.findall(more) for word in re.split(r"[^a-z0-9]+", "".join(found).lower())} if more else set()
+    names = set()
+    for name in " ".join("".join(found) for found in NAMES.findall(more)).lower().split() if more else ():
+        words = re.split(r"[^a-z0-9]+", name)
+        if STATES.isdisjoint(words):
+            names.update(words)
     return bool(names & OUTSIDE_NAMES) or (not in_article and (tag in HEADERS or bool(names & HEADERS)))
 
 
@@ -59,29 +70,49 @@ def page_parts(html: str) -> list[tuple[str, str]]:
     """``(feature, text)`` of every tag and text outside page furniture; tags have no text.
 
     Features of text say where it lies: ``in`` an article, ``beside`` the page's
-    article, or on a page ``without`` one.
+    article, or on a page ``without`` one. An element around an article is no
+    furniture, except that asides, menus and the like may hold teasers of other
+    articles. Nor is one that holds a top heading and most of the text of the article or page that it lies in.
     """
     found = [(m["tag"].lower(), m["more"], "") if m["tag"] else ("", "", m["text"]) for m in PARTS.finditer(html) if m["tag"] or m["text"]]
-    closed_at, waiting = {}, {}
-    for at, (tag, _, _) in enumerate(found):
+    closed_at, waiting, articles, headings, length = {}, {}, [], [], [0]
+    for at, (tag, more, text) in enumerate(found):
+        length.append(length[-1] + len(text.strip()))
         if tag[:1] == "/":
             if waiting.get(tag[1:]):
                 closed_at[waiting[tag[1:]].pop()] = at
         elif tag and tag not in VOID:
             waiting.setdefault(tag, []).append(at)
-    has_article = any(tag in ARTICLE for tag, _, _ in found)
-    parts, at, depth = [], 0, 0
+            if tag in ARTICLE and not COMMENT.search(more):
+                articles.append(at)
+            elif tag == "h1":
+                headings.append(at)
+
+    def frame(at: int) -> bool:
+        """Whether the element lies around the page's content."""
+        end = closed_at[at]
+        held = bisect(articles, end) - bisect(articles, at)
+        if held:
+            return held == len(articles) or found[at][0] not in OUTSIDE or found[at][0] == "form"
+        around = length[article_end] - length[article_start] if at < article_end else length[-1]
+        return bisect(headings, end) > bisect(headings, at) and 2 * (length[end] - length[at]) > around
+
+    parts, at, article_start, article_end = [], 0, 0, 0
+    own = set(articles)
     while at < len(found):
         tag, more, text = found[at]
-        if tag and tag[0] != "/" and at in closed_at and _furniture(tag, more, depth > 0):
+        if at in closed_at and (tag not in WHOLE or (tag in ARTICLE and at not in own)) and _furniture(tag, more, at < article_end) and not frame(at):
             parts.append(("furniture", ""))
             at = closed_at[at] + 1
             continue
-        if tag.strip("/") in ARTICLE:
-            depth = max(0, depth + (1 if tag[0] != "/" else -1))
-        parts.append((tag.strip("/"), "") if tag else ("in" if depth else "beside" if has_article else "without", text))
+        if at in own:
+            article_start = article_start if at < article_end else at
+            article_end = max(article_end, closed_at.get(at, article_end if at < article_end else len(found)))
+        parts.append((tag.strip("/"), "") if tag else ("in" if at < article_end else "beside", text))
         at += 1
-    return parts
+    if any(feature == "in" and text.strip() for feature, text in parts):
+        return parts
+    return [("without", text) if text else (feature, text) for feature, text in parts]
 
 
 def main_text(html: str | None, weights: Weights) -> str:

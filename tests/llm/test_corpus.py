@@ -226,6 +226,26 @@ def test_main_text_of_made_up_pages(spark):
     assert html_text.fit_weights(frame.limit(0)) == {}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='home right-sidebar'><article>{}</article></body>",
+        "<body><article class='post comments-open'>{}</article></body>",
+        "<body><article class='share'>{}</article></body>",
+        "<body><div class='content with-sidebar'><article>{}</article></div></body>",
+        "<body><div class='sidebar right'><main>{}</main></div></body>",
+        "<body><form><article>{}</article></form></body>",
+        "<body class='ad'><div class='content with-sidebar'>{}</div></body>",
+        "<body><div id='sidebar-layout'>{}</div></body>",
+        "<body><main><div class='sidebar-layout'>{}</div></main></body>",
+    ],
+)
+def test_layout_classes_lose_no_article(page):
+    body = "<h1>Title</h1><p>One two three.</p>{}<p>Last.</p>"
+    furniture = "<div class='share'>Tell all</div><div class='sidebar'>More</div><ol class=comments><article class='comment-body'>Nice</article></ol>"
+    assert html_text.main_text(page.format(body.format(furniture)), {}) == "Title\nOne two three.\nLast."
+
+
 def test_quality_on_held_out_documents(spark):
     """Good documents are prose; bad ones shout or repeat a word."""
     rng = random.Random(6)

@@ -1,8 +1,9 @@
-"""Main text of web pages as the maximum-scoring run of words and tags.
+"""Main text of web pages: their marked article, or else the maximum-scoring run of words and tags.
 
-A page is read as one sequence. Words score positive and tags negative, both by
-weights learned from pages that mark their article up, and one linear scan
-finds the contiguous region with the highest total. Menus, forms, notices and
+All text in an article or main element is main text. A page without one is read
+as one sequence: words score positive and tags negative, by weights learned from
+pages that mark their article up, and one linear scan finds the contiguous
+region with the highest total. Menus, forms, notices and
 other blocks that never hold main text score nothing and are left out wherever
 they lie.
 """
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,10 +53,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: What a tag costs at least, so that markup alone never lengthens a region.
 LEAST_COST = 0.001
+#: What a tag costs at most, in words, so that a few tags never cut a title off.
+MOST_COST = 0.2
 
 Weights = dict[str, float]
 
 
+class Part(NamedTuple):
+    """A tag, or text whose tag is empty, and whether it lies in an article."""
+
+    tag: str
+    text: str
+    inside: bool
+
+
 def _furniture(tag: str, more: str, in_article: bool) -> bool:
     if tag in OUTSIDE:
         return True
@@ -66,13 +78,11 @@ def _furniture(tag: str, more: str, in_article: bool) -> bool:
     return bool(names & OUTSIDE_NAMES) or (not in_article and (tag in HEADERS or bool(names & HEADERS)))
 
 
-def page_parts(html: str) -> list[tuple[str, str]]:
-    """``(feature, text)`` of every tag and text outside page furniture; tags have no text.
+def page_parts(html: str) -> list[Part]:
+    """Every tag and text outside page furniture; a block of furniture is one part.
 
-    Features of text say where it lies: ``in`` an article, ``beside`` the page's
-    article, or on a page ``without`` one. An element around an article is no
-    furniture, except that asides, menus and the like may hold teasers of other
-    articles. Nor is one that holds a top heading and most of the text of the article or page that it lies in.
+    An element around an article is no furniture, except that asides, menus and
+    the like may hold teasers of other articles. Nor is one that holds a top heading and most of the text of the article or page that it lies in.
     """
     found = [(m["tag"].lower(), m["more"], "") if m["tag"] else ("", "", m["text"]) for m in PARTS.finditer(html) if m["tag"] or m["text"]]
     closed_at, waiting, articles, headings, length = {}, {}, [], [], [0]
@@ -102,81 +112,78 @@ def page_parts(html: str) -> list[tuple[str, str]]:
     while at < len(found):
         tag, more, text = found[at]
         if at in closed_at and (tag not in WHOLE or (tag in ARTICLE and at not in own)) and _furniture(tag, more, at < article_end) and not frame(at):
-            parts.append(("furniture", ""))
+            parts.append(Part("furniture", "", at < article_end))
             at = closed_at[at] + 1
             continue
         if at in own:
             article_start = article_start if at < article_end else at
             article_end = max(article_end, closed_at.get(at, article_end if at < article_end else len(found)))
-        parts.append((tag.strip("/"), "") if tag else ("in" if at < article_end else "beside", text))
+        parts.append(Part(tag.strip("/"), text, at < article_end))
         at += 1
-    if any(feature == "in" and text.strip() for feature, text in parts):
-        return parts
-    return [("without", text) if text else (feature, text) for feature, text in parts]
+    return parts
 
 
 def main_text(html: str | None, weights: Weights) -> str:
-    """Blocks of the best region, one a line."""
+    """Blocks of the article's text or, on a page without one, of the best region, one a line."""
     parts = page_parts(html or "")
-    texts = [" ".join(unescape(text).split()) if text.strip() else "" for _, text in parts]
-    score = best = 0.0
-    start, region = 0, (0, 0)
-    for at, ((feature, raw), text) in enumerate(zip(parts, texts)):
-        score += weights.get(feature, 1.0) * (text.count(" ") + 1) if text else 0.0 if raw else weights.get(feature, -LEAST_COST)
-        if score <= 0:
-            score, start = 0.0, at + 1
-        elif score > best:
-            best, region = score, (start, at + 1)
     blocks, block = [], []
-    for at in range(*region):
-        feature, raw = parts[at]
-        if raw:
-            if weights.get(feature, 1.0) > 0:
-                block.append(raw)
-        elif feature == "br":
+    for tag, text, _ in [part for part in parts if part.inside] if has_article(parts) else best_region(parts, weights):
+        if text:
+            block.append(text)
+        elif tag == "br":
             block.append(" ")
-        elif feature not in INLINE:
+        elif tag not in INLINE:
             blocks.append(block)
             block = []
     lines = (" ".join(unescape("".join(block)).split()) for block in [*blocks, block])
     return "\n".join(line for line in lines if line)
 
 
+def has_article(parts: list[Part]) -> bool:
+    return any(part.inside and part.text.strip() for part in parts)
+
+
+def best_region(parts: list[Part], weights: Weights) -> list[Part]:
+    """The run of parts with the highest total, where a word scores one."""
+    score = best = 0.0
+    start, region = 0, (0, 0)
+    for at, (tag, text, _) in enumerate(parts):
+        score += len(unescape(text).split()) if text else weights.get(tag, -LEAST_COST)
+        if score <= 0:
+            score, start = 0.0, at + 1
+        elif score > best:
+            best, region = score, (start, at + 1)
+    return parts[slice(*region)]
+
+
 def fit_weights(pages: DataFrame, html_col: str = "html") -> Weights:
-    """Weights from all pages that mark an article up: the log odds of a tag or word to lie in it.
+    """Weights of tags from all pages that mark an article up: the log odds of a tag to lie in it.
 
-    Words count as positive unless the labelled pages have them outside only;
-    tags never do. Tags seen in no labelled page cost next to nothing. Without
-    labelled pages every word scores one. Counts are added up in the tasks, and
-    one row per known element comes to the driver.
+    The odds compare the tag's share of all words and tags in articles with its
+    share beside them, so they do not depend on the number of pages. Tags that are
+    as frequent in articles, or seen in no such page, cost next to nothing. Counts are
+    added up in the tasks, and one row per known element comes to the driver.
     """
     def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
-        for part in row_slices(rows):
-            for html in part.column(0).to_pylist():
-                depth, seen = 0, page_parts(html)
-                for feature, text in seen if any(feature in ARTICLE for feature, _ in seen) else ():
-                    if feature in ARTICLE:
-                        outside[feature] += 1
-                        depth = 1 - depth
-                    elif text or feature not in ("in", "beside", "without"):
-                        (inside if depth else outside)[feature if len(feature) <= 10 else "other"] += len(text.split()) if text else 1
+        for batch in row_slices(rows):
+            for html in batch.column(0).to_pylist():
+                parts = page_parts(html)
+                for tag, text, within in parts if has_article(parts) else ():
+                    (inside if within else outside)[tag if len(tag) <= 10 else "other"] += len(text.split()) if text else 1
         names = sorted(inside.keys() | outside.keys())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), *(pa.array([side[n] for n in names], pa.int64()) for side in (inside, outside))], names=["feature", "inside", "outside"]
+            [pa.array(names, pa.string()), *(pa.array([side[n] for n in names], pa.int64()) for side in (inside, outside))], names=["tag", "inside", "outside"]
         )
 
-    marked = pages.select(F.col(html_col).alias("html")).filter(F.lower("html").rlike("<(article|main)[ >]"))
-    counts = marked.mapInArrow(count, "feature string, inside long, outside long").groupBy("feature").agg(F.sum("inside"), F.sum("outside"))
+    marked = pages.select(F.col(html_col).alias("html")).filter(F.lower("html").rlike(r"<(article|main)[\s>]"))
+    counts = marked.mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside")).collect()
+    all_inside, all_outside = (sum(row[side] for row in counts) for side in (1, 2))
     weights = {}
-    for feature, inside, outside in counts.collect():
-        odds = log((inside + 1) / (outside + 1))
-        if feature in ("in", "without"):
-            weights[feature] = 1.0
-        elif feature == "beside":
-            weights[feature] = min(odds, -LEAST_COST)
-        elif feature != "furniture":
-            weights[feature] = -LEAST_COST if odds > 0 or feature in INLINE else min(odds, -LEAST_COST)
+    for tag, inside, outside in counts:
+        if tag and tag != "furniture":
+            odds = log(inside / all_inside * all_outside / outside) if inside and outside else 0.0 if inside else -MOST_COST
+            weights[tag] = -LEAST_COST if tag in INLINE else max(-MOST_COST, min(odds, -LEAST_COST))
     return weights
 
 

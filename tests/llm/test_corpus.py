@@ -246,6 +246,17 @@ def test_layout_classes_lose_no_article(page):
     assert html_text.main_text(page.format(body.format(furniture)), {}) == "Title\nOne two three.\nLast."
 
 
+def test_nested_articles_stay_whole_in_tables_of_any_size(spark):
+    article = "<main><h1>Title</h1><article><h2>Part</h2><p>Short.</p><ul><li>One</li></ul><p>Two three four five.</p><p>End.</p></article><p>Note.</p></main>"
+    pages = [f"<body><p>Beside it</p><div>Terms</div>{article}<p>After</p></body>", "<body><div><h1>Title</h1></div><div><p>Short.</p></div><div><p>Two three four.</p></div></body>"]
+    few = spark.createDataFrame([(html,) for html in pages], "html string")
+    many = spark.createDataFrame([(html,) for html in pages * 1000], "html string")
+    weights = html_text.fit_weights(few)
+    assert html_text.fit_weights(many) == pytest.approx(weights)
+    for page, want in zip(pages, ["Title Part Short. One Two three four five. End. Note.", "Title Short. Two three four."]):
+        assert html_text.main_text(page, weights).split() == want.split()
+
+
 def test_quality_on_held_out_documents(spark):
     """Good documents are prose; bad ones shout or repeat a word."""
     rng = random.Random(6)

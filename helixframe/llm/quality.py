@@ -1,7 +1,9 @@
 """Quality classifier by co-training on two views of a document.
 
 One logistic classifier sees a text's content (its byte frequencies and how it
-repeats words), the other its metadata (source, language, length). In every
+repeats words), the other its metadata (source, language, length). Every source
+and language has weights of its own: from the labels of its documents, and from what
+the first classifier makes of the texts of all its unlabelled documents. In every
 round each of them labels the unlabelled documents that it is confident of, and
 the other learns from those. Labelled documents that took no part in training calibrate
 both, and the calibrated views are combined into the score of every document.
@@ -15,10 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixframe.llm.storage import binary_values, row_slices
+from helixframe.llm.storage import binary_values, row_slices, stored
 
 #: Documents with a label, and without one, that the classifiers learn from at most.
 SAMPLE = 8_000
@@ -28,7 +30,10 @@ CONFIDENT = 0.98
 #: A document stays from this score on.
 THRESHOLD = 0.5
 TEXT_FEATURES = 256 + 4
-SOURCE_SLOTS, LANG_SLOTS = 64, 16
+#: Average documents that are added to those of each source and language, so that a few say little.
+PRIOR = 4.0
+#: What labels and texts say of a document's source and language.
+VALUE_WEIGHTS = ("source_labels", "source_texts", "lang_labels", "lang_texts")
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -46,14 +51,10 @@ def text_features(text: bytes) -> np.ndarray:
     return found
 
 
-def metadata_features(source: str | None, lang: str | None, n_chars: int | None) -> np.ndarray:
-    """One slot for the source and one for the language by hash, and powers of the length's logarithm."""
-    found = np.zeros(SOURCE_SLOTS + LANG_SLOTS + 3, np.float32)
-    found[zlib.crc32((source or "").encode()) % SOURCE_SLOTS] = 1
-    found[SOURCE_SLOTS + zlib.crc32((lang or "").encode()) % LANG_SLOTS] = 1
+def metadata_features(n_chars: int | None, *value_weights: float) -> np.ndarray:
+    """The weights of the source and the language, and powers of the length's logarithm."""
     size = np.log1p(max(0, n_chars or 0)) / 10
-    found[-3:] = size, size**2, n_chars is None
-    return found
+    return np.array([*value_weights, size, size**2, n_chars is None], np.float32)
 
 
 class Logistic(NamedTuple):
@@ -97,11 +98,14 @@ def calibrated(views, calibrations, features) -> np.ndarray:
     return np.column_stack([c.logit(np.clip(v.logit(x), -20, 20)[:, None]) for v, c, x in zip(views, calibrations, features)])
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> CoTrained | None:
-    """Fit both views; None unless there are several labels of either kind. Every third labelled document only calibrates."""
-    held = np.arange(len(y)) % 3 == 0
-    if min(len(set(y[held])), len(set(y[~held]))) < 2:
-        return None
+def calibrating(y: np.ndarray) -> np.ndarray:
+    """Every third labelled document only calibrates."""
+    return np.arange(len(y)) % 3 == 0
+
+
+def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> CoTrained:
+    """Fit both views on labels of both kinds."""
+    held = calibrating(y)
     features = [[x[~held]] for x in labelled]
     labels = [[y[~held]], [y[~held]]]
     free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
@@ -120,22 +124,75 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
     return CoTrained(views, calibrations, fit_logistic(calibrated(views, calibrations, [x[held] for x in labelled]), y[held]))
 
 
+class Quality(NamedTuple):
+    """The classifier, and the weights of every source and language that it reads."""
+
+    classifier: CoTrained
+    values: DataFrame
+
+
 def _columns(docs: DataFrame, id_col: str) -> DataFrame:
-    """The columns that the views read; absent ones count as null."""
+    """The columns that the views read; absent ones count as null, and a null source or language as empty."""
     others = {"text": "string", "source": "string", "lang": "string", "n_chars": "long"}
-    return docs.select(F.col(id_col).alias("id"), *((F.col(c) if c in docs.columns else F.lit(None)).cast(kind).alias(c) for c, kind in others.items()))
+    found = docs.select(F.col(id_col).alias("id"), *((F.col(c) if c in docs.columns else F.lit(None)).cast(kind).alias(c) for c, kind in others.items()))
+    return found.fillna("", ["source", "lang"])
 
 
-def _features(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    text = np.array([text_features(t) for t in binary_values(part.column("text"))])
-    return text, np.array([metadata_features(*row) for row in zip(*(part.column(c).to_pylist() for c in ("source", "lang", "n_chars")))])
+def _text_features(part: pa.RecordBatch) -> np.ndarray:
+    return np.array([text_features(t) for t in binary_values(part.column("text"))])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", sample: int = SAMPLE) -> CoTrained | None:
+def _half() -> Column:
+    """Labelled documents of one half take weights from the labels of the other, never from their own."""
+    return F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
+
+
+def value_weights(columns: DataFrame, known: DataFrame, view: Logistic, calibration: Logistic) -> DataFrame:
+    """``(name, value, labels, labels_0, labels_1, texts)`` of every source and language.
+
+    Weights are log odds of good quality against those of all documents: by all
+    labels, by those that documents of either half may use, and by the text view's
+    probabilities of all unlabelled documents.
+    """
+    def judge(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(rows):
+            logit = calibration.logit(np.clip(view.logit(_text_features(part)), -20, 20)[:, None])
+            good = pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "source", "lang")), good], names=["id", "source", "lang", "good"])
+
+    kind = columns.schema["id"].dataType.simpleString()
+    judged = columns.mapInArrow(judge, f"id {kind}, source string, lang string, good double").join(known, "id", "left")
+    pairs = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in ("source", "lang")))).alias("x")
+    label = F.col("label")
+    groups = {"0": (label, label.isNotNull() & (F.col("half") == 1)), "1": (label, label.isNotNull() & (F.col("half") == 0)), "texts": (F.col("good"), label.isNull())}
+    sums = [F.sum(F.when(chosen, amount).otherwise(0.0)).alias(f"{side}_{group}") for group, (good, chosen) in groups.items() for side, amount in (("good", good), ("bad", 1 - good))]
+    counts = stored(judged.select("label", "good", _half().alias("half"), pairs).groupBy("x.name", "x.value").agg(*sums), "quality-counts")
+    total = counts.filter("name = 'lang'").agg(*(F.sum(c).alias(c) for c in counts.columns[2:])).first()
+
+    def odds(*groups: str) -> Column:
+        all_good, all_bad = (sum(total[f"{side}_{group}"] or 0.0 for group in groups) + 1 for side in ("good", "bad"))
+        share = all_good / (all_good + all_bad)
+        good, bad = (sum((F.col(f"{side}_{group}") for group in groups), F.lit(PRIOR * part)) for side, part in (("good", share), ("bad", 1 - share)))
+        return F.log(good / bad) - float(np.log(all_good / all_bad))
+
+    return counts.select("name", "value", odds("0", "1").alias("labels"), odds("0").alias("labels_0"), odds("1").alias("labels_1"), odds("texts").alias("texts"))
+
+
+def _with_weights(rows: DataFrame, values: DataFrame, labels: Column) -> DataFrame:
+    """``rows`` with the ``VALUE_WEIGHTS`` of their source and language; unknown ones weigh nothing."""
+    for name in ("source", "lang"):
+        own = values.filter(F.col("name") == name).select(F.col("value").alias(name), "labels", "labels_0", "labels_1", "texts")
+        weights = [F.coalesce(found, F.lit(0.0)).alias(f"{name}_{kind}") for kind, found in (("labels", labels), ("texts", F.col("texts")))]
+        rows = rows.join(own, name, "left").select(*rows.columns, *weights)
+    return rows
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", sample: int = SAMPLE) -> Quality | None:
     """Co-train on at most ``sample`` labelled and as many unlabelled documents, taken by the hash of their ids.
 
-    Labels are 1 for good and 0 for bad; null ones do not count. Only the features of the
-    sampled documents come to the driver. None if the labels do not have both kinds.
+    Labels are 1 for good and 0 for bad; null ones do not count. The weights of sources and
+    languages come from all documents and labels. Only the features of the sampled
+    documents come to the driver. None unless there are several labels of either kind.
     """
     known = labels.filter(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
     ids = docs.select(F.col(id_col).alias("id"))
@@ -146,42 +203,56 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", labe
 
     def features(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(rows):
-            text, metadata = _features(part)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("label"), *(pa.array([row.tobytes() for row in x], pa.binary()) for x in (text, metadata))], names=["id", "label", "text", "metadata"]
-            )
+            text = pa.array([row.tobytes() for row in _text_features(part)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:-1]), text], names=names)
 
-    kind = ids.schema["id"].dataType.simpleString()
-    table = _columns(docs, id_col).join(F.broadcast(chosen), "id").mapInArrow(features, f"id {kind}, label double, text binary, metadata binary")
-    rows = sorted(table.collect(), key=lambda row: zlib.crc32(str(row.id).encode()))
-    if not rows:
+    names = ["id", "label", "source", "lang", "n_chars", "features"]
+    columns = _columns(docs, id_col)
+    kind = columns.schema["id"].dataType.simpleString()
+    sampled = stored(
+        columns.join(F.broadcast(chosen), "id").mapInArrow(features, f"id {kind}, label double, source string, lang string, n_chars long, features binary"), "quality-sample"
+    )
+
+    def fetched(rows: DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
+        found = sorted(rows.collect(), key=lambda row: (zlib.crc32(str(row.id).encode()), str(row.id)))
+        text = np.frombuffer(b"".join(row.features for row in found), np.float32).reshape(len(found), TEXT_FEATURES)
+        return found, text, np.array([row.label for row in found], float)
+
+    _, text, y = fetched(sampled.filter(F.col("label").isNotNull()))
+    held = calibrating(y)
+    if min(len(set(y[held])), len(set(y[~held]))) < 2:
         return None
-    views = [np.frombuffer(b"".join(row[c] for row in rows), np.float32).reshape(len(rows), -1) for c in ("text", "metadata")]
-    y = np.array([np.nan if row.label is None else row.label for row in rows])
+    view = fit_logistic(text[~held], y[~held])
+    values = stored(value_weights(columns, known, view, fit_logistic(np.clip(view.logit(text[held]), -20, 20)[:, None], y[held])), "quality-weights")
+    others = F.when(F.col("label").isNull(), F.col("labels")).when(_half() == 0, F.col("labels_0")).otherwise(F.col("labels_1"))
+    rows, text, y = fetched(_with_weights(sampled, values, others))
+    metadata = np.array([metadata_features(row.n_chars, *(row[c] for c in VALUE_WEIGHTS)) for row in rows])
     has = ~np.isnan(y)
-    return co_train(tuple(x[has] for x in views), y[has], tuple(x[~has] for x in views)) if has.any() else None
+    return Quality(co_train((text[has], metadata[has]), y[has], (text[~has], metadata[~has])), values)
 
 
-def score_quality(docs: DataFrame, model: CoTrained | None, id_col: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:
+def score_quality(docs: DataFrame, model: Quality | None, id_col: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:
     """``(id, text_score, metadata_score, quality, kept)`` of every row.
 
-    Null texts are empty, and null metadata is a value of its own. Without a
-    model the scores are null and every document is kept.
+    Null texts, sources and languages count as empty, and a null length is a value of its own.
+    Without a model the scores are null and every document is kept.
     """
     columns = _columns(docs, id_col)
     if model is None:
         empty = F.lit(None).cast("double")
         return columns.select(F.col("id").alias(id_col), empty.alias("text_score"), empty.alias("metadata_score"), empty.alias("quality"), F.lit(True).alias("kept"))
+    classifier = model.classifier
 
     def score(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(rows):
-            found = model.scores(*_features(part))
+            metadata = np.array([metadata_features(*row) for row in zip(*(part.column(c).to_pylist() for c in ("n_chars", *VALUE_WEIGHTS)))])
+            found = classifier.scores(_text_features(part), metadata)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array(found[:, i]) for i in range(3)), pa.array(found[:, 2] >= threshold)], names=["id", "text_score", "metadata_score", "quality", "kept"]
             )
 
     kind = columns.schema["id"].dataType.simpleString()
-    return columns.mapInArrow(score, f"id {kind}, text_score double, metadata_score double, quality double, kept boolean").withColumnRenamed("id", id_col)
+    return _with_weights(columns, model.values, F.col("labels")).mapInArrow(score, f"id {kind}, text_score double, metadata_score double, quality double, kept boolean").withColumnRenamed("id", id_col)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -270,6 +270,19 @@ def test_quality_on_held_out_documents(spark):
     assert quality.drop_low_quality(docs, labels.limit(0)).count() == 601
 
 
+def test_each_source_has_a_quality_of_its_own(spark):
+    """A third of all documents come from one bad source; 200 others are clean, and some bad ones have no label."""
+    rng = random.Random(8)
+    rows = [(n, f"src{n % 200}" if n % 3 else "hot" if n % 30 else "unlabelled") for n in range(2400)]
+    docs = spark.createDataFrame([(n, prose(rng, 40) if n % 3 else prose(rng, 40).upper(), source) for n, source in rows], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(n, int(n % 3 != 0)) for n, source in rows if n % 2 and source != "unlabelled"], "doc_id long, quality int")
+    scores = defaultdict(list)
+    for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect():
+        scores[rows[r.doc_id][1]].append(r.metadata_score)
+    bad = max(scores.pop("hot") + scores.pop("unlabelled"))
+    assert bad < 0.5 < min(min(found) for found in scores.values())
+
+
 def test_inferred_automata_tell_formats_from_words(spark):
     """Credentials are made up: random letters and digits."""
     rng = random.Random(7)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixframe.llm import block_naming, decontamination, html_text, packing, quality, secrets_scan, simhash, token_records, url_filter, warc
+from helixframe.llm import bit_sliced, block_naming, decontamination, html_text, packing, quality, secrets_scan, simhash, token_records, url_filter, warc, whitening
 from helixframe.llm.text import ascii_lower
 from helixframe.sources.tables import load
 
@@ -89,3 +89,21 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.transform("spans", lambda span: span["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed[0].cast("binary"), 256).alias("base_sha256"), listed[1].alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on up to 32 uncorrelated components of equal variance, one row each."""
+    vectors = load(spark, data_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors, scale=64, offset=1_000_000)
+    shares = F.array(*(F.lit(float(variance / fitted.total_variance)) for variance in fitted.variances)).cast("array<double>")
+    rows = whitening.whiten(vectors, fitted).select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, fitted)).alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    vectors = load(spark, data_dir, "embeddings")
+    return bit_sliced.top_products(vectors.filter("vec_id % 50 = 0"), vectors, k=5)

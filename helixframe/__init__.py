@@ -18,4 +18,4 @@ Layout:
 * ``plans``     -- end-to-end jobs taking ``(spark, data_dir)``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import reverse_complement
@@ -22,7 +22,6 @@ READ_KEY = ["sample_id", "read_id", "mate"]
 MIN_INTRON = 50
 MAX_INTRON = 500_000
 MAX_COVERAGE_INTRON = 20_000
-MAX_INDEL = 3
 FUSION_MIN_DISTANCE = 10_000_000
 # Splice motifs as (donor, acceptor) dinucleotides read on the genome's forward
 # strand, with the transcript strand they imply.
@@ -37,18 +36,7 @@ def _ordered(seg_hits: DataFrame, seg_len: int) -> DataFrame:
     )
 
 
-def adjacent_pairs(seg_hits: DataFrame, seg_len: int = 25) -> DataFrame:
-    """Hits of consecutive segments of one read: left (``a_*``) and right (``b_*``) in genome order."""
-    h = _ordered(seg_hits, seg_len)
-    a = h.select(*READ_KEY, F.col("seg_idx").alias("a_idx"), F.col("contig").alias("a_contig"),
-                 F.col("strand").alias("a_strand"), F.col("pos").alias("a_pos"), F.col("_len").alias("a_len"))
-    b = h.select(*READ_KEY, F.col("seg_idx").alias("b_idx"), F.col("contig").alias("b_contig"),
-                 F.col("strand").alias("b_strand"), F.col("pos").alias("b_pos"), F.col("_len").alias("b_len"))
-    pairs = a.join(b, READ_KEY).filter(F.col("b_idx") == F.col("a_idx") + 1)
-    return pairs
-
-
-def _genome_bases(points: DataFrame, genome: DataFrame, keys: list[str], width: int = 2) -> DataFrame:
+def _genome_bases(points: DataFrame, genome: DataFrame, keys: list[str], width: int | Column = 2) -> DataFrame:
     """``width`` bases at each point ``start`` as column ``bases``."""
     iv = points.select(*keys, "contig", "start").withColumn("end", F.col("start") + width).filter(F.col("start") >= 0)
     pieces = interval_pieces(iv.withColumn("_k", F.concat_ws("|", *[F.col(k).cast("string") for k in keys])), genome, ["_k", *keys])
@@ -64,6 +52,13 @@ def _motif_strand(donor, acceptor):
     return out
 
 
+def split_mismatches(read: str, before: str, after: str) -> np.ndarray:
+    """Mismatches of a read that leaves ``before`` for ``after``, for every number of bases before the split."""
+    size = len(read)
+    bases, before, after = (np.frombuffer(x[:size].ljust(size).encode(), np.uint8) for x in (read, before, after))
+    return np.concatenate(([0], np.cumsum(bases != before))) + np.concatenate((np.cumsum((bases != after)[::-1])[::-1], [0]))
+
+
 def best_split(read: str, left: str, right: str, min_anchor: int, max_mismatches: int) -> tuple[int, int] | None:
     """Where a read leaves ``left`` for ``right``: the number of bases before the intron, and its motif.
 
@@ -71,10 +66,7 @@ def best_split(read: str, left: str, right: str, min_anchor: int, max_mismatches
     bases more in front, then those under the read as placed by its end. The split with the fewest
     mismatches wins, then the commonest motif, then the leftmost; -1 stands for no motif.
     """
-    size = len(read)
-    bases, before, after = (np.frombuffer(x[:size].ljust(size).encode(), np.uint8) for x in (read, left, right[2:]))
-    wrong = np.concatenate(([0], np.cumsum(bases != before))) + np.concatenate((np.cumsum((bases != after)[::-1])[::-1], [0]))
-    wrong = wrong[min_anchor : size - min_anchor + 1]
+    wrong = split_mismatches(read, left, right[2:])[min_anchor : len(read) - min_anchor + 1]
     if not len(wrong) or wrong.min() > max_mismatches:
         return None
     found = []
@@ -85,6 +77,16 @@ def best_split(read: str, left: str, right: str, min_anchor: int, max_mismatches
     return min(found)[1:]
 
 
+def _segment_pairs(seg_hits: DataFrame, seg_len: int) -> DataFrame:
+    """Hits of two neighbouring segments of a read, or of two around a segment without any: ``a_*``, then ``b_*`` in the read."""
+    hits = _ordered(seg_hits, seg_len)
+    seen = hits.groupBy(*READ_KEY).agg(F.collect_set("seg_idx").alias("seen"))
+    one, two = (hits.select(*READ_KEY, *(F.col(c).alias(f"{side}_{name}") for c, name in
+                (("seg_idx", "idx"), ("contig", "contig"), ("strand", "strand"), ("pos", "pos"), ("_len", "len")))) for side in "ab")
+    apart = F.col("b_idx") - F.col("a_idx")
+    return one.join(two, READ_KEY).filter(apart.between(1, 2)).join(seen, READ_KEY).filter((apart == 1) | ~F.array_contains("seen", F.col("a_idx") + 1)).drop("seen")
+
+
 def find_junctions_from_segments(seg_hits: DataFrame, unmapped: DataFrame, genome: DataFrame, seg_len: int = 25,
                                  min_intron: int = MIN_INTRON, max_intron: int = MAX_INTRON, min_anchor: int = 8,
                                  max_mismatches: int = 2, require_motif: bool = True) -> DataFrame:
@@ -97,15 +99,8 @@ def find_junctions_from_segments(seg_hits: DataFrame, unmapped: DataFrame, genom
     with ``require_motif`` introns without one are dropped. Returns one row per intron
     and experiment with its supporting reads.
     """
-    hits = _ordered(seg_hits, seg_len)
-    seen = hits.groupBy(*READ_KEY).agg(F.collect_set("seg_idx").alias("seen"))
-    one, two = (hits.select(*READ_KEY, *(F.col(c).alias(f"{side}_{name}") for c, name in
-                (("seg_idx", "idx"), ("contig", "contig"), ("strand", "strand"), ("pos", "pos"), ("_len", "len")))) for side in "ab")
     apart = F.col("b_idx") - F.col("a_idx")
-    pairs = one.join(two, READ_KEY).join(seen, READ_KEY).filter(
-        (F.col("a_contig") == F.col("b_contig")) & (F.col("a_strand") == F.col("b_strand"))
-        & ((apart == 1) | ((apart == 2) & ~F.array_contains("seen", F.col("a_idx") + 1)))
-    )
+    pairs = _segment_pairs(seg_hits, seg_len).filter((F.col("a_contig") == F.col("b_contig")) & (F.col("a_strand") == F.col("b_strand")))
     forward = F.col("a_strand") == "+"
     size = apart * seg_len + F.col("b_len")
     text = F.substring("seq", F.col("a_idx") * seg_len + 1, size)
@@ -135,69 +130,66 @@ def find_junctions_from_segments(seg_hits: DataFrame, unmapped: DataFrame, genom
     ).groupBy("sample_id", "contig", "start_pos", "end_pos", "strand", "motif").agg(F.count_distinct(*READ_KEY).alias("reads"))
 
 
-def find_indels_from_segments(seg_hits: DataFrame, unmapped: DataFrame, seg_len: int = 25, max_indel: int = MAX_INDEL) -> DataFrame:
-    """Short deletions and insertions where consecutive segments land a few bases off.
-
-    A positive offset ``d`` between the left segment's end and the right
-    segment's start is a deletion of ``d`` bases; a negative one an insertion
-    of ``|d|`` read bases, placed leftmost.
-    """
-    p = adjacent_pairs(seg_hits, seg_len).filter(
-        (F.col("a_contig") == F.col("b_contig")) & (F.col("a_strand") == F.col("b_strand"))
-    )
-    left_end = F.when(F.col("a_strand") == "+", F.col("a_pos") + F.col("a_len")).otherwise(F.col("b_pos") + F.col("b_len"))
-    right_start = F.when(F.col("a_strand") == "+", F.col("b_pos")).otherwise(F.col("a_pos"))
-    d = right_start - left_end
-    p = p.select(*READ_KEY, "a_idx", F.col("a_contig").alias("contig"), F.col("a_strand").alias("strand"),
-                 left_end.alias("left_end"), d.alias("d"))
-    p = p.filter((F.col("d") != 0) & (F.abs(F.col("d")) <= max_indel))
-    reads = unmapped.select(*READ_KEY, "seq")
-    p = p.join(reads, READ_KEY)
-    # Inserted read bases: the |d| bases before the right segment's start. On
-    # '-' the right segment is the read's earlier one, so they follow it in the read.
-    edge = f"(a_idx + 1) * {seg_len}"
-    before, after = (F.expr(f"substring(seq, cast({edge} + {shift} AS INT), cast(-d AS INT))") for shift in ("d + 1", "1"))
-    ins_seq = F.when(F.col("strand") == "+", before).otherwise(F.reverse(F.translate(after, "ACGT", "TGCA")))
-    events = p.select(
-        "sample_id",
-        F.when(F.col("d") > 0, F.lit("deletion")).otherwise(F.lit("insertion")).alias("kind"),
-        "contig",
-        F.when(F.col("d") > 0, F.col("left_end")).otherwise(F.col("left_end") + F.col("d")).alias("start_pos"),
-        F.when(F.col("d") > 0, F.col("left_end") + F.col("d")).otherwise(F.col("left_end") + F.col("d")).alias("end_pos"),
-        F.when(F.col("d") < 0, ins_seq).alias("inserted"),
-        *READ_KEY[1:],
-    )
-    return events.groupBy("sample_id", "kind", "contig", "start_pos", "end_pos", "inserted").agg(
-        F.count_distinct("read_id", "mate").alias("reads")
-    )
-
-
-def find_fusions(seg_hits: DataFrame, seg_len: int = 25, ignore_contigs: tuple[str, ...] = ("chrM",),
+def find_fusions(seg_hits: DataFrame, unmapped: DataFrame, genome: DataFrame, seg_len: int = 25, ignore_contigs: tuple[str, ...] = ("chrM",),
                  min_distance: int = FUSION_MIN_DISTANCE, max_hits: int = 2, min_anchor: int = 20, max_mismatches: int = 2) -> DataFrame:
-    """Reads whose consecutive segments land on different contigs, inverted, or very far apart.
+    """Reads whose two parts lie on different contigs, inverted, or very far apart, and where each changes over.
+
+    Candidates are pairs of segments, neighbours or with one without a hit between them. Every split of the read's bases between
+    the two places is compared with the genome, so all reads over one breakpoint name the same one.
+    ``pos1`` is the genome base before the break, ``pos2`` that after it; the end that comes first on the genome is the first,
+    with the read turned round if need be, and of equal splits the one nearest to that end counts.
 
     Segments with more than ``max_hits`` hits say nothing about a breakpoint and are left
     out, as are hits of under ``min_anchor`` bases or with over ``max_mismatches`` mismatches.
     """
     counts = seg_hits.groupBy(*READ_KEY, "seg_idx").agg(F.count(F.lit(1)).alias("_hits")).filter(F.col("_hits") <= max_hits)
-    clear = _ordered(seg_hits, seg_len).filter((F.col("_len") >= min_anchor) & (F.col("mismatches") <= max_mismatches))
-    clear = clear.select(seg_hits.columns).join(counts, [*READ_KEY, "seg_idx"], "left_semi")
-    p = adjacent_pairs(clear, seg_len).filter(
-        ~F.col("a_contig").isin(*ignore_contigs) & ~F.col("b_contig").isin(*ignore_contigs)
-    )
-    a_end = F.when(F.col("a_strand") == "+", F.col("a_pos") + F.col("a_len")).otherwise(F.col("a_pos"))
-    b_start = F.when(F.col("b_strand") == "+", F.col("b_pos")).otherwise(F.col("b_pos") + F.col("b_len"))
+    clear = _ordered(seg_hits, seg_len).filter((F.col("_len") >= min_anchor) & (F.col("mismatches") <= max_mismatches) & ~F.col("contig").isin(*ignore_contigs))
+    pairs = _segment_pairs(clear.select(seg_hits.columns).join(counts, [*READ_KEY, "seg_idx"], "left_semi"), seg_len)
+    ahead = F.when(F.col("a_strand") == "+", F.col("b_pos") - F.col("a_pos")).otherwise(F.col("a_pos") - F.col("b_pos"))
     kind = (
         F.when(F.col("a_contig") != F.col("b_contig"), F.lit("inter_contig"))
-        .when(F.col("a_strand") != F.col("b_strand"), F.lit("inverted"))
-        .when(F.abs(b_start - a_end) >= min_distance, F.lit("distant"))
-        .when((F.col("a_strand") == "+") & (b_start < a_end - seg_len), F.lit("inverted"))
-        .when((F.col("a_strand") == "-") & (b_start > a_end + seg_len), F.lit("inverted"))
+        .when((F.col("a_strand") != F.col("b_strand")) | (ahead < 0), F.lit("inverted"))
+        .when(ahead >= min_distance, F.lit("distant"))
     )
-    return p.select(
-        *READ_KEY, "a_idx", F.col("a_contig").alias("contig1"), a_end.alias("pos1"), F.col("a_strand").alias("strand1"),
-        F.col("b_contig").alias("contig2"), b_start.alias("pos2"), F.col("b_strand").alias("strand2"), kind.alias("kind"),
-    ).filter(F.col("kind").isNotNull())
+    size = (F.col("b_idx") - F.col("a_idx")) * seg_len + F.col("b_len")
+    text = F.substring("seq", F.col("a_idx") * seg_len + 1, size)
+    cands = pairs.withColumn("kind", kind).filter("kind is not null").join(unmapped.select(*READ_KEY, "seq"), READ_KEY).withColumn("size", size).withColumn("text", text)
+    # The other strand of a read shows the same breakpoint with its ends swapped.
+    turn = F.struct("b_contig", "b_pos") < F.struct("a_contig", "a_pos")
+    other = {"+": "-", "-": "+"}
+    ends = {side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("contig", "strand", "pos", "len"))) for side in "ab"}
+    flipped = {side: end.withField("strand", F.when(end["strand"] == "+", other["+"]).otherwise(other["-"])) for side, end in ends.items()}
+    cands = cands.select(
+        *READ_KEY, "kind", "size", F.when(turn, reverse_complement(F.col("text"))).otherwise(F.col("text")).alias("text"),
+        F.when(turn, flipped["b"]).otherwise(ends["a"]).alias("a"), F.when(turn, flipped["a"]).otherwise(ends["b"]).alias("b"),
+    )
+    # Where the whole text would start on the genome, as placed by its first or by its last segment.
+    forward = {side: F.col(f"{side}.strand") == "+" for side in "ab"}
+    starts = {
+        "a": F.when(forward["a"], F.col("a.pos")).otherwise(F.col("a.pos") + F.col("a.len") - F.col("size")),
+        "b": F.when(forward["b"], F.col("b.pos") + F.col("b.len") - F.col("size")).otherwise(F.col("b.pos")),
+    }
+    for side, start in starts.items():
+        cands = cands.withColumn("contig", F.col(f"{side}.contig")).withColumn(f"{side}_start", start)
+        sites = cands.select("contig", f"{side}_start", "size", F.col(f"{side}_start").alias("start")).distinct()
+        bases = _genome_bases(sites, genome, ["contig", f"{side}_start", "size"], F.col("size")).withColumnRenamed("bases", f"{side}_bases")
+        cands = cands.join(bases, ["contig", f"{side}_start", "size"])
+    turned = [F.when(forward[side], F.col(f"{side}_bases")).otherwise(reverse_complement(F.col(f"{side}_bases"))) for side in "ab"]
+
+    @F.pandas_udf("int")
+    def split(read: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+        def place(row):
+            wrong = split_mismatches(*row)
+            return int(wrong.argmin()) if wrong.min() <= max_mismatches else None
+
+        return pd.Series([place(row) for row in zip(read, before, after)], dtype="Int32")
+
+    found = cands.withColumn("at", split("text", *turned)).filter(F.col("at").between(1, F.col("size") - 1))
+    places = [F.when(forward[side], F.col(f"{side}_start") + at).otherwise(F.col(f"{side}_start") + F.col("size") - 1 - at) for side, at in (("a", F.col("at") - 1), ("b", F.col("at")))]
+    return found.select(
+        *READ_KEY, F.col("a.contig").alias("contig1"), places[0].alias("pos1"), F.col("a.strand").alias("strand1"),
+        F.col("b.contig").alias("contig2"), places[1].alias("pos2"), F.col("b.strand").alias("strand2"), "kind",
+    ).distinct()
 
 
 def report_fusions(fusions: DataFrame, best: DataFrame, min_reads: int = 1, max_hits: int = 2, window: int = 100_000) -> DataFrame:
@@ -304,10 +296,10 @@ def stitch_segment_hits(seg_hits: DataFrame, junction_hits: DataFrame, junctions
     """Chain consecutive segment hits of each read into whole-read spliced alignments.
 
     Pieces are plain segment hits (``<len>M``) and junction-spanning hits
-    (``aM gN bM``). Chaining walks segments in genome order, one equi-join
+    (``aM gN bM``, or with a deletion or insertion between). Chaining walks segments in genome order, one equi-join
     per segment: the next piece must start where the chain ends, or a known
     junction, deletion or insertion away (:func:`known_gaps`; ``indels`` as from
-    :func:`find_indels_from_segments`). Every step is materialised, so the
+    :func:`helixframe.operators.gapped.find_indels`). Every step is materialised, so the
     plan of each has the same size however long the reads are.
     """
     segs = unmapped.select(*READ_KEY, F.length("seq").alias("_n")).withColumn(
@@ -321,7 +313,7 @@ def stitch_segment_hits(seg_hits: DataFrame, junction_hits: DataFrame, junctions
              F.concat(F.col("_len").cast("string"), F.lit("M")).alias("cigar"), "mismatches")
     span = junction_hits.join(segs, READ_KEY).select(
         *READ_KEY, "seg_idx", "seg_count", "contig", "strand", F.col("left_pos").alias("start"),
-        (F.col("left_pos") + F.expr("aggregate(transform(regexp_extract_all(cigar, '([0-9]+)[MN]', 1), x -> cast(x AS BIGINT)), 0L, (a, x) -> a + x)")).alias("end"),
+        (F.col("left_pos") + F.expr("aggregate(transform(regexp_extract_all(cigar, '([0-9]+)[MDN]', 1), x -> cast(x AS BIGINT)), 0L, (a, x) -> a + x)")).alias("end"),
         "cigar", "mismatches",
     )
     pieces = plain.unionByName(span).withColumn(
@@ -355,8 +347,8 @@ def stitch_segment_hits(seg_hits: DataFrame, junction_hits: DataFrame, junctions
     ).dropDuplicates([*READ_KEY, "contig", "strand", "pos", "cigar"])
 
 
-def union_hits(transcriptome: DataFrame, genome_hits: DataFrame, spliced: DataFrame, kept: DataFrame) -> DataFrame:
-    """Pool transcriptome, genome and spliced hits per mate; drop repeats on read, place and CIGAR."""
+def union_hits(transcriptome: DataFrame, genome_hits: DataFrame, spliced: DataFrame, kept: DataFrame, gapped: DataFrame | None = None) -> DataFrame:
+    """Pool transcriptome, genome, spliced and gapped hits per mate; drop repeats on read, place and CIGAR."""
     lens = kept.select(*READ_KEY, F.length("seq").alias("_n"))
     g = genome_hits.join(lens, READ_KEY).select(
         *READ_KEY, "contig", "strand", "pos", F.concat(F.col("_n").cast("string"), F.lit("M")).alias("cigar"),
@@ -365,6 +357,8 @@ def union_hits(transcriptome: DataFrame, genome_hits: DataFrame, spliced: DataFr
     t = transcriptome.select(*READ_KEY, "contig", "strand", "pos", "cigar", "mismatches", F.lit("transcriptome").alias("source"))
     s = spliced.select(*READ_KEY, "contig", "strand", "pos", "cigar", "mismatches", F.lit("spliced").alias("source"))
     pooled = t.unionByName(g).unionByName(s)
+    if gapped is not None:
+        pooled = pooled.unionByName(gapped.select(*READ_KEY, "contig", "strand", "pos", "cigar", "mismatches", F.lit("gapped").alias("source")))
     return pooled.groupBy(*READ_KEY, "contig", "strand", "pos", "cigar").agg(
         F.min("mismatches").alias("mismatches"), F.array_sort(F.collect_set("source")).alias("sources")
     )

@@ -67,6 +67,15 @@ def align_segments(
     return hits.select(*keys, "contig", "strand", "pos", "mismatches")
 
 
+def drop_repetitive_segments(seg_hits: DataFrame, max_hits: int = 40) -> DataFrame:
+    """Segment hits without those of segments that land in more than ``max_hits`` places.
+
+    Later searches pair the hits of one read, so this bounds how many pairs a read can make.
+    """
+    clear = seg_hits.groupBy(*READ_KEY, "seg_idx").agg(F.count(F.lit(1)).alias("_hits")).filter(F.col("_hits") <= max_hits)
+    return seg_hits.join(clear.drop("_hits"), [*READ_KEY, "seg_idx"], "left_semi")
+
+
 def merge_unmapped(unmapped: DataFrame, prepared: DataFrame) -> DataFrame:
     """Unmapped reads of both mates in one table, named ``<pair name>/<mate>``."""
     names = prepared.filter(F.col("read_id").isNotNull()).select(*READ_KEY, "pair_name").dropDuplicates(READ_KEY)

@@ -170,14 +170,20 @@ def union_junction_candidates(
 
 
 def junction_flank_library(candidates: DataFrame, genome: DataFrame, flank: int = 25) -> DataFrame:
-    """Genome bases on both sides of each candidate intron, joined into one short target."""
+    """Genome bases on both sides of each candidate intron, joined into one short target.
+
+    Candidates with a column ``inserted`` may be deletions or insertions too; inserted bases
+    (null for the others) go between the two sides.
+    """
     known = contig_lengths(genome).select("contig")
-    c = candidates.join(known, "contig", "left_semi").select("contig", "start_pos", "end_pos")
-    left = c.select(
+    extra = [name for name in ("inserted",) if name in candidates.columns]
+    c = candidates.join(known, "contig", "left_semi").select("contig", "start_pos", "end_pos", *extra)
+    places = c.drop(*extra).distinct() if extra else c
+    left = places.select(
         "contig", "start_pos", "end_pos", F.lit(0).alias("side"),
         F.greatest(F.col("start_pos") - flank, F.lit(0)).alias("start"), F.col("start_pos").alias("end"),
     )
-    right = c.select(
+    right = places.select(
         "contig", "start_pos", "end_pos", F.lit(1).alias("side"), F.col("end_pos").alias("start"),
         (F.col("end_pos") + flank).alias("end"),
     )
@@ -195,35 +201,36 @@ def junction_flank_library(candidates: DataFrame, genome: DataFrame, flank: int
         "start_pos",
         "end_pos",
         F.length(F.coalesce("_l", F.lit(""))).cast("int").alias("junction_offset"),
-        F.concat(F.coalesce("_l", F.lit("")), F.coalesce("_r", F.lit(""))).alias("seq"),
+        F.concat(F.coalesce("_l", F.lit("")), *(F.coalesce(name, F.lit("")) for name in extra), F.coalesce("_r", F.lit(""))).alias("seq"),
+        *extra,
     )
 
 
-def align_to_junctions(segments: DataFrame, library: DataFrame, min_anchor: int = 8, max_mismatches: int = 2) -> DataFrame:
-    """Segments placed across candidate junctions, lifted to split genome blocks."""
-    targets = library.select(
-        F.concat_ws(":", "contig", F.col("start_pos").cast("string"), F.col("end_pos").cast("string")).alias("contig"),
-        F.lit(0).cast("bigint").alias("tile_start"),
-        "seq",
+def align_to_junctions(segments: DataFrame, library: DataFrame, min_anchor: int = 8, max_mismatches: int = 2, min_intron: int = 0) -> DataFrame:
+    """Segments placed across candidate junctions, lifted to split genome blocks.
+
+    Candidates under ``min_intron`` bases are deletions, those with ``inserted`` bases insertions.
+    """
+    inserted = F.col("inserted") if "inserted" in library.columns else F.lit(None).cast("string")
+    lib = library.select(
+        F.concat_ws(":", "contig", F.col("start_pos").cast("string"), F.col("end_pos").cast("string"), inserted).alias("_id"),
+        F.col("contig").alias("g_contig"), "start_pos", "end_pos", "junction_offset", F.coalesce(F.length(inserted), F.lit(0)).alias("_added"), "seq",
     )
+    targets = lib.select(F.col("_id").alias("contig"), F.lit(0).cast("bigint").alias("tile_start"), "seq")
     keys = [*READ_KEY, "seg_idx"]
     hits = align_ungapped(segments, keys, targets, max_mismatches)
-    lib = library.select(
-        F.concat_ws(":", "contig", F.col("start_pos").cast("string"), F.col("end_pos").cast("string")).alias("_id"),
-        F.col("contig").alias("g_contig"), "start_pos", "end_pos", "junction_offset",
-    )
-    j = hits.join(lib, hits["contig"] == lib["_id"])
-    o, m, jo = F.col("pos"), F.col("n"), F.col("junction_offset")
-    j = j.filter((o <= jo - min_anchor) & (o + m >= jo + min_anchor))
-    left = jo - o
-    right = o + m - jo
+    j = hits.join(lib.drop("seq"), F.col("contig") == F.col("_id"))
+    left = F.col("junction_offset") - F.col("pos")
+    right = F.col("pos") + F.col("n") - F.col("junction_offset") - F.col("_added")
+    j = j.filter((left >= min_anchor) & (right >= min_anchor))
+    gap = F.col("end_pos") - F.col("start_pos")
+    change = F.when(F.col("_added") > 0, F.concat("_added", F.lit("I"))).otherwise(F.concat(gap.cast("string"), F.when(gap < min_intron, "D").otherwise("N")))
     out = j.select(
         *keys,
         F.col("g_contig").alias("contig"),
         "strand",
         (F.col("start_pos") - left).alias("left_pos"),
-        F.concat(left.cast("string"), F.lit("M"), (F.col("end_pos") - F.col("start_pos")).cast("string"), F.lit("N"),
-                 right.cast("string"), F.lit("M")).alias("cigar"),
+        F.concat(left.cast("string"), F.lit("M"), change, right.cast("string"), F.lit("M")).alias("cigar"),
         "mismatches",
     )
     return out.groupBy(*keys, "contig", "strand", "left_pos", "cigar").agg(F.min("mismatches").alias("mismatches"))

@@ -1,8 +1,8 @@
 """Spliced alignment end to end, the discoveries along the way, and expression from reads.
 
 The stages follow the classic order: transcriptome search, genome search,
-segment search for the reads still unmapped, junction discovery (segments,
-coverage islands, annotation, user lists), junction-spanning segment search,
+segment search for the reads still unmapped, whole-read alignment with gaps, junction discovery (segments,
+coverage islands, annotation, user lists), segment search across junctions and indels,
 chaining, pooling and the per-read cap. Each stage's result is materialised
 once so that later stages and reports reuse it.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from helixframe import __version__
 from helixframe.functions.cigar import with_cigar_walk
 from helixframe.functions.sequence import reverse_complement
-from helixframe.operators import annotation, discovery, external, genome as genome_ops, records, search, splice
+from helixframe.operators import annotation, discovery, external, gapped, genome as genome_ops, records, search, splice
 from helixframe.operators.align import best_hits
 from helixframe.plans.alignment_search import genome, kept_reads, seed_index
+from helixframe.session import cut_lineage
 from helixframe.sources.stages import stored_stage
 from helixframe.sources.tables import load, table_path
 
@@ -43,14 +44,14 @@ class SplicedStages:
     finished stage, also in a new session.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(self, spark: SparkSession, data_dir: str, max_edits: int = 2):
+        self.spark, self.data_dir, self.max_edits = spark, data_dir, max_edits
         self._cache: dict[str, DataFrame] = {}
 
     def _stage(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             inputs = [table_path(self.data_dir, table) for table in INPUTS]
-            self._cache[name] = stored_stage(self.spark, f"spliced-{name}", inputs, f"version={__version__}", build)
+            self._cache[name] = stored_stage(self.spark, f"spliced-{name}", inputs, f"version={__version__} edits={self.max_edits}", build)
         return self._cache[name]
 
     @property
@@ -69,6 +70,10 @@ class SplicedStages:
     def exons(self) -> DataFrame:
         return self._stage("exons", lambda: annotation.read_gtf_exons(load(self.spark, self.data_dir, "gtf_records")))
 
+    @property
+    def known(self) -> DataFrame:
+        return genome_ops.read_known_variants(load(self.spark, self.data_dir, "known_variants"), load(self.spark, self.data_dir, "genome_fasta"))[0]
+
     @property
     def transcripts(self) -> DataFrame:
         return self._stage("transcripts", lambda: splice.build_transcriptome(self.exons, self.genome)[0])
@@ -92,7 +97,7 @@ class SplicedStages:
     @property
     def seg_hits(self) -> DataFrame:
         def build():
-            hits = search.align_segments(self.unmapped, self.genome, self.index)
+            hits = search.drop_repetitive_segments(search.align_segments(self.unmapped, self.genome, self.index))
             lens = self.segments.select(*READ_KEY, "seg_idx", F.length("seq").alias("seg_len"))
             return hits.join(lens, [*READ_KEY, "seg_idx"])
 
@@ -102,9 +107,18 @@ class SplicedStages:
     def segment_junctions(self) -> DataFrame:
         return self._stage("segment_junctions", lambda: discovery.find_junctions_from_segments(self.seg_hits, self.unmapped, self.genome))
 
+    @property
+    def gapped_hits(self) -> DataFrame:
+        return self._stage("gapped_hits", lambda: gapped.align_gapped(self.unmapped, self.seg_hits, self.genome, max_edits=self.max_edits))
+
     @property
     def segment_indels(self) -> DataFrame:
-        return self._stage("segment_indels", lambda: discovery.find_indels_from_segments(self.seg_hits, self.unmapped))
+        return self._stage("segment_indels", lambda: gapped.find_indels(self.gapped_hits, self.unmapped, self.genome))
+
+    @property
+    def fusions(self) -> DataFrame:
+        """Breakpoints that reads without a whole-read placement show."""
+        return self._stage("fusions", lambda: discovery.find_fusions(self.seg_hits, search.unmapped_reads(self.unmapped, self.gapped_hits), self.genome))
 
     @property
     def coverage_junctions(self) -> DataFrame:
@@ -117,25 +131,29 @@ class SplicedStages:
     @property
     def candidates(self) -> DataFrame:
         def build():
-            known, _ = genome_ops.read_known_variants(
-                load(self.spark, self.data_dir, "known_variants"), load(self.spark, self.data_dir, "genome_fasta")
-            )
             annotated = annotation.annotation_junctions(self.exons, warn=False)
             novel = self.segment_junctions.select("contig", "start_pos", "end_pos").unionByName(
                 self.coverage_junctions.select("contig", "start_pos", "end_pos")
             )
-            return splice.union_junction_candidates(known, annotated, novel)
+            return splice.union_junction_candidates(self.known, annotated, novel)
 
         return self._stage("candidates", build)
 
     @property
     def library(self) -> DataFrame:
-        return self._stage("library", lambda: splice.junction_flank_library(self.candidates, self.genome))
+        """Flanks of all candidate junctions, and of the indels found in other reads."""
+        def build():
+            places = ["contig", "start_pos", "end_pos"]
+            changes = self.candidates.select(*places, F.lit(None).cast("string").alias("inserted")).unionByName(self.segment_indels.select(*places, "inserted"))
+            return splice.junction_flank_library(changes.distinct(), self.genome)
+
+        return self._stage("library", build)
 
     @property
     def junction_hits(self) -> DataFrame:
         return self._stage(
-            "junction_hits", lambda: splice.align_to_junctions(self.segments, self.library, min_anchor=STITCH_MIN_ANCHOR)
+            "junction_hits",
+            lambda: splice.align_to_junctions(self.segments, self.library, min_anchor=STITCH_MIN_ANCHOR, min_intron=discovery.MIN_INTRON),
         )
 
     @property
@@ -147,12 +165,15 @@ class SplicedStages:
 
     @property
     def pooled(self) -> DataFrame:
-        return self._stage("pooled", lambda: discovery.union_hits(self.tx_hits, self.genome_hits, self.stitched, self.kept))
+        return self._stage("pooled", lambda: discovery.union_hits(self.tx_hits, self.genome_hits, self.stitched, self.kept, self.gapped_hits))
 
     @property
     def accepted(self) -> DataFrame:
         def build():
-            scored = self.pooled.withColumn("score", F.col("mismatches") * -6)
+            # Bases in gaps cost less than mismatches, but every gap costs by itself.
+            gaps = F.regexp_extract_all("cigar", F.lit("([0-9]+)[ID]"), F.lit(1))
+            penalty = F.aggregate(gaps, F.lit(0), lambda total, n: total + gapped.GAP_OPEN + gapped.GAP_EXTEND * n.cast("int"))
+            scored = self.pooled.withColumn("score", -(F.col("mismatches") * gapped.MISMATCH + penalty))
             best = best_hits(scored.withColumn("_pos", F.col("pos")), READ_KEY, max_hits=20)
             return best.join(scored, [*READ_KEY, "contig", "strand", "pos", "score"]).dropDuplicates(
                 [*READ_KEY, "contig", "strand", "pos", "cigar"]
@@ -206,27 +227,58 @@ class SplicedStages:
         )
 
 
+class TableStages(SplicedStages):
+    """The same stages over prepared reads and genome tiles given as tables, without annotation or known variants.
+
+    ``kept`` has ``sample_id, read_id, mate, seq, qual``. Stages are materialised for this run only.
+    """
+
+    def __init__(self, kept: DataFrame, genome: DataFrame, max_edits: int = 2):
+        super().__init__(kept.sparkSession, "", max_edits)
+        self._tables = {"kept": kept, "genome": genome}
+
+    def _stage(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = cut_lineage(self._tables[name] if name in self._tables else build())
+        return self._cache[name]
+
+    @property
+    def genome(self) -> DataFrame:
+        return self._stage("genome", None)
+
+    @property
+    def index(self) -> None:
+        return None
+
+    @property
+    def exons(self) -> DataFrame:
+        return self.spark.createDataFrame([], "gene_id string, transcript_id string, contig string, strand string, exon_start long, exon_end long, exon_rank int")
+
+    @property
+    def known(self) -> DataFrame:
+        return self.spark.createDataFrame([], "kind string, contig string, start_pos long, end_pos long")
+
+
 def find_junctions_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Introns where segments of one read land an intron apart, ends fixed by splice motifs."""
     return SplicedStages(spark, data_dir).segment_junctions
 
 
 def find_indels_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short insertions and deletions where adjacent segments land a few bases off."""
-    st = SplicedStages(spark, data_dir)
-    return st.segment_indels
+    """Short insertions and deletions, found by aligning whole reads around the places where their segments land."""
+    return SplicedStages(spark, data_dir).segment_indels
 
 
 def find_fusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads whose segments land on different contigs, inverted or far apart (chrM skipped)."""
-    return discovery.find_fusions(SplicedStages(spark, data_dir).seg_hits)
+    """Reads whose parts lie on different contigs, inverted or far apart (chrM skipped), with their breakpoints."""
+    return SplicedStages(spark, data_dir).fusions
 
 
 def report_fusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spanning reads and pairs per fusion breakpoint."""
     st = SplicedStages(spark, data_dir)
     best = search.best_hits_per_read(st.genome_hits)
-    return discovery.report_fusions(discovery.find_fusions(st.seg_hits), best)
+    return discovery.report_fusions(st.fusions, best)
 
 
 def coverage_search_junctions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helixframe.operators import discovery, external, search, splice
+from helixframe.operators import discovery, external, gapped, search, splice
 from helixframe.plans import spliced_pipeline
 
 COMP = str.maketrans("ACGT", "TGCA")
@@ -75,17 +75,52 @@ def test_per_sample_hook_counts(spark, sf0001):
     assert got == want
 
 
-def test_insertion_is_the_same_from_both_strands(spark):
-    """A made-up read with CC inserted between its segments, as read and reverse-complemented."""
-    left, right = "ACGTTGCAAC" * 2 + "ACGTT", "GGATCTTAGC" * 2 + "GGATC"
-    read = left + "CC" + right[:-2]
-    rows = [(1, 1, 1, read), (1, 2, 1, read.translate(COMP)[::-1])]
-    unmapped = spark.createDataFrame(rows, "sample_id int, read_id long, mate int, seq string")
-    # Both segments hold 25 read bases; the right one lands two bases early.
-    hits = [(1, 1, 1, 0, "c1", "+", 100), (1, 1, 1, 1, "c1", "+", 123), (1, 2, 1, 0, "c1", "-", 123), (1, 2, 1, 1, "c1", "-", 100)]
-    hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")
-    found = discovery.find_indels_from_segments(hits, unmapped).collect()
-    assert [(r.kind, r.start_pos, r.inserted, r.reads) for r in found] == [("insertion", 123, read[23:25], 2)]
+def _search(spark, contigs, reads):
+    """Genome tiles, the reads that have no ungapped place, and their segments' hits."""
+    genome = spark.createDataFrame([(c, i, 0, seq) for i, (c, seq) in enumerate(contigs.items())], "contig string, contig_rank int, tile_start long, seq string")
+    kept = spark.createDataFrame([(1, i, 1, seq, "I" * len(seq)) for i, seq in enumerate(reads)], "sample_id int, read_id long, mate int, seq string, qual string")
+    unmapped = search.unmapped_reads(kept, search.align_reads_unspliced(kept, genome))
+    return genome, unmapped, search.align_segments(unmapped, genome)
+
+
+def _random_bases(seed, n):
+    rng = random.Random(seed)
+    return "".join(rng.choice("ACGT") for _ in range(n))
+
+
+def test_every_read_over_an_indel_is_placed_whole(spark):
+    """Made-up reads from both strands, with a change of two bases anywhere but near their ends."""
+    contig = _random_bases(3, 3000)
+    changes = {"deletion": (contig[:1000] + contig[1002:], 1000), "insertion": (contig[:2000] + "GG" + contig[2000:], 2000)}
+    reads, wanted = [], {}
+    for kind, (changed, at) in changes.items():
+        stretches = [changed[at - before : at - before + 100] for before in range(25, 74)]
+        reads += stretches + [seq.translate(COMP)[::-1] for seq in stretches]
+        wanted[kind] = 2 * len(stretches)
+    genome, unmapped, seg_hits = _search(spark, {"c1": contig}, reads)
+    hits = gapped.align_gapped(unmapped, seg_hits, genome).collect()
+    assert sorted(r.read_id for r in hits) == list(range(len(reads)))
+    assert all(r.edits == 2 and r.mismatches == 0 and ("2D" in r.cigar or "2I" in r.cigar) for r in hits)
+    found = gapped.find_indels(spark.createDataFrame(hits), unmapped, genome).collect()
+    assert {r.kind: r.reads for r in found} == wanted and len(found) == 2
+    for r in found:
+        assert contig[: r.start_pos] + (r.inserted or "") + contig[r.end_pos :] == changes[r.kind][0]
+
+
+def test_reads_over_a_fusion_name_one_breakpoint(spark):
+    """Two made-up contigs joined, the second turned round; reads of both strands with a wrong base here and there."""
+    one, two = _random_bases(5, 1500), _random_bases(6, 1500)
+    joined = one[:700] + two[:900].translate(COMP)[::-1]
+    reads = [joined[start : start + 100] for start in range(620, 681)]
+    reads = [seq[:5] + "ACGT"["CGTA".index(seq[5])] + seq[6:] if i % 7 == 0 else seq for i, seq in enumerate(reads)]
+    reads += [seq.translate(COMP)[::-1] for seq in reads]
+    genome, unmapped, seg_hits = _search(spark, {"c1": one, "c2": two}, reads)
+    found = discovery.find_fusions(seg_hits, unmapped, genome)
+    places = {(r.contig1, r.pos1, r.strand1, r.contig2, r.pos2, r.strand2) for r in found.collect()}
+    assert len(places) == 1 and found.select("read_id").distinct().count() > len(reads) / 2
+    contig1, pos1, strand1, contig2, pos2, strand2 = places.pop()
+    # Bases that both contigs share at the break may count to either side.
+    assert (contig1, strand1, contig2, strand2) == ("c1", "+", "c2", "-") and abs(pos1 - 699) <= 3 and pos1 - 699 == 899 - pos2
 
 
 def test_breakpoint_stays_when_no_pair_is_near(spark):
@@ -127,14 +162,24 @@ def test_chains_cross_known_insertions_and_deletions(spark):
     reads = spark.createDataFrame([(1, 1, 1, "A" * 250), (1, 2, 1, "T" * 250)], f"{key}, seq string")
     spans = spark.createDataFrame([], f"{key}, seg_idx int, contig string, strand string, left_pos long, cigar string, mismatches int")
     none = spark.createDataFrame([], "contig string, start_pos long, end_pos long")
-    indels = discovery.find_indels_from_segments(hits, reads)
+    indels = [("insertion", "c1", 148, 148, "AA"), ("deletion", "c1", 223, 226, None)]
+    indels = spark.createDataFrame(indels, "kind string, contig string, start_pos long, end_pos long, inserted string")
     found = discovery.stitch_segment_hits(hits, spans, none, reads, indels=indels).collect()
     assert sorted((r.read_id, r.pos, r.cigar) for r in found) == [(n, 100, "48M2I75M3D125M") for n in (1, 2)]
 
 
 def test_segments_with_many_hits_make_no_fusion(spark):
     schema = "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long, mismatches int"
+    one, two = _random_bases(1, 200), _random_bases(2, 3000)
     clear = [(1, 1, 1, 0, "c1", "+", 100, 0), (1, 1, 1, 1, "c2", "+", 900, 0)]
     repeats = [(1, 2, 1, 0, "c1", "+", 100, 0), *((1, 2, 1, 1, "c2", "+", 1000 * i, 0) for i in range(3))]
-    found = discovery.find_fusions(spark.createDataFrame(clear + repeats, schema)).collect()
-    assert [(r.read_id, r.pos1, r.pos2, r.kind) for r in found] == [(1, 125, 900, "inter_contig")]
+    genome = spark.createDataFrame([("c1", 0, 0, one), ("c2", 1, 0, two)], "contig string, contig_rank int, tile_start long, seq string")
+    reads = spark.createDataFrame([(1, i, 1, one[100:125] + two[900:925]) for i in (1, 2)], "sample_id int, read_id long, mate int, seq string")
+    found = discovery.find_fusions(spark.createDataFrame(clear + repeats, schema), reads, genome).collect()
+    assert [(r.read_id, r.kind) for r in found] == [(1, "inter_contig")] and abs(found[0].pos1 - 124) <= 3 and found[0].pos2 - 900 == found[0].pos1 - 124
+
+
+def test_segments_in_very_many_places_are_left_out(spark):
+    hits = [(1, 1, 1, seg, "c1", "+", 50 * at) for seg, count in ((0, 4), (1, 5)) for at in range(count)]
+    hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")
+    assert {(r.seg_idx, r["count"]) for r in search.drop_repetitive_segments(hits, 4).groupBy("seg_idx").count().collect()} == {(0, 4)}

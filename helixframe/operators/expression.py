@@ -11,6 +11,8 @@ equi-join plus a range test, with no ranking over candidates.
 
 from __future__ import annotations
 
+import math
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,8 +129,41 @@ def gene_fpkm_matrix(assigned: DataFrame, genes: DataFrame, n_samples: int = 6)
 
 
 def gene_fpkm_wide(matrix: DataFrame, n_samples: int = 6) -> DataFrame:
-    """The matrix pivoted: one row per gene, one FPKM column per experiment."""
-    return matrix.groupBy("gene_idx").pivot("sample_id", list(range(1, n_samples + 1))).agg(F.first("fpkm"))
+    """The matrix pivoted: one row per gene, a column ``fpkm_<i>`` for every experiment, 0 where it has no row."""
+    samples = range(1, n_samples + 1)
+    return matrix.groupBy("gene_idx").agg(*(F.coalesce(F.max(F.when(F.col("sample_id") == i, F.col("fpkm"))), F.lit(0.0)).alias(f"fpkm_{i}") for i in samples))
+
+
+def differential_expression(coverage: DataFrame) -> DataFrame:
+    """Test every gene for a change between every two experiments, by its share of all their coverage.
+
+    ``coverage`` has ``gene_idx, sample_id, coverage``; genes without coverage of zero or more in both are left out,
+    as are those that cannot differ. ``z`` is the difference of shares in standard errors, ``p_value`` its two-sided
+    normal probability (0 below 1e-300), ``q_value`` the least share of false discoveries among all genes reported with it.
+
+    The ranks behind that run over the genes of one pair of experiments, which the annotation bounds.
+    """
+    counted = coverage.filter(F.col("coverage") >= 0)
+    one, two = (counted.select("gene_idx", F.col("sample_id").alias(f"sample_{side}"), F.col("coverage").cast("double").alias(f"x_{side}")) for side in "ab")
+    pair = ["sample_a", "sample_b"]
+    both = one.join(two, "gene_idx").filter("sample_a < sample_b")
+    both = both.join(both.groupBy(*pair).agg(F.sum("x_a").alias("n_a"), F.sum("x_b").alias("n_b")), pair)
+    shares = {side: F.try_divide(F.col(f"x_{side}"), F.col(f"n_{side}")) for side in "ab"}
+    share = F.try_divide(F.col("x_a") + F.col("x_b"), F.col("n_a") + F.col("n_b"))
+    spread = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1.0), F.col("n_a")) + F.try_divide(F.lit(1.0), F.col("n_b"))))
+
+    @F.pandas_udf("double")
+    def two_sided(z: pd.Series) -> pd.Series:
+        chance = z.map(lambda value: math.erfc(abs(value) / math.sqrt(2)))
+        return chance.where(chance >= 1e-300, 0.0)
+
+    tested = both.withColumn("z", F.try_divide(shares["b"] - shares["a"], spread)).filter(F.col("z").isNotNull() & ~F.isnan("z"))
+    tested = tested.withColumn("log2_fold", F.when((F.col("x_a") > 0) & (F.col("x_b") > 0), F.log2(shares["b"] / shares["a"]))).withColumn("p_value", two_sided("z"))
+    by_chance = Window.partitionBy(*pair).orderBy("p_value")
+    found = F.count(F.lit(1)).over(by_chance.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tested = tested.withColumn("_q", F.col("p_value") * F.count(F.lit(1)).over(Window.partitionBy(*pair)) / found)
+    q_value = F.least(F.lit(1.0), F.min("_q").over(by_chance.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+    return tested.select("gene_idx", *pair, "log2_fold", "z", "p_value", q_value.alias("q_value"))
 
 
 def coverage_vs_fpkm(matrix: DataFrame, coverage: DataFrame) -> DataFrame:

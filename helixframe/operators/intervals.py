@@ -79,6 +79,19 @@ def sweep_runs(
     ).drop("_run")
 
 
+def depth_runs(intervals: DataFrame, group_cols: Sequence[str], weight_col: str, bin_size: int = SWEEP_BIN) -> DataFrame:
+    """Maximal runs of one positive depth, ``start_pos, end_pos, depth``, of weighted ``(group, start, end)`` intervals."""
+    group_cols = list(group_cols)
+    changes = interval_events(intervals, group_cols, weight_col).groupBy(*group_cols, "coord").agg(F.sum("delta").alias("delta")).filter("delta <> 0")
+    depth = binned_running_sum(changes, group_cols, ["coord"], "delta", "depth", "coord", bin_size).withColumn("_bin", F.floor(F.col("coord") / bin_size))
+    # A run ends at the next change, which the last one of a bin finds in the next bin that has any.
+    inside = F.lead("coord").over(Window.partitionBy(*group_cols, "_bin").orderBy("coord"))
+    later = F.lead("_first").over(Window.partitionBy(*group_cols).orderBy("_bin"))
+    firsts = depth.groupBy(*group_cols, "_bin").agg(F.min("coord").alias("_first")).withColumn("_later", later).drop("_first")
+    runs = depth.withColumn("_next", inside).join(firsts, [*group_cols, "_bin"])
+    return runs.filter("depth > 0").select(*group_cols, F.col("coord").alias("start_pos"), F.coalesce("_next", "_later").alias("end_pos"), "depth")
+
+
 def interval_events(intervals: DataFrame, group_cols: Sequence[str], weight_col: str | None = None) -> DataFrame:
     """Start (+w) and end (-w) events of ``(group, start, end)`` intervals."""
     w = F.col(weight_col) if weight_col else F.lit(1).cast("long")

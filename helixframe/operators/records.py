@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from helixframe.functions.cigar import ALIGNED_OPS, cigar_ok, cigar_ops, ref_length, with_cigar_walk
 from helixframe.functions.sequence import flag_set, reverse_complement, row_fingerprint
-from helixframe.operators.intervals import explode_bins, interval_events, merge_overlapping, sweep_runs
+from helixframe.operators.intervals import depth_runs, explode_bins, interval_events, merge_overlapping, sweep_runs
 from helixframe.operators.joins import broadcast_if_small
 from helixframe.operators.ranking import global_rank
+from helixframe.session import cut_lineage
 
 # Optional fields written first, in this order, by the aligner's convention;
 # other tags follow by name.
@@ -251,6 +252,47 @@ def coverage_islands(alignments: DataFrame) -> DataFrame:
     )
 
 
+def coverage_track(alignments: DataFrame) -> DataFrame:
+    """Read depth along the genome: maximal runs of equal depth per experiment and contig, uncovered ones left out."""
+    blocks = aligned_blocks(primary_aligned(alignments)).filter(F.col("end") > F.col("start"))
+    weighted = blocks.groupBy("sample_id", "contig", "start", "end").agg(F.count(F.lit(1)).alias("_w"))
+    return depth_runs(weighted, ["sample_id", "contig"], "_w")
+
+
+def merged_locus_expression(alignments: DataFrame, exons: DataFrame, bin_size: int = 10_000) -> DataFrame:
+    """One catalogue of expressed loci for all experiments, each quantified in every experiment.
+
+    Spans of records of any experiment that share a base form a locus. ``covered`` counts its bases under
+    an aligned block, ``fragments`` an experiment's read names in it, ``fpkm`` relates both to all of the experiment's read names.
+    ``annotated`` loci share a base with an exon. Repeated rows change nothing.
+    """
+    rows = primary_aligned(alignments).select("sample_id", "qname", "rname", "pos", "cigar")
+    spans = rows.select("sample_id", "qname", F.col("rname").alias("contig"), (F.col("pos") - 1).alias("start"), (F.col("pos") - 1 + ref_length(cigar_ops(F.col("cigar")))).alias("end")).filter("end > start")
+    loci = cut_lineage(merge_overlapping(spans, ["contig"], touching_joins=False).select("contig", "start_pos", "end_pos"))
+    binned = explode_bins(loci, "start_pos", "end_pos", bin_size)
+    place = ["contig", "start_pos", "end_pos"]
+
+    def in_locus(points: DataFrame) -> DataFrame:
+        """Rows with ``contig, start`` and the locus that holds them."""
+        keyed = points.withColumn("bin", F.floor(F.col("start") / bin_size))
+        return keyed.join(binned, ["contig", "bin"]).filter((F.col("start_pos") <= F.col("start")) & (F.col("start") < F.col("end_pos")))
+
+    islands = merge_overlapping(aligned_blocks(rows, keep=()), ["contig"], touching_joins=False)
+    covered = in_locus(islands.select("contig", F.col("start_pos").alias("start"), F.col("end_pos").alias("end"))).groupBy(*place).agg(F.sum(F.col("end") - F.col("start")).alias("covered"))
+    counts = in_locus(spans).groupBy(*place, "sample_id").agg(F.count_distinct("qname").alias("fragments"))
+    in_exons = explode_bins(exons.select(F.col("contig"), "exon_start", "exon_end").distinct(), "exon_start", "exon_end", bin_size)
+    annotated = binned.join(in_exons, ["contig", "bin"]).filter((F.col("exon_start") < F.col("end_pos")) & (F.col("start_pos") < F.col("exon_end"))).select(*place, F.lit(True).alias("annotated")).distinct()
+    totals = rows.groupBy("sample_id").agg(F.count_distinct("qname").alias("total"))
+    samples = [row.sample_id for row in totals.select("sample_id").collect()]
+    every = loci.withColumn("sample_id", F.explode(F.array(*map(F.lit, samples)).cast("array<int>")))
+    found = every.join(covered, place).join(counts, [*place, "sample_id"], "left").join(annotated, place, "left").join(totals, "sample_id")
+    fragments = F.coalesce("fragments", F.lit(0))
+    return found.select(
+        *place, "sample_id", F.coalesce("annotated", F.lit(False)).alias("annotated"), "covered", fragments.alias("fragments"),
+        F.try_divide(F.lit(1e9) * fragments, F.col("covered") * F.col("total")).alias("fpkm"),
+    )
+
+
 # ---------------------------------------------------------------- tags
 
 

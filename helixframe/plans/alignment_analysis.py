@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.operators import annotation, records
+from helixframe.operators import annotation, duplicates, pileup, records
+from helixframe.plans.alignment_search import genome
 from helixframe.sources.sam import read_sequence_dictionary
 from helixframe.sources.tables import load
 
@@ -106,3 +107,28 @@ def count_reads_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
 def exon_inclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of transcripts that keep each skippable exon, per experiment."""
     return annotation.exon_inclusion(_alns(spark, data_dir), _exons(spark, data_dir))
+
+
+def write_coverage_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read depth of every experiment along the genome, as runs of equal depth."""
+    return records.coverage_track(_alns(spark, data_dir))
+
+
+def merged_locus_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expressed loci of all experiments together, each quantified in every experiment."""
+    return records.merged_locus_expression(_alns(spark, data_dir), _exons(spark, data_dir))
+
+
+def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragments that are copies of one molecule, and which copy to keep."""
+    return duplicates.mark_duplicates(_alns(spark, data_dir))
+
+
+def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-base variants of every experiment against the genome."""
+    return pileup.call_variants(_alns(spark, data_dir), genome(spark, data_dir))
+
+
+def recalibrate_qualities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base qualities by the error rates that aligned reads really show."""
+    return pileup.recalibrated_qualities(_alns(spark, data_dir), genome(spark, data_dir))

@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.operators import annotation, genome as genome_ops, reads as reads_ops, records, sorting
-from helixframe.plans import alignment_search, expression_files, spliced_pipeline, spliced_search
+from helixframe.operators import annotation, duplicates, genome as genome_ops, pileup, reads as reads_ops, records, sorting, splice
+from helixframe.plans import alignment_search, expression_files, genome_files, spliced_pipeline, spliced_search
 from helixframe.sinks import text
 from helixframe.sources.fasta import read_fasta_genome
 from helixframe.sources.sam import read_sequence_dictionary, sam_line
@@ -96,3 +96,34 @@ def write_genome_header(spark: SparkSession, data_dir: str, out_file: str, work_
     """The genome's SAM header with a closing ``@PG`` line."""
     lines = genome_ops.sam_header_lines(read_fasta_genome(load(spark, data_dir, "genome_fasta")))
     text.write_sam_header(lines, out_file, work_folder, program, command)
+
+
+def store_marked_duplicates(spark: SparkSession, data_dir: str, out: str) -> None:
+    """All alignments as a table, with the duplicate flag set on copies of one molecule only."""
+    alns = load(spark, data_dir, "alignments")
+    text.store_table(duplicates.with_duplicate_flags(alns, duplicates.mark_duplicates(alns)), out)
+
+
+def store_recalibrated_alignments(spark: SparkSession, data_dir: str, out: str) -> None:
+    """All alignments as a table, with the qualities that their bases earn."""
+    alns = load(spark, data_dir, "alignments")
+    text.store_table(pileup.with_new_qualities(alns, pileup.recalibrated_qualities(alns, alignment_search.genome(spark, data_dir))), out)
+
+
+def store_seed_index(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Every 20-base window of the genome with its place and count, as a table."""
+    text.store_table(genome_files.build_seed_index(spark, data_dir), out)
+
+
+def store_set_aside_inputs(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Known variants and transcripts that can't be used, in ``out/variants`` and ``out/transcripts``."""
+    _, variants = genome_ops.read_known_variants(load(spark, data_dir, "known_variants"), load(spark, data_dir, "genome_fasta"))
+    exons = annotation.read_gtf_exons(load(spark, data_dir, "gtf_records"))
+    _, transcripts = splice.build_transcriptome(exons, alignment_search.genome(spark, data_dir))
+    for name, rows in (("variants", variants), ("transcripts", transcripts)):
+        text.store_table(rows, os.path.join(out, name))
+
+
+def write_coverage_tracks(spark: SparkSession, data_dir: str, out: str) -> None:
+    """One tab-separated depth track per experiment, ordered by contig and position."""
+    text.write_depth_tracks(records.coverage_track(load(spark, data_dir, "alignments")), out)

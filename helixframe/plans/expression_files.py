@@ -53,3 +53,13 @@ def coverage_vs_fpkm(spark: SparkSession, data_dir: str) -> DataFrame:
 def fpkm_coverage_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, how well coverage agrees with FPKM (Pearson and Spearman)."""
     return expression.fpkm_coverage_correlation(coverage_vs_fpkm(spark, data_dir), N_SAMPLES)
+
+
+def gene_fpkm_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per gene with an FPKM column for every experiment."""
+    return expression.gene_fpkm_wide(gene_fpkm_matrix(spark, data_dir), N_SAMPLES)
+
+
+def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes whose share of the coverage differs between two experiments, with false-discovery control."""
+    return expression.differential_expression(read_coverage_matrix(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from helixframe import __version__
 from helixframe.functions.cigar import with_cigar_walk
 from helixframe.functions.sequence import reverse_complement
-from helixframe.operators import annotation, discovery, external, gapped, genome as genome_ops, records, search, splice
+from helixframe.operators import annotation, discovery, external, gapped, genome as genome_ops, pairing, read_ends, records, search, splice
 from helixframe.operators.align import best_hits
 from helixframe.plans.alignment_search import genome, kept_reads, seed_index
 from helixframe.session import cut_lineage
@@ -128,14 +128,21 @@ class SplicedStages:
 
         return self._stage("coverage_junctions", build)
 
+    @property
+    def end_junctions(self) -> DataFrame:
+        return self._stage("end_junctions", lambda: read_ends.find_junctions_at_ends(self.seg_hits, search.unmapped_reads(self.unmapped, self.gapped_hits), self.genome))
+
+    @property
+    def novel_junctions(self) -> DataFrame:
+        """Introns found by any of the searches, without their support."""
+        columns = ["contig", "start_pos", "end_pos", "strand"]
+        return self.segment_junctions.select(columns).unionByName(self.coverage_junctions.select(columns)).unionByName(self.end_junctions.select(columns))
+
     @property
     def candidates(self) -> DataFrame:
         def build():
             annotated = annotation.annotation_junctions(self.exons, warn=False)
-            novel = self.segment_junctions.select("contig", "start_pos", "end_pos").unionByName(
-                self.coverage_junctions.select("contig", "start_pos", "end_pos")
-            )
-            return splice.union_junction_candidates(self.known, annotated, novel)
+            return splice.union_junction_candidates(self.known, annotated, self.novel_junctions)
 
         return self._stage("candidates", build)
 
@@ -173,7 +180,8 @@ class SplicedStages:
             # Bases in gaps cost less than mismatches, but every gap costs by itself.
             gaps = F.regexp_extract_all("cigar", F.lit("([0-9]+)[ID]"), F.lit(1))
             penalty = F.aggregate(gaps, F.lit(0), lambda total, n: total + gapped.GAP_OPEN + gapped.GAP_EXTEND * n.cast("int"))
-            scored = self.pooled.withColumn("score", -(F.col("mismatches") * gapped.MISMATCH + penalty))
+            scored = self.pooled.withColumn("cost", F.col("mismatches") * gapped.MISMATCH + penalty)
+            scored = cut_lineage(pairing.place_pairs(scored, "cost").withColumn("score", -F.col("cost")))
             best = best_hits(scored.withColumn("_pos", F.col("pos")), READ_KEY, max_hits=20)
             return best.join(scored, [*READ_KEY, "contig", "strand", "pos", "score"]).dropDuplicates(
                 [*READ_KEY, "contig", "strand", "pos", "cigar"]
@@ -188,7 +196,7 @@ class SplicedStages:
         """
         place = ["contig", "start_pos", "end_pos"]
         annotated = annotation.annotation_junctions(self.exons, warn=False).select(*place, "strand", F.lit(0).alias("order"))
-        found = self.segment_junctions.unionByName(self.coverage_junctions, allowMissingColumns=True).select(*place, "strand", F.lit(1).alias("order"))
+        found = self.novel_junctions.select(*place, "strand", F.lit(1).alias("order"))
         strands = annotated.unionByName(found).groupBy(*place).agg(F.min_by("strand", F.struct("order", "strand")).alias("strand"))
         placed = with_cigar_walk(self.accepted.filter(F.col("cigar").contains("N")).select("contig", "pos", "cigar").distinct())
         introns = placed.select("contig", "pos", "cigar", F.explode(F.filter("walk", lambda step: step["op"] == "N")).alias("n")).select(
@@ -264,6 +272,11 @@ def find_junctions_from_segments(spark: SparkSession, data_dir: str) -> DataFram
     return SplicedStages(spark, data_dir).segment_junctions
 
 
+def find_junctions_at_read_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Introns too close to a read's end for a whole segment to lie beyond them."""
+    return SplicedStages(spark, data_dir).end_junctions
+
+
 def find_indels_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short insertions and deletions, found by aligning whole reads around the places where their segments land."""
     return SplicedStages(spark, data_dir).segment_indels

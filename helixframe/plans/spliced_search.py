@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.operators import annotation, genome as genome_ops, records, search, splice
+from helixframe.operators import annotation, genome as genome_ops, pairing, records, search, splice
 from helixframe.plans.alignment_search import genome, kept_reads, seed_index
 from helixframe.sources.tables import load
 
@@ -33,6 +33,12 @@ def transcriptome_first_alignment(spark: SparkSession, data_dir: str) -> DataFra
     return splice.transcriptome_first(splice.align_to_transcriptome(kept, tx), search.align_reads_unspliced(kept, g, seed_index(spark, data_dir)), kept)
 
 
+def align_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of both mates of each read pair that fit together best."""
+    hits = transcriptome_first_alignment(spark, data_dir).drop("source")
+    return pairing.place_pairs(hits)
+
+
 def union_junction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, annotated and discovered junctions pooled with their sources."""
     known, _ = genome_ops.read_known_variants(load(spark, data_dir, "known_variants"), load(spark, data_dir, "genome_fasta"))

@@ -32,13 +32,23 @@ def ensure_absent(spark: SparkSession, path: str) -> None:
 
 
 def merge_parts(spark: SparkSession, folder: str, target: str) -> None:
-    """Concatenate the ``part-*`` files of ``folder`` in name order into ``target``."""
+    """Concatenate the ``part-*`` files of ``folder`` in name order into ``target``.
+
+    Where storage can join files itself, as HDFS does, no data is copied and the parts are used up.
+    """
     jvm, conf, src, fs = _fs(spark, folder)
     parts = sorted(
         (st.getPath() for st in fs.listStatus(src) if st.getPath().getName().startswith("part-")),
         key=lambda p: p.getName(),
     )
     _, _, dst, dfs = _fs(spark, target)
+    if len(parts) > 1 and dfs.getUri() == fs.getUri() and dfs.hasPathCapability(dst, "fs.capability.paths.concat"):
+        rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for at, part in enumerate(parts[1:]):
+            rest[at] = part
+        dfs.rename(parts[0], dst)
+        dfs.concat(dst, rest)
+        return
     out = dfs.create(dst, False)
     try:
         for part in parts:
@@ -125,6 +135,14 @@ def write_tracks(tracks: DataFrame, out: str) -> None:
     tracks.write.partitionBy("sample_id", "kind").option("sep", "\t").option("header", "true").csv(out)
 
 
+def write_depth_tracks(runs: DataFrame, out: str) -> None:
+    """Tab-separated ``contig, start, end, depth`` lines, a folder per sample whose parts concatenate in order."""
+    ensure_absent(runs.sparkSession, out)
+    order = ["sample_id", "contig", "start_pos"]
+    lines = runs.repartitionByRange(*order).sortWithinPartitions(*order).select("sample_id", "contig", "start_pos", "end_pos", "depth")
+    lines.write.partitionBy("sample_id").option("sep", "\t").csv(out)
+
+
 def write_count_matrix(counts: DataFrame, out: str, value_col: str = "fragments") -> None:
     """Gene-by-experiment matrix text: a line per gene, a space-separated column per experiment."""
     ensure_absent(counts.sparkSession, out)
@@ -158,6 +176,6 @@ def store_table(df: DataFrame, path: str, compression: str | None = None, partit
 
 
 __all__ = [
-    "export_sam", "merge_parts", "sam_line", "store_table", "write_binned_shards", "write_count_matrix",
+    "export_sam", "merge_parts", "sam_line", "store_table", "write_binned_shards", "write_count_matrix", "write_depth_tracks",
     "write_fasta", "write_fastq", "write_sam_header", "write_sam_per_sample", "write_tracks",
 ]

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helixframe.operators import discovery, external, gapped, search, splice
+from helixframe.operators import discovery, external, gapped, read_ends, search, splice
 from helixframe.plans import spliced_pipeline
 
 COMP = str.maketrans("ACGT", "TGCA")
@@ -179,6 +179,20 @@ def test_segments_with_many_hits_make_no_fusion(spark):
     assert [(r.read_id, r.kind) for r in found] == [(1, "inter_contig")] and abs(found[0].pos1 - 124) <= 3 and found[0].pos2 - 900 == found[0].pos1 - 124
 
 
+def test_junction_near_a_reads_end_is_found_without_annotation(spark):
+    """Made-up reads with 8 to 24 bases beyond an intron, before or after it, from both strands."""
+    one, intron, two = _random_bases(11, 600), "GT" + _random_bases(12, 400) + "AG", _random_bases(13, 600)
+    transcript = one + two
+    for overhangs in (range(8, 25), (12,), (20,)):
+        reads = [transcript[600 - over : 700 - over] for over in overhangs] + [transcript[500 + over : 600 + over] for over in overhangs]
+        reads += [seq.translate(COMP)[::-1] for seq in reads]
+        genome, unmapped, seg_hits = _search(spark, {"c1": one + intron + two}, reads)
+        found = read_ends.find_junctions_at_ends(seg_hits, unmapped, genome).collect()
+        best = max(found, key=lambda r: r.reads)
+        assert (best.contig, best.start_pos, best.end_pos, best.strand, best.motif) == ("c1", 600, 1004, "+", "GT-AG")
+        assert best.reads >= 0.8 * len(reads) and all(r.reads < best.reads / 4 for r in found if r != best)
+
+
 def test_segments_in_very_many_places_are_left_out(spark):
     hits = [(1, 1, 1, seg, "c1", "+", 50 * at) for seg, count in ((0, 4), (1, 5)) for at in range(count)]
     hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")

@@ -2,8 +2,9 @@
 
 A seed samples a few words of a window at fixed places and ignores the rest, so
 a replaced word breaks only the seeds that sample it. The masks below sample
-five words each; together they hit every window of 13 words in which at most
-two were replaced, and every longer one in which each fifth word was. Seeds of the benchmark go to the tasks in blocks of a fixed
+four of five words each, and leave out any one but the first or last, so one of them hits every window of
+five words in which at most one was replaced. Every text of five words or more in which at most each fifth word was
+replaced has such a window. Seeds of the benchmark go to the tasks in blocks of a fixed
 number of words, and every document is looked up in every block. Around each hit the benchmark text and the
 document are compared word by word along the hit's alignment.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from helixframe.llm.storage import row_slices
 
 #: Sampled places of a window.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 3, 5), (0, 1, 3, 6, 7))
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 #: Words that an overlap needs, unless the benchmark text is shorter; and the share of them that is equal.
 LEAST_WORDS = 13
 LEAST_EQUAL = 0.8
@@ -120,7 +121,7 @@ def benchmark_overlaps(
 
     Case and punctuation do not count. An overlap has at least 13 words, or the
     whole item if that is shorter, and four in five of them are equal. Items under
-    five words and null or empty texts match nothing; ids are integers. Rows
+    four words and null or empty texts match nothing; ids are integers. Rows
     that repeat a document give rows of their own; repeated items are reported once each.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))

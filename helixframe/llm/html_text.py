@@ -1,9 +1,9 @@
-"""Main text of web pages: their marked article, or else the maximum-scoring run of words and tags.
+"""Main text of web pages: the maximum-scoring run of words and tags.
 
-All text in an article or main element is main text. A page without one is read
-as one sequence: words score positive and tags negative, by weights learned from
+Every page is read as one sequence: words score positive and tags negative, by weights learned from
 pages that mark their article up, and one linear scan finds the contiguous
-region with the highest total. Menus, forms, notices and
+region with the highest total. On a page that marks an article up itself, words beside it score
+negative as well. Menus, forms, notices and
 other blocks that never hold main text score nothing and are left out wherever
 they lie.
 """
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from helixframe.llm.storage import row_slices
 
+#: The rest of a tag after its name. A quote counts only after an equals sign, and outside quotes the next tag ends this one.
+#: Nothing is tried twice, and a tag has a limited number of parts, so broken markup takes no longer than other text.
+_REST = r"""(?>=\s*"[^"]*"|=\s*'[^']*'|=|[^<>=]+){0,400}+"""
 #: Comments, elements whose content is no text, tags, and text.
 PARTS = re.compile(
-    r"<!--.*?(?:-->|$)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<tag>/?[a-z][a-z0-9]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
+    rf"<!--.*?(?:-->|$)|<(?P<raw>script|style|template|noscript|textarea|svg|iframe)\b{_REST}>.*?(?:</(?P=raw)\s*>|$)"
+    rf"|<(?P<tag>/?[a-z][a-z0-9]*)(?P<more>{_REST})>|<[!?][^<>]*>|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
 #: Elements that never hold main text.
@@ -38,6 +41,11 @@ OUTSIDE_NAMES = frozenset(
     " newsletter subscribe subscription signup popup modal overlay sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer comment"
     " comments respond replies disqus share sharing social related recommended widget toolbar login search pagination pager".split()
 )
+#: Words that go with those in the name of a block; inside an article a name with any other word, such as ``share-price``, marks none.
+BLOCK_WORDS = frozenset(
+    "area articles bar block box btn button buttons card container content form group icons inner item items left link links list media mobile news post posts"
+    " right row section slot stories text top bottom unit widget wrap wrapper".split()
+)
 #: Words of names that tell what an element has, as in ``with-sidebar`` or ``comments-open``, not what it is.
 STATES = frozenset("with without has have no open opened closed enabled disabled".split())
 #: Of these, only blocks outside an article are page furniture.
@@ -60,11 +68,11 @@ Weights = dict[str, float]
 
 
 class Part(NamedTuple):
-    """A tag, or text whose tag is empty, and whether it lies in an article."""
+    """A tag, or text whose tag is empty, and the number of the outermost article that it lies in; 0 outside."""
 
     tag: str
     text: str
-    inside: bool
+    inside: int
 
 
 def _furniture(tag: str, more: str, in_article: bool) -> bool:
@@ -73,7 +81,7 @@ def _furniture(tag: str, more: str, in_article: bool) -> bool:
     names = set()
     for name in " ".join("".join(found) for found in NAMES.findall(more)).lower().split() if more else ():
         words = re.split(r"[^a-z0-9]+", name)
-        if STATES.isdisjoint(words):
+        if STATES.isdisjoint(words) and (not in_article or OUTSIDE_NAMES | BLOCK_WORDS >= {word for word in words if word and not word.isdigit()}):
             names.update(words)
     return bool(names & OUTSIDE_NAMES) or (not in_article and (tag in HEADERS or bool(names & HEADERS)))
 
@@ -107,27 +115,27 @@ def page_parts(html: str) -> list[Part]:
         around = length[article_end] - length[article_start] if at < article_end else length[-1]
         return bisect(headings, end) > bisect(headings, at) and 2 * (length[end] - length[at]) > around
 
-    parts, at, article_start, article_end = [], 0, 0, 0
+    parts, at, article_start, article_end, articles_before = [], 0, 0, 0, 0
     own = set(articles)
     while at < len(found):
         tag, more, text = found[at]
         if at in closed_at and (tag not in WHOLE or (tag in ARTICLE and at not in own)) and _furniture(tag, more, at < article_end) and not frame(at):
-            parts.append(Part("furniture", "", at < article_end))
+            parts.append(Part("furniture", "", articles_before * (at < article_end)))
             at = closed_at[at] + 1
             continue
         if at in own:
+            articles_before += at >= article_end
             article_start = article_start if at < article_end else at
             article_end = max(article_end, closed_at.get(at, article_end if at < article_end else len(found)))
-        parts.append(Part(tag.strip("/"), text, at < article_end))
+        parts.append(Part(tag.strip("/"), text, articles_before * (at < article_end)))
         at += 1
     return parts
 
 
 def main_text(html: str | None, weights: Weights) -> str:
-    """Blocks of the article's text or, on a page without one, of the best region, one a line."""
-    parts = page_parts(html or "")
+    """Blocks of the best region's text, one a line."""
     blocks, block = [], []
-    for tag, text, _ in [part for part in parts if part.inside] if has_article(parts) else best_region(parts, weights):
+    for tag, text, _ in best_region(page_parts(html or ""), weights):
         if text:
             block.append(text)
         elif tag == "br":
@@ -144,11 +152,21 @@ def has_article(parts: list[Part]) -> bool:
 
 
 def best_region(parts: list[Part], weights: Weights) -> list[Part]:
-    """The run of parts with the highest total, where a word scores one."""
+    """The run of parts with the highest total, where a word scores one.
+
+    If the page marks an article up, words outside score minus one, tags inside cost next to
+    nothing, and no run goes on from one article to another, such as a teaser.
+    """
+    marked = has_article(parts)
     score = best = 0.0
-    start, region = 0, (0, 0)
-    for at, (tag, text, _) in enumerate(parts):
-        score += len(unescape(text).split()) if text else weights.get(tag, -LEAST_COST)
+    start, region, article = 0, (0, 0), 0
+    for at, (tag, text, inside) in enumerate(parts):
+        if inside and inside != article:
+            score, start, article = 0.0, at, inside
+        if text:
+            score += len(unescape(text).split()) * (1 if inside or not marked else -1)
+        else:
+            score += -LEAST_COST if inside else weights.get(tag, -LEAST_COST)
         if score <= 0:
             score, start = 0.0, at + 1
         elif score > best:

@@ -28,9 +28,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST = {"assign": 12, "access": 18, "hex": 16}
 #: Shortest run of credential characters that is scored.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-#: Examples of a format that its automaton is inferred from at most.
+LEAST_CANDIDATE = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST_CANDIDATE},}}")
+#: Examples of a format that its automaton is inferred from at most, and their longest length.
 EXAMPLES = 400
+EXAMPLE_LENGTH = 200
 #: Natural-log likelihood ratio from which a candidate counts as a credential.
 MARGIN = 10.0
 #: Confidence parameter of the merge test; smaller values merge more.
@@ -66,6 +68,20 @@ def in_order(spans: Iterable[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def other_runs(text: str, found: list[Span]) -> Iterator[tuple[int, int]]:
+    """What the sorted spans ``found`` leave of every run of credential characters, if it is long enough to score."""
+    at = 0
+    for run in CANDIDATE.finditer(text):
+        start, end = run.span()
+        while at < len(found) and found[at][1] < end:
+            if found[at][1] - start >= LEAST_CANDIDATE:
+                yield start, found[at][1]
+            start = max(start, found[at][2])
+            at += 1
+        if end - start >= LEAST_CANDIDATE:
+            yield start, end
+
+
 class Automaton:
     """Probabilistic automaton over character classes.
 
@@ -181,10 +197,8 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for text in part.column(1).to_pylist():
                 text = text or ""
                 found = pattern_spans(text)
-                runs = [m.span() for m in CANDIDATE.finditer(text)]
-                runs = [(a, b) for a, b in runs if not any(a < end and start < b for _, start, end in found)] if found else runs
                 values = [(kind, a, b, ASSIGN.match(text, a, b)[1] if kind == "assign" else text[a:b]) for kind, a, b in found]
-                column.append([dict(zip(("kind", "start", "end", "value"), x)) for x in [*values, *(("format", a, b, text[a:b]) for a, b in runs)]])
+                column.append([dict(zip(("kind", "start", "end", "value"), x)) for x in [*values, *(("format", a, b, text[a:b]) for a, b in other_runs(text, found))]])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(column, _ARROW_FOUND)], names=["id", "found"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -194,9 +208,9 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def fit_formats(found: DataFrame, examples: int = EXAMPLES) -> FormatModel:
     """Infer automata from at most ``examples`` distinct credentials a kind, taken by hash, and as many ordinary words.
 
-    Ordinary words are candidates without a digit. Values count by their first 200 characters here.
+    Ordinary words are candidates without a digit. Values of over ``EXAMPLE_LENGTH`` characters are no examples.
     """
-    values = found.select(F.explode("found").alias("x")).select("x.kind", F.left("x.value", F.lit(200)).alias("value")).distinct()
+    values = found.select(F.explode("found").alias("x")).select("x.kind", "x.value").filter(F.length("value") <= EXAMPLE_LENGTH).distinct()
     values = stored(values, "credential-values")
 
     def some(rows: DataFrame) -> list[str]:

@@ -46,14 +46,15 @@ class WordTokenizer:
         for token, number in vocabulary.items():
             edge[number] = token.startswith("Ġ") if self.by_space else token.endswith("</w>")
         self.edge = edge
+        self.added = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         self.stops = {mark: self._whole(mark) for mark in ".,\n"}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, IDS).tobytes()
 
     def _uneven(self, text: str) -> bool:
-        """Whether only the whole text will do, as its white space could be split otherwise."""
-        return bool(LONG_GAPS.search(text) or "\0" in text if self.by_space else SEPARATORS.search(text))
+        """Whether only the whole text will do, as its white space could be split otherwise or it spells out a special token."""
+        return bool(self.added.search(text)) or bool(LONG_GAPS.search(text) or "\0" in text if self.by_space else SEPARATORS.search(text))
 
     def _words(self, texts: list[str]) -> pa.ListArray:
         """The words of each text, each with the space before it where that counts; some may be empty."""
@@ -73,6 +74,8 @@ class WordTokenizer:
         plain, first, ended, odd = {}, {}, [], []
         for word in words:
             stem = word[:-1] if word[-1:] in stops and len(word) > 1 else word
+            if not self.by_space and not stem.lower()[-1:].isalpha():
+                stem = word  # a mark that lower-casing adds would join the punctuation
             letters = stem[1:] if self.by_space else stem
             if letters.isalpha() and (not self.by_space or stem[0] == " " or stem.isalpha()):
                 if stem in cache:

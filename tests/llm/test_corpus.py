@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import random
 import zlib
+import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from helixframe.llm import block_naming, decontamination, html_text, packing, quality, secrets_scan, simhash, token_records, url_filter, warc
 from helixframe.llm.components import components
@@ -118,6 +121,18 @@ def test_word_tokenizer_equals_whole_texts(texts, name):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_tokenizer_on_turkish_capitals_and_special_tokens(name):
+    """Lower-casing some capitals adds a mark, and special tokens cut a text wherever they stand."""
+    rng = random.Random(12)
+    pieces = ["BELEDİYESİ", "İ", "Iı", "ÇAĞRI", "<|endoftext|>", "</s>", "<s>", "<unk>", ".", ",", "!", " ", " ", "\n", "\n\n", "a", "don't", "\u0307", "İ.", "x,"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(3000)]
+    path = tokenizer(name)
+    whole = Tokenizer.from_file(path)
+    for text, found in zip(texts, WordTokenizer(path).encode(texts)):
+        assert np.frombuffer(found, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_records_round_trip(spark, docs, texts, nothing):
     path = tokenizer("byte_bpe_50k.json")
     files = token_records.write_token_records(docs, path)
@@ -199,6 +214,12 @@ def test_masks_hit_all_windows_with_two_replaced_words():
             assert any(not {a - at, b - at} & set(mask) for mask in decontamination.MASKS for at in range(13 - mask[-1]))
 
 
+def test_masks_hit_all_texts_with_each_fifth_word_replaced():
+    for size in range(5, 21):
+        for replaced in combinations(range(size), size // 5):
+            assert any(not {word - at for word in replaced} & set(mask) for mask in decontamination.MASKS for at in range(size - mask[-1])), (size, replaced)
+
+
 @pytest.mark.parametrize("block_words", [1_000_000, 40])
 def test_overlaps_survive_replaced_words(spark, block_words):
     rng = random.Random(4)
@@ -246,6 +267,27 @@ def test_layout_classes_lose_no_article(page):
     assert html_text.main_text(page.format(body.format(furniture)), {}) == "Title\nOne two three.\nLast."
 
 
+@pytest.mark.parametrize(
+    "article, want",
+    [
+        ("<p title=Don't>Hello there</p><p>It's fine</p><p>end</p>", "Hello there\nIt's fine\nend"),
+        ("<p title='a > b' data-x=\"<i>\">One</p><p class=>Two</p>", "One\nTwo"),
+        ("<p>One</p><p class='share-price'>Up 3</p><section id='related-work'><p>Two</p></section><div class='share-buttons'>Tell all</div>", "One\nUp 3\nTwo"),
+        ("<p>A long enough main text</p></article><div><article class=teaser><p>Read this too</p></article></div><article>", "A long enough main text"),
+    ],
+)
+def test_markup_inside_an_article(article, want):
+    assert html_text.main_text(f"<body><p>Beside</p><article>{article}</article></body>", {}) == want
+
+
+@pytest.mark.parametrize("broken", ["<a b ", "<a b='", '<a b="<', "<script ", "<!", "<a " + "b=c " * 300])
+def test_broken_markup_takes_no_longer(broken):
+    """A million characters of tags that never end."""
+    start = time.process_time()
+    html_text.main_text(broken * (1_000_000 // len(broken)), {})
+    assert time.process_time() - start < 20
+
+
 def test_nested_articles_stay_whole_in_tables_of_any_size(spark):
     article = "<main><h1>Title</h1><article><h2>Part</h2><p>Short.</p><ul><li>One</li></ul><p>Two three four five.</p><p>End.</p></article><p>Note.</p></main>"
     pages = [f"<body><p>Beside it</p><div>Terms</div>{article}<p>After</p></body>", "<body><div><h1>Title</h1></div><div><p>Short.</p></div><div><p>Two three four.</p></div></body>"]
@@ -257,6 +299,18 @@ def test_nested_articles_stay_whole_in_tables_of_any_size(spark):
         assert html_text.main_text(page, weights).split() == want.split()
 
 
+def test_runs_beside_pattern_matches_are_scored():
+    """Made-up keys in paths with a checksum, and very many checksums in one text."""
+    key, checksum = "ghp_" + "aB3dE5gH7jK9" * 2, "0123456789abcdef"
+    text = f"/srv/{checksum}/{key} token={key} xyz/short"
+    found = secrets_scan.pattern_spans(text)
+    assert [text[a:b] for a, b in secrets_scan.other_runs(text, found)] == ["/" + key]
+    many = " ".join([f"{checksum}-{key[:12]}"] * 20_000)
+    start = time.process_time()
+    assert len(list(secrets_scan.other_runs(many, secrets_scan.pattern_spans(many)))) == 20_000
+    assert time.process_time() - start < 5
+
+
 def test_quality_on_held_out_documents(spark):
     """Good documents are prose; bad ones shout or repeat a word."""
     rng = random.Random(6)

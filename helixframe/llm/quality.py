@@ -4,8 +4,8 @@ One logistic classifier sees a text's content (its byte frequencies and how it
 repeats words), the other its metadata (source, language, length). Every source
 and language has weights of its own: from the labels of its documents, and from what
 the first classifier makes of the texts of all its unlabelled documents. In every
-round each of them labels the unlabelled documents that it is confident of, and
-the other learns from those. Labelled documents that took no part in training calibrate
+round each of them labels all unlabelled documents that it is confident of, and
+the other learns from those, by sums that tasks add up over the whole corpus. Labelled documents that took no part in training calibrate
 both, and the calibrated views are combined into the score of every document.
 """
 
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from helixframe.llm.storage import binary_values, row_slices, stored
 
-#: Documents with a label, and without one, that the classifiers learn from at most.
+#: Documents with a label that the classifiers learn from at most; those without one all take part.
 SAMPLE = 8_000
 ROUNDS = 3
+#: Passes over the unlabelled documents in a round.
+STEPS = 2
 #: Calibrated certainty from which a view's label counts for the other view.
 CONFIDENT = 0.98
 #: A document stays from this score on.
@@ -64,21 +66,31 @@ class Logistic(NamedTuple):
     scale: np.ndarray
     weights: np.ndarray
 
+    def standardised(self, x: np.ndarray) -> np.ndarray:
+        return np.hstack([(x - self.mean) / self.scale, np.ones((len(x), 1))]).astype(np.float64)
+
+    def step(self, curve: np.ndarray, slope: np.ndarray, penalty: float = 1.0) -> Logistic:
+        """One step of Newton's method."""
+        ridge = np.append(np.full(len(self.weights) - 1, penalty), 1e-3)
+        return self._replace(weights=self.weights - np.linalg.solve(curve + np.diag(ridge), slope + ridge * self.weights))
+
     def logit(self, x: np.ndarray) -> np.ndarray:
         return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
 
 
+def newton_terms(z: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Curvature and slope of the logistic loss; both add up over documents."""
+    p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
+    return (z * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ z, z.T @ (p - y)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> Logistic:
     """Penalised logistic regression by Newton's method."""
-    mean, scale = x.mean(0), x.std(0) + 1e-3
-    z = np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float64)
-    weights, ridge = np.zeros(z.shape[1]), np.full(z.shape[1], penalty)
-    ridge[-1] = 1e-3
+    found = Logistic(x.mean(0), x.std(0) + 1e-3, np.zeros(x.shape[1] + 1))
+    z = found.standardised(x)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-        curve = (z * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ z + np.diag(ridge)
-        weights = weights - np.linalg.solve(curve, z.T @ (p - y) + ridge * weights)
-    return Logistic(mean, scale, weights)
+        found = found.step(*newton_terms(z, y, found.weights), penalty)
+    return found
 
 
 class CoTrained(NamedTuple):
@@ -103,25 +115,66 @@ def calibrating(y: np.ndarray) -> np.ndarray:
     return np.arange(len(y)) % 3 == 0
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> CoTrained:
-    """Fit both views on labels of both kinds."""
+def sum_over_pool(pool: DataFrame, teachers: CoTrained, learners: tuple[Logistic, Logistic]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """For either learner: how many documents the other view is sure of, and their Newton terms by its labels.
+
+    Tasks return one row of sums each, which are added up again before a few rows come to the driver.
+    """
+    sizes = [len(view.weights) for view in learners]
+    size = sum(1 + n * n + n for n in sizes)
+
+    def terms(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for part in row_slices(rows, 4096):
+            views = [np.frombuffer(b"".join(part.column(name).to_pylist()), np.float32).reshape(part.num_rows, -1) for name in ("text", "metadata")]
+            sure = 1 / (1 + np.exp(-np.clip(calibrated(teachers.views, teachers.calibrations, views), -30, 30)))
+            found = []
+            for learner, x, p in zip(learners, views, sure.T[::-1]):
+                clear = (p >= CONFIDENT) | (p <= 1 - CONFIDENT)
+                curve, slope = newton_terms(learner.standardised(x[clear]), (p[clear] > 0.5).astype(float), learner.weights)
+                found += [[clear.sum()], curve.ravel(), slope]
+            total += np.concatenate(found)
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    def add(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in rows:
+            for raw in batch.column(0).to_pylist():
+                total += np.frombuffer(raw)
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    parts = pool.select("text", "metadata").mapInArrow(terms, "sums binary").repartition(8).mapInArrow(add, "sums binary").collect()
+    total = sum((np.frombuffer(part.sums) for part in parts), np.zeros(size))
+    found, at = [], 0
+    for n in sizes:
+        found.append((total[at], total[at + 1 : at + 1 + n * n].reshape(n, n), total[at + 1 + n * n : at + 1 + n * n + n]))
+        at += 1 + n * n + n
+    return found
+
+
+def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> CoTrained:
+    """Fit both views on labels of both kinds.
+
+    Labels that a view gives weigh no more together than the true ones do.
+    """
     held = calibrating(y)
-    features = [[x[~held]] for x in labelled]
-    labels = [[y[~held]], [y[~held]]]
-    free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
-    for turn in range(rounds + 1):
-        views = tuple(fit_logistic(np.vstack(x), np.concatenate(t)) for x, t in zip(features, labels))
+
+    def with_calibration(views: tuple[Logistic, ...]) -> CoTrained:
         calibrations = tuple(fit_logistic(np.clip(v.logit(x[held]), -20, 20)[:, None], y[held]) for v, x in zip(views, labelled))
-        if turn == rounds or not len(pool[0]):
-            break
-        sure = 1 / (1 + np.exp(-np.clip(calibrated(views, calibrations, pool), -30, 30)))
-        for teacher, learner in ((0, 1), (1, 0)):
-            p = sure[:, teacher]
-            new = free[learner] & ((p >= CONFIDENT) | (p <= 1 - CONFIDENT))
-            features[learner].append(pool[learner][new])
-            labels[learner].append((p[new] > 0.5).astype(float))
-            free[learner] &= ~new
-    return CoTrained(views, calibrations, fit_logistic(calibrated(views, calibrations, [x[held] for x in labelled]), y[held]))
+        return CoTrained(views, calibrations, fit_logistic(calibrated(views, calibrations, [x[held] for x in labelled]), y[held]))
+
+    now = with_calibration(tuple(fit_logistic(x[~held], y[~held]) for x in labelled))
+    for _ in range(rounds):
+        views = now.views
+        for _ in range(STEPS):
+            learnt = []
+            for view, x, (count, curve, slope) in zip(views, labelled, sum_over_pool(pool, now, views)):
+                share = min(1.0, (~held).sum() / max(count, 1.0))
+                own = newton_terms(view.standardised(x[~held]), y[~held], view.weights)
+                learnt.append(view.step(own[0] + share * curve, own[1] + share * slope))
+            views = tuple(learnt)
+        now = with_calibration(views)
+    return now
 
 
 class Quality(NamedTuple):
@@ -142,12 +195,16 @@ def _text_features(part: pa.RecordBatch) -> np.ndarray:
     return np.array([text_features(t) for t in binary_values(part.column("text"))])
 
 
+def _stored_features(part: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(part.column("text").to_pylist()), np.float32).reshape(-1, TEXT_FEATURES)
+
+
 def _half() -> Column:
     """Labelled documents of one half take weights from the labels of the other, never from their own."""
     return F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2))
 
 
-def value_weights(columns: DataFrame, known: DataFrame, view: Logistic, calibration: Logistic) -> DataFrame:
+def value_weights(featured: DataFrame, known: DataFrame, view: Logistic, calibration: Logistic) -> DataFrame:
     """``(name, value, labels, labels_0, labels_1, texts)`` of every source and language.
 
     Weights are log odds of good quality against those of all documents: by all
@@ -156,12 +213,12 @@ def value_weights(columns: DataFrame, known: DataFrame, view: Logistic, calibrat
     """
     def judge(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(rows):
-            logit = calibration.logit(np.clip(view.logit(_text_features(part)), -20, 20)[:, None])
+            logit = calibration.logit(np.clip(view.logit(_stored_features(part)), -20, 20)[:, None])
             good = pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "source", "lang")), good], names=["id", "source", "lang", "good"])
 
-    kind = columns.schema["id"].dataType.simpleString()
-    judged = columns.mapInArrow(judge, f"id {kind}, source string, lang string, good double").join(known, "id", "left")
+    kind = featured.schema["id"].dataType.simpleString()
+    judged = featured.mapInArrow(judge, f"id {kind}, source string, lang string, good double").join(known, "id", "left")
     pairs = F.explode(F.array(*(F.struct(F.lit(name).alias("name"), F.col(name).alias("value")) for name in ("source", "lang")))).alias("x")
     label = F.col("label")
     groups = {"0": (label, label.isNotNull() & (F.col("half") == 1)), "1": (label, label.isNotNull() & (F.col("half") == 0)), "texts": (F.col("good"), label.isNull())}
@@ -188,47 +245,48 @@ def _with_weights(rows: DataFrame, values: DataFrame, labels: Column) -> DataFra
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", sample: int = SAMPLE) -> Quality | None:
-    """Co-train on at most ``sample`` labelled and as many unlabelled documents, taken by the hash of their ids.
+    """Co-train on at most ``sample`` labelled documents, taken by the hash of their ids, and all unlabelled ones.
 
     Labels are 1 for good and 0 for bad; null ones do not count. The weights of sources and
     languages come from all documents and labels. Only the features of the sampled
-    documents come to the driver. None unless there are several labels of either kind.
+    labelled documents come to the driver. None unless there are several labels of either kind.
     """
     known = labels.filter(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
-    ids = docs.select(F.col(id_col).alias("id"))
-    order = F.xxhash64("id"), F.col("id")
-    chosen = ids.join(known, "id").orderBy(*order).limit(sample).unionByName(
-        ids.join(known, "id", "left_anti").withColumn("label", F.lit(None).cast("double")).orderBy(*order).limit(sample)
-    )
+    names = ["id", "source", "lang", "n_chars", "text"]
 
     def features(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(rows):
             text = pa.array([row.tobytes() for row in _text_features(part)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:-1]), text], names=names)
 
-    names = ["id", "label", "source", "lang", "n_chars", "features"]
     columns = _columns(docs, id_col)
     kind = columns.schema["id"].dataType.simpleString()
-    sampled = stored(
-        columns.join(F.broadcast(chosen), "id").mapInArrow(features, f"id {kind}, label double, source string, lang string, n_chars long, features binary"), "quality-sample"
-    )
+    featured = stored(columns.mapInArrow(features, f"id {kind}, source string, lang string, n_chars long, text binary"), "quality-features")
+    chosen = featured.select("id").join(known, "id").orderBy(F.xxhash64("id"), "id").limit(sample)
+    sampled = stored(featured.join(F.broadcast(chosen), "id"), "quality-sample")
 
     def fetched(rows: DataFrame) -> tuple[list, np.ndarray, np.ndarray]:
         found = sorted(rows.collect(), key=lambda row: (zlib.crc32(str(row.id).encode()), str(row.id)))
-        text = np.frombuffer(b"".join(row.features for row in found), np.float32).reshape(len(found), TEXT_FEATURES)
+        text = np.frombuffer(b"".join(row.text for row in found), np.float32).reshape(len(found), TEXT_FEATURES)
         return found, text, np.array([row.label for row in found], float)
 
-    _, text, y = fetched(sampled.filter(F.col("label").isNotNull()))
+    _, text, y = fetched(sampled)
     held = calibrating(y)
     if min(len(set(y[held])), len(set(y[~held]))) < 2:
         return None
     view = fit_logistic(text[~held], y[~held])
-    values = stored(value_weights(columns, known, view, fit_logistic(np.clip(view.logit(text[held]), -20, 20)[:, None], y[held])), "quality-weights")
-    others = F.when(F.col("label").isNull(), F.col("labels")).when(_half() == 0, F.col("labels_0")).otherwise(F.col("labels_1"))
-    rows, text, y = fetched(_with_weights(sampled, values, others))
+    values = stored(value_weights(featured, known, view, fit_logistic(np.clip(view.logit(text[held]), -20, 20)[:, None], y[held])), "quality-weights")
+    rows, text, y = fetched(_with_weights(sampled, values, F.when(_half() == 0, F.col("labels_0")).otherwise(F.col("labels_1"))))
     metadata = np.array([metadata_features(row.n_chars, *(row[c] for c in VALUE_WEIGHTS)) for row in rows])
-    has = ~np.isnan(y)
-    return Quality(co_train((text[has], metadata[has]), y[has], (text[~has], metadata[~has])), values)
+
+    def both_views(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(rows):
+            found = [metadata_features(*row).tobytes() for row in zip(*(part.column(c).to_pylist() for c in ("n_chars", *VALUE_WEIGHTS)))]
+            yield pa.RecordBatch.from_arrays([part.column("text"), pa.array(found, pa.binary())], names=["text", "metadata"])
+
+    unlabelled = _with_weights(featured.join(known.select("id"), "id", "left_anti"), values, F.col("labels"))
+    pool = stored(unlabelled.mapInArrow(both_views, "text binary, metadata binary"), "quality-pool")
+    return Quality(co_train((text, metadata), y, pool), values)
 
 
 def score_quality(docs: DataFrame, model: Quality | None, id_col: str = "doc_id", threshold: float = THRESHOLD) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from helixframe.functions.sequence import reverse_complement
 from helixframe.operators.intervals import explode_bins, merge_overlapping
-from helixframe.operators.splice import interval_pieces
+from helixframe.operators.splice import align_to_junctions, interval_pieces, junction_flank_library
 from helixframe.session import cut_lineage
 
 READ_KEY = ["sample_id", "read_id", "mate"]
@@ -230,36 +230,45 @@ def report_fusions(fusions: DataFrame, best: DataFrame, min_reads: int = 1, max_
     )
 
 
-def coverage_search_junctions(hits: DataFrame, genome: DataFrame, min_intron: int = MIN_INTRON,
-                              max_intron: int = MAX_COVERAGE_INTRON, bin_size: int = MAX_COVERAGE_INTRON) -> DataFrame:
-    """Candidate introns joining the end of one coverage island to the start of a nearby one.
+def _edge_sites(edges: DataFrame, genome: DataFrame, window: int, before: int, motifs: set[str]) -> DataFrame:
+    """``contig, edge, site, motif``: places up to ``window`` bases from an island's edge with a motif that starts ``before`` bases ahead of them."""
+    points = edges.select("contig", "edge", (F.col("edge") - window - before).alias("start"))
+    bases = _genome_bases(points, genome, ["contig", "edge"], 2 * window + 2)
+    sites = F.expr(f"transform(sequence(0, {2 * window}), i -> named_struct('site', edge - {window} + i, 'motif', substring(bases, i + 1, 2)))")
+    return bases.select("contig", "edge", F.explode(sites).alias("s")).select("contig", "edge", "s.site", "s.motif").filter(F.col("motif").isin(*motifs))
+
+
+def coverage_search_junctions(hits: DataFrame, genome: DataFrame, segments: DataFrame, min_intron: int = MIN_INTRON,
+                              max_intron: int = MAX_COVERAGE_INTRON, bin_size: int = MAX_COVERAGE_INTRON, window: int = 10) -> DataFrame:
+    """Introns joining the end of one coverage island to the start of a nearby one.
 
     Islands come from unspliced hits. The band join pairs an island end with
     island starts ``min_intron..max_intron`` downstream on the same contig;
     islands are binned by ``max_intron`` so each end meets only starts in its
-    own and the next bin. A pair is kept when its ends carry a splice motif.
+    own and the next bin. Coverage seldom stops right at an exon's edge, so splice motifs are looked for
+    up to ``window`` bases around it, and a pair of them counts if a segment of an unmapped read (``segments``) spans it without a mismatch.
     """
     blocks = hits.select("sample_id", "contig", F.col("pos").alias("start"), (F.col("pos") + F.col("n")).alias("end"))
     islands = merge_overlapping(blocks, ["sample_id", "contig"], touching_joins=True)
-    ends = islands.select("sample_id", "contig", F.col("end_pos").alias("donor")).withColumn(
-        "bin", F.floor(F.col("donor") / bin_size).cast("bigint")
-    )
+    ends = islands.select("sample_id", "contig", F.col("end_pos").alias("left")).withColumn("bin", F.floor(F.col("left") / bin_size).cast("bigint"))
     starts = explode_bins(
-        islands.select("sample_id", "contig", F.col("start_pos").alias("acceptor"),
-                       (F.col("start_pos") - max_intron).alias("_lo"), F.col("start_pos").alias("_hi")),
+        islands.select("sample_id", "contig", F.col("start_pos").alias("right"), (F.col("start_pos") - max_intron - 2 * window).alias("_lo"), F.col("start_pos").alias("_hi")),
         "_lo", "_hi", bin_size,
     )
-    pairs = ends.join(starts, ["sample_id", "contig", "bin"]).filter(
-        (F.col("acceptor") - F.col("donor")).between(min_intron, max_intron)
-    ).select("sample_id", "contig", F.col("donor").alias("start_pos"), F.col("acceptor").alias("end_pos")).distinct()
-    sites = pairs.select("contig", "start_pos", "end_pos").distinct()
-    donor = _genome_bases(sites.withColumn("start", F.col("start_pos")), genome, ["contig", "start_pos", "end_pos"])
-    acceptor = _genome_bases(sites.withColumn("start", F.col("end_pos") - 2), genome, ["contig", "start_pos", "end_pos"])
-    m = donor.withColumnRenamed("bases", "donor").join(acceptor.withColumnRenamed("bases", "acceptor"), ["contig", "start_pos", "end_pos"])
-    m = m.withColumn("strand", _motif_strand(F.col("donor"), F.col("acceptor"))).filter(F.col("strand").isNotNull())
-    return pairs.join(m, ["contig", "start_pos", "end_pos"]).select(
-        "sample_id", "contig", "start_pos", "end_pos", "strand", F.concat_ws("-", "donor", "acceptor").alias("motif")
-    )
+    apart = F.col("right") - F.col("left")
+    pairs = cut_lineage(ends.join(starts, ["sample_id", "contig", "bin"]).filter(apart.between(min_intron - 2 * window, max_intron + 2 * window)).select("sample_id", "contig", "left", "right").distinct())
+    sides = []
+    for side, before, place, motifs in (("left", 0, "start_pos", {m[0] for m in MOTIFS}), ("right", 2, "end_pos", {m[1] for m in MOTIFS})):
+        sites = _edge_sites(pairs.select("contig", F.col(side).alias("edge")).distinct(), genome, window, before, motifs)
+        sides.append(sites.withColumnsRenamed({"edge": side, "site": place, "motif": f"{side}_motif"}))
+    found = pairs.join(sides[0], ["contig", "left"]).join(sides[1], ["contig", "right"]).filter((F.col("end_pos") - F.col("start_pos")).between(min_intron, max_intron))
+    found = found.withColumn("strand", _motif_strand(F.col("left_motif"), F.col("right_motif"))).filter(F.col("strand").isNotNull())
+    found = cut_lineage(found.select("sample_id", "contig", "start_pos", "end_pos", "strand", F.concat_ws("-", "left_motif", "right_motif").alias("motif")).distinct())
+    spanning = align_to_junctions(segments, junction_flank_library(found.select("contig", "start_pos", "end_pos").distinct(), genome), max_mismatches=0)
+    first, size = (F.regexp_extract("cigar", r"^([0-9]+)M([0-9]+)N", group).cast("long") for group in (1, 2))
+    start = F.col("left_pos") + first
+    seen = spanning.select("sample_id", "contig", start.alias("start_pos"), (start + size).alias("end_pos")).distinct()
+    return found.join(seen, ["sample_id", "contig", "start_pos", "end_pos"], "left_semi")
 
 
 def _merge_cigar(cigar):

@@ -124,7 +124,7 @@ class SplicedStages:
     def coverage_junctions(self) -> DataFrame:
         def build():
             lens = self.kept.select(*READ_KEY, F.length("seq").alias("n"))
-            return discovery.coverage_search_junctions(self.genome_hits.join(lens, READ_KEY), self.genome)
+            return discovery.coverage_search_junctions(self.genome_hits.join(lens, READ_KEY), self.genome, self.segments)
 
         return self._stage("coverage_junctions", build)
 
@@ -295,7 +295,7 @@ def report_fusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_search_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Motif-bearing introns joining nearby coverage islands of unspliced hits."""
+    """Introns joining nearby coverage islands of unspliced hits, by motifs near their edges and reads that span them."""
     return SplicedStages(spark, data_dir).coverage_junctions
 
 

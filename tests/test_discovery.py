@@ -193,6 +193,19 @@ def test_junction_near_a_reads_end_is_found_without_annotation(spark):
         assert best.reads >= 0.8 * len(reads) and all(r.reads < best.reads / 4 for r in found if r != best)
 
 
+def test_coverage_search_looks_around_the_edges_of_islands(spark):
+    """Made-up coverage that stops short of the exons' edges or runs past them, and one read over the intron."""
+    one, intron, two = _random_bases(21, 500), "GT" + _random_bases(22, 300) + "AG", _random_bases(23, 500)
+    genome = spark.createDataFrame([("c1", 0, 0, one + intron + two)], "contig string, contig_rank int, tile_start long, seq string")
+    key = "sample_id int, read_id long, mate int"
+    segments = spark.createDataFrame([(1, 1, 1, 0, one[-12:] + two[:13])], f"{key}, seg_idx int, seq string")
+    for left, right in ((0, 0), (-10, 7), (6, -9), (-11, 0)):
+        hits = spark.createDataFrame([(1, "c1", 100, 400 + left), (1, "c1", 804 + right, 200)], "sample_id int, contig string, pos long, n int")
+        found = discovery.coverage_search_junctions(hits, genome, segments).collect()
+        wanted = [] if left == -11 else [(500, 804, "+", "GT-AG")]
+        assert [(r.start_pos, r.end_pos, r.strand, r.motif) for r in found] == wanted
+
+
 def test_segments_in_very_many_places_are_left_out(spark):
     hits = [(1, 1, 1, seg, "c1", "+", 50 * at) for seg, count in ((0, 4), (1, 5)) for at in range(count)]
     hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 import time
 from collections import Counter, defaultdict
 from itertools import combinations

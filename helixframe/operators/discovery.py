@@ -156,9 +156,8 @@ def find_fusions(seg_hits: DataFrame, unmapped: DataFrame, genome: DataFrame, se
     cands = pairs.withColumn("kind", kind).filter("kind is not null").join(unmapped.select(*READ_KEY, "seq"), READ_KEY).withColumn("size", size).withColumn("text", text)
     # The other strand of a read shows the same breakpoint with its ends swapped.
     turn = F.struct("b_contig", "b_pos") < F.struct("a_contig", "a_pos")
-    other = {"+": "-", "-": "+"}
     ends = {side: F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("contig", "strand", "pos", "len"))) for side in "ab"}
-    flipped = {side: end.withField("strand", F.when(end["strand"] == "+", other["+"]).otherwise(other["-"])) for side, end in ends.items()}
+    flipped = {side: end.withField("strand", F.when(end["strand"] == "+", "-").otherwise("+")) for side, end in ends.items()}
     cands = cands.select(
         *READ_KEY, "kind", "size", F.when(turn, reverse_complement(F.col("text"))).otherwise(F.col("text")).alias("text"),
         F.when(turn, flipped["b"]).otherwise(ends["a"]).alias("a"), F.when(turn, flipped["a"]).otherwise(ends["b"]).alias("b"),

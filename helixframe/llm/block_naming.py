@@ -25,6 +25,8 @@ from helixframe.llm.storage import stored
 from helixframe.llm.text import ascii_lower
 
 BLOCK_BYTES = 4096
+#: Keys over which the copies of one text are dealt.
+DEALS = 256
 Hasher = Callable[..., Column]
 
 
@@ -89,11 +91,18 @@ def text_names(
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``(id, keep_id, group_size)`` for every document: of equal texts the one with the largest id stays."""
+    """``(id, keep_id, group_size)`` for every document: of equal texts the one with the largest id stays.
+
+    Copies of one text are dealt over ``DEALS`` keys, each with a row of its own for the
+    group's result, so a text repeated in a third of all rows is the work of many tasks.
+    """
     name = ["n_blocks", "name_hash", "name_place"]
-    named = text_names(docs, id_col, text_col, **options)
-    groups = named.groupBy(*name).agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return named.join(groups, name).select(id_col, "keep_id", "group_size")
+    dealt = [*name, "_deal"]
+    named = text_names(docs, id_col, text_col, **options).withColumn("_deal", F.pmod(F.xxhash64(id_col), F.lit(DEALS)))
+    deals = named.groupBy(*dealt).agg(F.max(id_col).alias("_keep"), F.count(F.lit(1)).alias("_size"))
+    groups = deals.groupBy(*name).agg(F.max("_keep").alias("keep_id"), F.sum("_size").alias("group_size"), F.collect_list("_deal").alias("_deals"))
+    results = groups.select(*name, F.explode("_deals").alias("_deal"), "keep_id", "group_size")
+    return named.join(results, dealt).select(id_col, "keep_id", "group_size")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,20 +32,28 @@ def base_observations(alignments: DataFrame, genome: DataFrame) -> DataFrame:
     rows = alignments.select("sample_id", "flag", "rname", "pos", "cigar", "seq", "qual", *row_fingerprint(alignments)).filter(usable).dropDuplicates(["_h1", "_h2"])
     fits = F.expr(f"aggregate(filter(walk, w -> w.op IN {READ_OPS}), 0L, (total, w) -> total + w.len)")
     rows = with_cigar_walk(rows).filter((fits == F.length("seq")) & (fits == F.length("qual")))
+    found = beside_genome(rows.withColumn("read_length", F.length("seq")), genome, ("sample_id", "flag", "read_length"), {"seq": "bases", "qual": "quals"})
+    found = found.filter(F.length("reference") == F.length("bases"))
+    return found.select("sample_id", "contig", "start", "reference", "bases", "quals", "flag", "read_at", "read_length")
+
+
+def beside_genome(rows: DataFrame, genome: DataFrame, keep: tuple[str, ...], texts: dict[str, str]) -> DataFrame:
+    """Aligned stretches of records with a CIGAR ``walk``, cut at the edges of genome tiles, beside the ``reference`` bases there.
+
+    ``texts`` names the columns to cut alike and what to call the pieces. ``start`` is the stretch's place on the contig, ``read_at`` that in the read.
+    """
     blocks = rows.select(
-        "sample_id", "flag", F.col("rname").alias("contig"), "seq", "qual", F.explode(F.expr(f"filter(walk, w -> w.op IN {ALIGNED_OPS} AND w.len > 0)")).alias("w"), "pos"
+        *keep, *texts, F.col("rname").alias("contig"), F.explode(F.expr(f"filter(walk, w -> w.op IN {ALIGNED_OPS} AND w.len > 0)")).alias("w"), "pos"
     ).withColumn("first", F.col("pos") - 1 + F.col("w.ref_off"))
     last = F.col("first") + F.col("w.len") - 1
     cut = blocks.withColumn("tile", F.explode(F.sequence(F.floor(F.col("first") / FINE_TILE), F.floor(last / FINE_TILE)))).withColumn("tile_start", F.col("tile") * F.lit(FINE_TILE))
     start, end = F.greatest("first", "tile_start"), F.least(last + 1, F.col("tile_start") + FINE_TILE)
     read_at = (F.col("w.read_off") + F.col("start") - F.col("first")).cast("int")
     cut = cut.withColumn("start", start).withColumn("size", (end - start).cast("int")).withColumn("read_at", read_at).select(
-        "sample_id", "flag", "contig", "tile_start", "start", "size", "read_at", F.length("seq").alias("read_length"),
-        *(F.substring(name, F.col("read_at") + 1, F.col("size")).alias(out) for name, out in (("seq", "bases"), ("qual", "quals"))),
+        *keep, "contig", "tile_start", "start", "size", "read_at", *(F.substring(name, F.col("read_at") + 1, F.col("size")).alias(out) for name, out in texts.items())
     )
     reference = F.expr("cast(substring(ext, cast(start - tile_start + 1 AS INT), size) AS STRING)")
-    found = cut.join(fine_tiles(genome, 0), ["contig", "tile_start"]).withColumn("reference", reference).filter(F.length("reference") == F.col("size"))
-    return found.select("sample_id", "contig", "start", "reference", "bases", "quals", "flag", "read_at", "read_length")
+    return cut.join(fine_tiles(genome, 0), ["contig", "tile_start"]).withColumn("reference", reference).drop("tile_start", "size")
 
 
 def _compared(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:

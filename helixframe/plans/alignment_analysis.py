@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helixframe.operators import annotation, duplicates, pileup, records
+from helixframe.operators import annotation, duplicates, library_quality, pileup, records, validation
 from helixframe.plans.alignment_search import genome
 from helixframe.sources.sam import read_sequence_dictionary
 from helixframe.sources.tables import load
@@ -132,3 +132,24 @@ def call_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalibrate_qualities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base qualities by the error rates that aligned reads really show."""
     return pileup.recalibrated_qualities(_alns(spark, data_dir), genome(spark, data_dir))
+
+
+def faulty_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignments that contradict the header, the genome or their mates, with their problems."""
+    header = read_sequence_dictionary(load(spark, data_dir, "sam_header"))
+    return validation.faulty_alignments(_alns(spark, data_dir), header, genome(spark, data_dir))
+
+
+def validate_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alignments of every experiment have which problem."""
+    return validation.count_problems(faulty_alignments(spark, data_dir))
+
+
+def rnaseq_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exonic, intronic and intergenic bases and the library type of every experiment."""
+    return library_quality.rnaseq_metrics(_alns(spark, data_dir), _exons(spark, data_dir))
+
+
+def gene_body_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read depth along genes from their 5' to their 3' end, per experiment."""
+    return library_quality.gene_body_coverage(_alns(spark, data_dir), _exons(spark, data_dir))

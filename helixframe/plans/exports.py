@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from helixframe.operators import annotation, duplicates, genome as genome_ops, pileup, reads as reads_ops, records, sorting, splice
-from helixframe.plans import alignment_search, expression_files, genome_files, spliced_pipeline, spliced_search
+from helixframe.plans import alignment_analysis, alignment_search, expression_files, genome_files, spliced_pipeline, spliced_search
 from helixframe.sinks import text
 from helixframe.sources.fasta import read_fasta_genome
 from helixframe.sources.sam import read_sequence_dictionary, sam_line
@@ -110,6 +110,11 @@ def store_recalibrated_alignments(spark: SparkSession, data_dir: str, out: str)
     text.store_table(pileup.with_new_qualities(alns, pileup.recalibrated_qualities(alns, alignment_search.genome(spark, data_dir))), out)
 
 
+def store_faulty_alignments(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The alignments that fail a check, each with the list of its problems, as a table."""
+    text.store_table(alignment_analysis.faulty_alignments(spark, data_dir), out)
+
+
 def store_seed_index(spark: SparkSession, data_dir: str, out: str) -> None:
     """Every 20-base window of the genome with its place and count, as a table."""
     text.store_table(genome_files.build_seed_index(spark, data_dir), out)

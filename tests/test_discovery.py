@@ -206,6 +206,17 @@ def test_coverage_search_looks_around_the_edges_of_islands(spark):
         assert [(r.start_pos, r.end_pos, r.strand, r.motif) for r in found] == wanted
 
 
+def test_coverage_search_passes_over_short_segments_beside_an_intron(spark):
+    """Made-up reads: one over the intron, and one of 20 bases that lies wholly after it."""
+    genome, _, donor, acceptor = _planted(spark)
+    text = genome.first().seq
+    hits = spark.createDataFrame([(1, 1, 1, "c1", donor - 100, 100), (1, 2, 1, "c1", acceptor, 100)], "sample_id int, read_id long, mate int, contig string, pos long, n int")
+    spanning, beside = text[donor - 12:donor] + text[acceptor:acceptor + 13], text[acceptor + 4:acceptor + 24]
+    segments = spark.createDataFrame([(1, 3, 1, 0, spanning), (1, 4, 1, 0, beside)], "sample_id int, read_id long, mate int, seg_idx int, seq string")
+    found = discovery.coverage_search_junctions(hits, genome, segments).collect()
+    assert [(r.start_pos, r.end_pos, r.strand) for r in found] == [(donor, acceptor, "+")]
+
+
 def test_segments_in_very_many_places_are_left_out(spark):
     hits = [(1, 1, 1, seg, "c1", "+", 50 * at) for seg, count in ((0, 4), (1, 5)) for at in range(count)]
     hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from helixframe.operators import search
+from helixframe.operators import align, search
 from helixframe.plans import alignment_search
 from tests.test_genome import parse_plain
 
@@ -80,3 +80,13 @@ def test_filter_hits_limits(spark):
     hits = spark.createDataFrame(rows, "sample_id int, read_id long, mate int, contig string, strand string, pos long, mismatches int, score int")
     out = {(r.read_id, r.pos): r.realign for r in search.filter_hits(hits).collect()}
     assert out == {(1, 5): False, (2, 7): True}
+
+
+def test_candidates_are_checked_before_repeated_ones_are_dropped(spark):
+    """Chance candidates grow with reads times genome, so only placements may reach the last shuffle."""
+    genome = spark.createDataFrame([("c1", 0, "ACGTTGCATTCAGGCATCGATTACGGATCCA" * 4)], "contig string, tile_start long, seq string")
+    reads = spark.createDataFrame([(1, "ACGTTGCATTCAGGCATCGATTACG")], "id long, seq string")
+    hits = align.align_ungapped(reads, ["id"], genome)
+    assert sorted(r.pos for r in hits.collect()) == [0, 31, 62, 93]
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("levenshtein")

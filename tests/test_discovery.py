@@ -217,6 +217,20 @@ def test_coverage_search_passes_over_short_segments_beside_an_intron(spark):
     assert [(r.start_pos, r.end_pos, r.strand) for r in found] == [(donor, acceptor, "+")]
 
 
+def test_coverage_search_builds_flanks_of_spanned_introns_only(spark, monkeypatch):
+    """Made-up islands with many motifs around their edges, and one read over one of the introns."""
+    one, two = _random_bases(31, 480) + "GTGTGTGTGTGTGTGTGTGT", "AGAGAGAGAGAGAGAGAGAG" + _random_bases(33, 480)
+    text = one + _random_bases(32, 300) + two
+    genome = spark.createDataFrame([("c1", 0, 0, text)], "contig string, contig_rank int, tile_start long, seq string")
+    hits = spark.createDataFrame([(1, "c1", 100, 390), (1, "c1", 810, 200)], "sample_id int, contig string, pos long, n int")
+    segments = spark.createDataFrame([(1, 1, 1, 0, text[480 - 12:480] + text[820:833])], "sample_id int, read_id long, mate int, seg_idx int, seq string")
+    built, library = [], discovery.junction_flank_library
+    monkeypatch.setattr(discovery, "junction_flank_library", lambda introns, *more: built.append(introns.count()) or library(introns, *more))
+    found = discovery.coverage_search_junctions(hits, genome, segments).collect()
+    assert (480, 820) in {(r.start_pos, r.end_pos) for r in found}
+    assert built == [len(found)]
+
+
 def test_segments_in_very_many_places_are_left_out(spark):
     hits = [(1, 1, 1, seg, "c1", "+", 50 * at) for seg, count in ((0, 4), (1, 5)) for at in range(count)]
     hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, seg_idx int, contig string, strand string, pos long")

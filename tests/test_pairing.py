@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from helixframe.operators.pairing import place_pairs
+from helixframe.plans import spliced_search
 
 
 def brute(hits):
@@ -35,3 +38,21 @@ def test_mates_take_the_places_that_fit(spark):
     found = place_pairs(table).collect()
     assert len(found) == len(set(found)) and {tuple(row) for row in found} == brute(hits)
     assert place_pairs(table.limit(0)).count() == 0
+
+
+def test_read_pairs_search_for_their_hits_once(spark, monkeypatch):
+    """Made-up hits of one pair, counted whenever they are searched for."""
+    searched = spark.sparkContext.accumulator(0)
+
+    def count(pos: int) -> int:
+        searched.add(1)
+        return pos
+
+    hits = [(1, 1, 1, "c1", "+", 100, "50M", 0, "genome"), (1, 1, 2, "c1", "-", 200, "50M", 0, "genome")]
+    hits = spark.createDataFrame(hits, "sample_id int, read_id long, mate int, contig string, strand string, pos long, cigar string, mismatches int, source string")
+    hits = hits.withColumn("pos", F.udf(count, "long").asNondeterministic()("pos"))
+    monkeypatch.setattr(spliced_search, "transcriptome_first_alignment", lambda *_: hits)
+    placed = spliced_search.align_read_pairs(spark, "")
+    before = searched.value
+    assert [(r.mate, r.pos, r.paired) for r in placed.orderBy("mate").collect()] == [(1, 100, True), (2, 200, True)]
+    assert searched.value == before > 0

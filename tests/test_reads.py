@@ -148,6 +148,15 @@ def test_heavy_hitters_on_reads(spark, sf001):
         assert abs(r.est_count - exact[s][w]) <= 0.0005 * r.words
 
 
+def test_heavy_hitters_make_no_row_per_word(spark):
+    """A read has some fifty words, so reads are counted whole, and once."""
+    kept = spark.createDataFrame([(1, "ACGTACGTTGCAACGTACGANACGTACGTTGCAACGTACGA"), (1, None)], "sample_id int, seq string")
+    out = reads_ops.approx_kmer_heavy_hitters(kept)
+    assert [tuple(r) for r in out.collect()] == [(1, "ACGTACGTTGCAACGTACGA", 2, 2)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("MapInPandas") == 1
+
+
 def test_low_complexity_other_letters(spark):
     # Made-up sequences: one dominated by a non-ACGTN letter, one balanced.
     df = spark.createDataFrame(

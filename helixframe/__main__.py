@@ -29,7 +29,7 @@ PLAN_MODULES = (
     alignment_files, alignment_analysis, expression_files, genome_files,
     read_files, alignment_search, spliced_search, spliced_pipeline,
 )
-HELPERS = {"kept_reads", "genome", "seed_index"}
+HELPERS = {"kept_reads", "genome"}
 
 
 def jobs() -> dict[str, object]:

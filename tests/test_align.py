@@ -90,3 +90,33 @@ def test_candidates_are_checked_before_repeated_ones_are_dropped(spark):
     assert sorted(r.pos for r in hits.collect()) == [0, 31, 62, 93]
     plan = hits._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("levenshtein")
+
+
+def test_chance_candidates_are_dropped_in_the_seed_join(spark):
+    """A seed turns up all over a long genome; only places where the bases around it fit too may leave the join."""
+    # Made-up bases: the read's first 12 bases stand in 60 places, the whole read in one.
+    read = "ACGTTGCATTCAGGCATCGATTACG"
+    genome = spark.createDataFrame([("c1", 0, (read[:12] + "TTTTTTTTTTTTTTT") * 60 + read)], "contig string, tile_start long, seq string")
+    seeds = align.pattern_seeds(align.oriented_patterns(spark.createDataFrame([(1, read)], "id long, seq string"), ["id"]), ["id"], 2)
+    windows = align.target_windows(genome, [(6, 6), (6, 12), (6, 18)])
+    assert seeds.join(windows, ["P", "S", "code"]).count() > 60
+    found = align.seed_candidates(seeds, windows, 2).select(F.col("pos") - F.col("off")).distinct().collect()
+    assert [r[0] for r in found] == [60 * 27]
+
+
+def test_windows_at_the_ends_of_tiles_and_contigs(spark):
+    """Every window of a contig turns up once, with the bases around it, whatever tile it starts in."""
+    # Made-up bases with an N, over two tiles.
+    text = "".join("ACGT"[(i * i + i // 7) % 4] for i in range(1010))
+    text = text[:300] + "N" + text[301:]
+    genome = spark.createDataFrame([("c1", 0, text[:500]), ("c1", 500, text[500:])], "contig string, tile_start long, seq string")
+    genome = genome.withColumn("tile_start", F.col("tile_start").cast("long"))
+    number = lambda bases: int(bases.translate(str.maketrans("ACGTN", "01230")), 4)
+    want = []
+    for p, q in ((6, 12), (8, 8)):
+        for at in range(len(text) - p - q + 1):
+            word = text[at : at + p] + text[at + q : at + q + p]
+            if "N" not in word:
+                near = number(("N" * 12 + text + "N" * 20)[at : at + 32])
+                want.append((p, q, number(word), "c1", at, near - (near >> 63 << 64)))
+    assert sorted(map(tuple, align.target_windows(genome, [(6, 12), (8, 8)]).collect())) == sorted(want)
